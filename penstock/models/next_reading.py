@@ -14,8 +14,7 @@ from penstock.operators.timeline import Timeline, total
 from penstock.schema import READING_KEY
 from penstock.sources.tables import materialise
 
-# Failures are rare. Entropy still finds splits among rare labels where the Gini index stalls.
-_FOREST = {"numTrees": 16, "maxDepth": 6, "minInstancesPerNode": 20, "impurity": "entropy"}
+_FOREST = {"numTrees": 20, "maxDepth": 5, "minInstancesPerNode": 50}
 
 
 def model_inputs() -> dict[str, Column]:

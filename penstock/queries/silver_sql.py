@@ -81,7 +81,8 @@ FROM (
 SITE_THRESHOLD_FLAGS = f"""
 WITH settings AS (
     SELECT site_id, {utc("valid_from")} AS since,
-        nullif(rise_limit_m, 'NaN') AS rise, nullif(high_limit_m, 'NaN') AS high
+        if(isnan(rise_limit_m), NULL, rise_limit_m) AS rise,
+        if(isnan(high_limit_m), NULL, high_limit_m) AS high
     FROM site_limits
     QUALIFY row_number() OVER (PARTITION BY site_id, valid_from ORDER BY limit_id DESC) = 1
 )
