@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.parsing import empty_to_null, parse_number, parse_timestamp
+from penstock.operators.layout import evaluate_once
 from penstock.plans.bronze import as_received
 from penstock.plans.silver import GENERAL_LIMITS, Limits
 from penstock.schema import READING_FIELDS
@@ -37,17 +38,10 @@ def first_readings(raw: DataFrame, count: int = 20) -> DataFrame:
 
 def high_level_readings(raw: DataFrame, limits: Limits = GENERAL_LIMITS) -> DataFrame:
     """The raw rows with a level above the limit, with their status as it was received."""
-    rows = as_received(raw).select(
-        "seq",
-        "site_id",
-        parse_timestamp("timestamp").alias("timestamp"),
-        parse_number("level_m").alias("level_m"),
-        "pump_status",
-        F.col("level_m").try_cast("double").alias("_rough_level"),
-    )
-    # The lenient cast is cheap, and rules out nearly every row before the strict one runs.
-    is_high = (F.col("_rough_level") > limits.high_m) & (F.col("level_m") > limits.high_m)
-    return rows.where(is_high).drop("_rough_level")
+    levels = evaluate_once(raw.withColumn("level_m", parse_number("level_m")), "level_m")
+    high = as_received(levels.where(F.col("level_m") > limits.high_m))
+    timestamp = parse_timestamp("timestamp").alias("timestamp")
+    return high.select("seq", "site_id", timestamp, "level_m", "pump_status")
 
 
 def high_level_pump_on(raw: DataFrame, limits: Limits = GENERAL_LIMITS) -> DataFrame:

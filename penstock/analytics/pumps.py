@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.times import DAY, HOUR, floor_to, micros, shift
+from penstock.functions.times import DAY, HOUR, MINUTE, SECOND, floor_to, micros, shift
 from penstock.operators.timeline import Timeline
 from penstock.plans.silver import GENERAL_LIMITS, Limits
 
@@ -48,7 +48,7 @@ def daily_runtime(silver: Timeline, max_hold: timedelta = HOUR) -> DataFrame:
 
     held, is_on = F.col("held"), F.col("pump_status") == "ON"
     switched_on = is_on & (F.col("previous_pump_status") != "ON") & (start >= midnight)
-    minute, second = micros(timedelta(minutes=1)), micros(timedelta(seconds=1))
+    minute, second = micros(MINUTE), micros(SECOND)
     days = pieces.groupBy("site_id", F.to_date(F.timestamp_micros(midnight)).alias("run_date")).agg(
         (F.sum(held) / minute).alias("covered_minutes"),
         (F.sum(F.when(is_on, held).otherwise(0)) / minute).alias("on_minutes"),

@@ -7,7 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.times import HOUR, SLOT, floor_to, micros, micros_between, shift
+from penstock.functions.times import (
+    HOUR,
+    MINUTE,
+    SLOT,
+    TICK,
+    floor_to,
+    micros,
+    micros_between,
+    shift,
+)
 from penstock.operators.temporal import label_runs
 from penstock.operators.timeline import Timeline
 from penstock.schema import MEASURES
@@ -15,8 +24,6 @@ from penstock.schema import MEASURES
 # A site that has sent nothing for longer than this counts as stale or silent.
 SILENCE_LIMIT = timedelta(minutes=30)
 
-_TICK = timedelta(microseconds=1)
-
 
 def missing_slot_runs(silver: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """The stretches of slots without a reading, between a site's first and last.
@@ -38,8 +45,8 @@ def regular_series(
     """Each site's latest reading at every slot, for as long as it is younger than ``max_age``."""
     linked = silver.link(following=["timestamp"]).rows
     expiry = F.least("next_timestamp", shift("timestamp", max_age))
-    first = floor_to(shift("timestamp", slot - _TICK), slot)
-    last = floor_to(shift(expiry, -_TICK), slot)
+    first = floor_to(shift("timestamp", slot - TICK), slot)
+    last = floor_to(shift(expiry, -TICK), slot)
     slots = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(slot)))
     return linked.withColumn("slot", F.explode(F.when(first <= last, slots))).select(
         "site_id",
@@ -98,7 +105,7 @@ def site_freshness(
     return sites.select(
         "site_id",
         "last_reading_at",
-        (age / micros(timedelta(minutes=1))).alias("age_minutes"),
+        (age / micros(MINUTE)).alias("age_minutes"),
         F.coalesce(age > micros(max_age), F.lit(True)).alias("stale"),
         "future_readings",
     )

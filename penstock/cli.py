@@ -19,6 +19,7 @@ from penstock.queries import (
     assets,
     bronze,
     documents,
+    feeds,
     gold,
     models,
     quality,
@@ -33,9 +34,10 @@ from penstock.sources.tables import overwrite, read_parquet
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_QUERY_MODULES = (assets, bronze, documents, feeds, gold, models, quality, silver, stations, upkeep)
 QUERIES = {
     name: function
-    for module in (assets, bronze, documents, gold, models, quality, silver, stations, upkeep)
+    for module in _QUERY_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from penstock.schema import MISSING_WORDS
 
-# Spark's casts check the grammar and the calendar. These patterns only shut out the further
-# spellings that the casts would accept, such as "1.5d", "NaN" or a bare "10:15".
-_NUMBER_CHARACTERS = r"\A[0-9eE+. -]++\z"
+# Spark's casts would also accept spellings such as "1.5d", "NaN" or a bare "10:15". Checking
+# first is faster too, because a failed cast costs an exception inside the JVM.
+_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)? *\z"
 
@@ -45,7 +45,7 @@ def finite(number: Column) -> Column:
 def parse_number(value: Column | str) -> Column:
     """A finite decimal with optional sign, point, exponent and surrounding spaces."""
     text = _text(value)
-    return finite(F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("double"))
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def parse_integer(value: Column | str) -> Column:
@@ -57,7 +57,7 @@ def parse_integer(value: Column | str) -> Column:
 def parse_timestamp(value: Column | str) -> Column:
     """A year-first date and time with optional fraction and offset. No offset means UTC."""
     text = _text(value)
-    return F.when(text.rlike(_TIME), text).try_cast("timestamp")
+    return F.try_to_timestamp(F.when(text.rlike(_TIME), text))
 
 
 def normalise_status(value: Column | str) -> Column:

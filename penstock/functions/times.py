@@ -7,15 +7,19 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The interval at which a site is expected to report.
-SLOT = timedelta(minutes=15)
+TICK = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# The interval at which a site is expected to report.
+SLOT = 15 * MINUTE
+
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // TICK
 
 
 def instant(moment: datetime) -> Column:

@@ -1,14 +1,28 @@
-"""Deciding where rows go."""
+"""Steering where and how often Spark does a piece of work. Results stay the same."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penstock.functions.parsing import literal_column
+
 # A million narrow rows make a broadcast of some hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters from computing costly columns again.
+
+    Spark pushes a filter below the projection that defines its columns, and then evaluates
+    their expressions for the filter and once more for the output. It cannot push a filter
+    through a generator, so the columns pass through one that yields a single row.
+    """
+    others = [literal_column(name) for name in rows.columns if name not in columns]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    return generated.select(*map(literal_column, rows.columns))
+
+
 def spread(documents: DataFrame, unique_id: str) -> DataFrame:
     """Give every core some documents when they are stored in fewer files than there are cores.
 

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penstock.functions.parsing import (
     empty_to_null,
-    literal_column,
     normalise_status,
     parse_number,
     parse_timestamp,
 )
+from penstock.functions.times import micros, micros_between
 from penstock.operators.dedupe import first_per_key
 from penstock.operators.guards import require_columns, require_rows
+from penstock.operators.layout import evaluate_once
 from penstock.operators.slicing import Slicing
 from penstock.operators.timeline import Timeline
 from penstock.schema import (
@@ -69,6 +71,9 @@ class Limits:
 
 GENERAL_LIMITS = Limits()
 
+# How long after its timestamp a reading may arrive and still count for the live jobs.
+LATENESS = timedelta(minutes=120)
+
 
 def type_readings(raw: DataFrame) -> DataFrame:
     """Read the feed's text as times, numbers and statuses. Other columns pass through."""
@@ -93,14 +98,14 @@ def is_valid() -> Column:
     return F.coalesce(usable & F.col("pump_status").isin(*PUMP_STATUSES), F.lit(False))
 
 
+def is_on_time(lateness: timedelta = LATENESS) -> Column:
+    """Whether a reading arrived neither before its timestamp nor too long after it."""
+    return micros_between("timestamp", "received_at").between(0, micros(lateness))
+
+
 def keep_valid(typed: DataFrame) -> DataFrame:
     """The valid ones among typed readings, copies included."""
-    # Spark would push the filter below the parsing and then parse each field a second time.
-    # It cannot push a filter through a generator, so the parsed fields pass through one.
-    parsed = ("timestamp", *MEASURES, "pump_status")
-    others = [literal_column(name) for name in typed.columns if name not in parsed]
-    once = typed.select(*others, F.inline(F.array(F.struct(*parsed))))
-    return once.where(is_valid()).select(*map(literal_column, typed.columns))
+    return evaluate_once(typed, "timestamp", *MEASURES, "pump_status").where(is_valid())
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:

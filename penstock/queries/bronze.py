@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from penstock.analytics import landing
 from penstock.operators.profile import table_profile
-from penstock.plans import bronze, feeds
-from penstock.plans.silver import type_readings
+from penstock.plans import bronze
 from penstock.queries.inputs import load_bronze, load_feed, load_raw
 from penstock.schema import READING_FIELDS
 from penstock.sources.files import scratch_path
-from penstock.sources.tables import load_table, overwrite
+from penstock.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
 
@@ -60,24 +59,3 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sites report through each feed, estimated from stored daily sketches."""
     summaries = landing.feed_day_summaries(load_raw(spark, data_dir))
     return landing.reporting_sites(overwrite(summaries, scratch_path(spark, "feed-days")).rows)
-
-
-def _merged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    logger = load_table(spark, data_dir, "logger_readings")
-    numbered = logger.withColumn("seq", F.col("_metadata.row_index"))
-    return feeds.merge_feeds(
-        {
-            "scada": type_readings(load_feed(spark, data_dir)),
-            "logger": feeds.type_logger_readings(numbered),
-        }
-    )
-
-
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor feed and the backup loggers in one table, each row tagged with its feed."""
-    return _merged_feeds(spark, data_dir).drop("seq")
-
-
-def readings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export both feeds as sorted CSV files with rounded measures, and read them back."""
-    return feeds.export_csv(_merged_feeds(spark, data_dir), scratch_path(spark, "export"))

@@ -1,14 +1,6 @@
 """DuckDB statements of the queries over readings as they landed."""
 
-from penstock.queries.inputs_sql import (
-    FIELDS,
-    RECEIVED_READINGS,
-    TYPED_MESSAGES,
-    number,
-    shortest_decimal,
-    time,
-    utc,
-)
+from penstock.queries.inputs_sql import FIELDS, RECEIVED_READINGS, number, time
 
 ROWS_PER_SITE = f"SELECT site_id, count(*) AS row_count FROM ({RECEIVED_READINGS}) GROUP BY site_id"
 
@@ -49,26 +41,3 @@ SELECT * FROM ({RECEIVED_READINGS}) WHERE site_id = (
     SELECT site_id FROM ({ROWS_PER_SITE}) WHERE site_id IS NOT NULL
     ORDER BY row_count DESC, site_id LIMIT 1)
 """
-
-MERGED_FEEDS = f"""
-SELECT 'scada' AS feed, {FIELDS}, NULL::DOUBLE AS battery_v FROM ({TYPED_MESSAGES})
-UNION ALL
-SELECT 'logger', site_id, {utc("timestamp")}, if(isfinite(level_m), level_m, NULL),
-    if(isfinite(flow_lps), flow_lps, NULL), NULL, NULL, 'logger',
-    if(isfinite(battery_v), battery_v, NULL)
-FROM logger_readings
-"""
-
-
-def _to_even_hundredth(name: str) -> str:
-    hundredths = f"{shortest_decimal(name)} * 100"
-    whole = f"if(abs({hundredths}) % 2 = 0.5, trunc({hundredths}), round({hundredths}))"
-    return f"coalesce({whole}::DOUBLE / 100, {name}) AS {name}"
-
-
-EXPORTED_READINGS = f"""
-SELECT nullif(site_id, '') AS site_id, timestamp, {_to_even_hundredth("level_m")},
-    {_to_even_hundredth("flow_lps")}, {_to_even_hundredth("pressure_bar")},
-    nullif(pump_status, '') AS pump_status, source_system
-FROM ({MERGED_FEEDS})
-"""

@@ -11,7 +11,6 @@ from penstock.operators.timeline import Timeline
 from penstock.plans.bronze import with_audit_columns
 from penstock.plans.silver import silver_readings
 from penstock.plans.stations import typed_items
-from penstock.schema import READING_FIELDS
 from penstock.sources.tables import load_table
 
 # The default moment at which queries divide the past from what came after.
@@ -25,7 +24,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor messages as the feed's files hold them: ``seq`` and the text fields."""
-    return load_raw(spark, data_dir).select("seq", *READING_FIELDS)
+    return load_raw(spark, data_dir).drop("received_at")
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,19 @@ PREFERRED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for this library and return it. Every reader calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from penstock.session import is_local
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -56,7 +58,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="penstock-"))
     return context.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penstock.operators.layout import spread
+from penstock.operators.layout import evaluate_once, spread
 
 # Send this module's Python helpers along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,8 +44,7 @@ def _with_document(responses: DataFrame) -> DataFrame:
     closed = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = F.when(body.rlike(r"\A\s*+\{"), F.try_parse_json(closed)).cast("array<variant>")
     is_whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum)
-    # Through a generator, so that later filters cannot make Spark parse the body again.
-    once = responses.select("*", F.explode(F.array(parsed)).alias("_pair"))
+    once = evaluate_once(responses.withColumn("_pair", parsed), "_pair")
     return once.withColumn("document", F.when(is_whole, F.get(pair, 0))).drop("_pair")
 
 

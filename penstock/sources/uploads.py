@@ -15,7 +15,7 @@ from penstock.functions.parsing import (
     parse_number,
     parse_timestamp,
 )
-from penstock.operators.layout import spread
+from penstock.operators.layout import evaluate_once, spread
 from penstock.schema import GATE_REQUIRED, READING_FIELDS, SILVER_REQUIRED
 
 # Verdicts under which a file is loaded. ``gate_only`` files lack only what Silver needs.
@@ -51,15 +51,18 @@ def _inspected(files: DataFrame) -> DataFrame:
         .when(~F.arrays_overlap(missing, F.lit(list(GATE_REQUIRED))), "gate_only")
         .otherwise("missing_columns")
     )
-    parts = F.struct(
-        F.coalesce(split_fields(F.get(lines, 0)), F.array()).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("records"),
-    )
-    return (
+    split = (
         spread(files, "file_id")
         .withColumn("lines", split_lines(F.col("csv_text")))
-        # Through a generator, so that a filter on the verdict does not split the text again.
-        .select("file_id", "file_name", F.inline(F.array(parts)))
+        .select(
+            "file_id",
+            "file_name",
+            F.coalesce(split_fields(F.get(lines, 0)), F.array()).alias("header"),
+            F.slice(lines, 2, F.size(lines)).alias("records"),
+        )
+    )
+    return (
+        evaluate_once(split, "header", "records")
         .withColumn("missing_columns", F.array_except(F.lit(sorted(SILVER_REQUIRED)), "header"))
         .withColumn("verdict", verdict)
     )

@@ -17,9 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from penstock.analytics.sensors import SILENCE_LIMIT
 from penstock.functions.parsing import empty_to_null
 from penstock.functions.times import HOUR, interval_text, shift
-from penstock.plans.silver import GENERAL_LIMITS, Limits, valid_readings
+from penstock.plans.silver import GENERAL_LIMITS, LATENESS, Limits, is_on_time, valid_readings
 from penstock.streaming.job import LiveJob
-from penstock.streaming.silver import LATENESS, is_on_time
 
 # Watermarks have whole milliseconds, and a row exactly at a session's end still extends it.
 _WATERMARK_MARGIN = timedelta(milliseconds=1)

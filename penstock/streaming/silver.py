@@ -7,13 +7,13 @@ one task; a table lets every batch use the same sliced windows as the batch buil
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from penstock.functions.times import HOUR, micros, micros_between
+from penstock.functions.times import HOUR, instant, micros
 from penstock.models.forest import Forecaster
 from penstock.models.next_reading import model_inputs
 from penstock.operators.timeline import Timeline
@@ -23,25 +23,19 @@ from penstock.plans.silver import (
     FLAGGED_COLUMNS,
     FLAGGED_SCHEMA,
     GENERAL_LIMITS,
+    LATENESS,
     Limits,
     compare_with_previous,
+    is_on_time,
     valid_readings,
 )
 from penstock.schema import READING_KEY
 from penstock.sources.restartable import SnapshotTable
 from penstock.streaming.job import LiveJob, cached
 
-# How long after its timestamp a reading may arrive and still count.
-LATENESS = timedelta(minutes=120)
-
 _DAWN_OF_TIME = -(2**63)
 
 
-def is_on_time(lateness: timedelta = LATENESS) -> Column:
-    """Whether a reading arrived neither before its timestamp nor too long after it."""
-    return micros_between("timestamp", "received_at").between(0, micros(lateness))
-
-
 class LiveSilver(LiveJob):
     """Writes each on-time reading to Silver once nothing can come before it any more."""
 
@@ -125,13 +119,20 @@ class LiveHourlyRisk(LiveSilver):
 
 
 class LiveFailureScores(LiveSilver):
-    """Scores each reading with a saved model for the chance that the next one is a failure."""
+    """Scores readings with a saved model for the chance that the next one is a failure.
+
+    Scoring begins at ``since``, which is usually where the model's training data ends.
+    """
 
     output = "scores"
 
-    def __init__(self, spark: SparkSession, path: str, model_path: str, **options) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, model_path: str, since: datetime, **options
+    ) -> None:
         super().__init__(spark, path, **options)
+        self.since = since
         self._model = Forecaster.load(spark, model_path)
 
     def _derive(self, silver: DataFrame) -> DataFrame:
-        return self._model.score(silver.withColumns(model_inputs())).select(*READING_KEY, "score")
+        due = silver.where(F.col("timestamp") >= instant(self.since))
+        return self._model.score(due.withColumns(model_inputs())).select(*READING_KEY, "score")

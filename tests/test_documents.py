@@ -7,13 +7,15 @@ from html.parser import HTMLParser
 
 import pytest
 
+from penstock.analytics.feeds import upload_reconciliation
 from penstock.plans.bronze import ingest_uploads
-from penstock.queries import documents
+from penstock.plans.silver import clean_readings
+from penstock.queries import documents, feeds
 from penstock.schema import MISSING_WORDS, READING_FIELDS
 from penstock.sources.html_tables import table_rows
 from penstock.sources.tables import load_table
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.samples import table
+from tests.samples import message, messages, table
 from tests.test_parsing import as_number
 
 
@@ -78,6 +80,23 @@ def test_rejected_files_are_listed(spark, awkward_dir, tmp_path):
     assert set(listed) == {0, 1, 2, 3, 6, 7} and listed[6] == sorted(READING_FIELDS[:6])
 
 
+def test_uploads_are_reconciled_with_silver(spark):
+    silver = clean_readings(messages(spark, message(1, 0, 1.5), message(2, 15, 1.5)))
+    records = [(0, "15e-1", " on"), (0, 1.5, "ON"), (15, 1.6, "ON"), (30, 1.5, "ON"), (0, -1, "ON")]
+    uploaded = messages(spark, *(message(7, *record) for record in records), message(8, "bad"))
+    counts = upload_reconciliation(uploaded.withColumnRenamed("seq", "file_id"), silver)
+    assert_rows(counts, [(7, 1, 1, 2, 1), (8, 1, 0, 0, 0)])
+
+
+def test_the_reconciliation_accounts_for_every_loaded_record(spark, folder):
+    counts = rows_of(feeds.upload_reconciliation(spark, folder))
+    assert {file_id: sum(fates) for file_id, *fates in counts} == {
+        file_id: len(records)
+        for file_id, _, _, records, _, verdict in parsed_uploads(folder)
+        if verdict in ("ok", "gate_only")
+    }
+
+
 def test_type_inference(spark, folder):
     readers = {
         "integer": as_integer,

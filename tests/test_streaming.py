@@ -3,7 +3,6 @@
 import pytest
 
 from penstock.models.forest import Forecaster
-from penstock.models.next_reading import model_inputs
 from penstock.sources.csv_files import write_csv
 from penstock.streaming.alerts import LivePumpAlerts
 from penstock.streaming.bronze import LiveBronze, csv_stream
@@ -80,10 +79,10 @@ def test_an_hour_is_scored_once_it_is_complete(feed):
 
 
 def test_scores_come_from_the_saved_model(spark, feed, tmp_path):
-    schema, model_path = "level_m double, label boolean", f"{tmp_path}/model"
-    assert "level_m" in model_inputs()
-    Forecaster.train(table(spark, schema, [(1.0, False), (3.0, True)] * 30), ["level_m"], model_path)
-    job = feed(LiveFailureScores, message(1, 0, 3.0), message(2, 500, 1.0), model_path=model_path)
+    examples = table(spark, "level_m double, label boolean", [(1.0, False), (3.0, True)] * 30)
+    Forecaster.train(examples, ["level_m"], f"{tmp_path}/model")
+    readings = message(1, -15, 1.0), message(2, 0, 3.0), message(3, 500, 1.0)
+    job = feed(LiveFailureScores, *readings, model_path=f"{tmp_path}/model", since=at(0))
     assert_rows(job.finished(), [("A", at(0), 1.0)])
     assert_rows(job.read(), [("A", at(0), 1.0), ("A", at(500), 0.0)])
 
