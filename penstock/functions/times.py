@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def among_days(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of the given ones. They travel as text, which works for any year."""
+    return day.isin(sorted(map(str, days)))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from one timestamp to another."""
     return F.unix_micros(end) - F.unix_micros(start)

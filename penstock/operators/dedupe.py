@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import literal_column
+from penstock.functions.parsing import quoted
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column | str) -> DataFrame:
     """Keep the row of lowest rank for each key. Nulls in the key equal each other."""
-    rest = F.struct(*(literal_column(name) for name in rows.columns if name not in key))
+    rest = F.struct(*(quoted(name) for name in rows.columns if name not in key))
     winners = rows.groupBy(*key).agg(F.min_by(rest, rank).alias("_first"))
-    return winners.select(*key, "_first.*").select(*map(literal_column, rows.columns))
+    return winners.select(*key, "_first.*").select(*map(quoted, rows.columns))
 
 
 def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, flag: str) -> DataFrame:
@@ -31,4 +31,4 @@ def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, flag: str) ->
     verdicts = firsts.select(order, F.lit(False).alias(flag))
     # Nearly every row has a verdict, so that side must not be mistaken for a small table.
     marked = rows.join(verdicts.hint("merge"), order, "left")
-    return marked.select(*map(literal_column, rows.columns), F.col(flag).isNull().alias(flag))
+    return marked.select(*map(quoted, rows.columns), F.col(flag).isNull().alias(flag))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import literal_column
+from penstock.functions.parsing import quoted
 
 # A million narrow rows make a broadcast of some hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -18,9 +18,9 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     their expressions for the filter and once more for the output. It cannot push a filter
     through a generator, so the columns pass through one that yields a single row.
     """
-    others = [literal_column(name) for name in rows.columns if name not in columns]
+    others = [quoted(name) for name in rows.columns if name not in columns]
     generated = rows.select(*others, F.inline(F.array(F.struct(*columns))))
-    return generated.select(*map(literal_column, rows.columns))
+    return generated.select(*map(quoted, rows.columns))
 
 
 def spread(documents: DataFrame, unique_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import literal_column
+from penstock.functions.parsing import quoted
 
 
 def _column_totals(rows: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def _column_totals(rows: DataFrame) -> DataFrame:
             F.lit(number).alias("column_no"),
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count_if(literal_column(name).isNull()).alias("null_count"),
+            F.count_if(F.col(quoted(name)).isNull()).alias("null_count"),
         )
         for number, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
@@ -34,9 +34,9 @@ def table_profile(rows: DataFrame) -> DataFrame:
     types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
     cells = [
         F.struct(
-            F.when(literal_column(name).isNotNull(), number).alias("column_no"),
+            F.when(F.col(quoted(name)).isNotNull(), number).alias("column_no"),
             *(
-                (literal_column(name) if slot == data_type else F.lit(None)).alias(f"value_{i}")
+                (F.col(quoted(name)) if slot == data_type else F.lit(None)).alias(f"value_{i}")
                 for i, slot in enumerate(types)
             ),
         )

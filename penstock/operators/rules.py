@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import empty_to_null, literal_column, parse_number
+from penstock.functions.parsing import empty_to_null, parse_number, quoted
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +111,6 @@ def configured_rules(settings: DataFrame, columns: Sequence[str]) -> dict[str, C
     if len(fetched) > MAX_CONFIGURED_RULES:
         raise ValueError(f"A rule set can hold at most {MAX_CONFIGURED_RULES} rules")
     return {
-        row.rule_name: _CHECK_KINDS[row.check_kind](literal_column(row.target_column), row)
+        row.rule_name: _CHECK_KINDS[row.check_kind](F.col(quoted(row.target_column)), row)
         for row in sorted(fetched, key=lambda row: row.rule_name)
     }

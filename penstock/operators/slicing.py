@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +64,14 @@ class Slicing:
         slice_rows = math.ceil(limit / 2)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.where(F.col(key).isin(busy)).sample(fraction=step / slice_rows, seed=0)
-        drawn = sample.select(position(rows, order).cast("double").alias("at")).collect()
-        positions = sorted(row.at for row in drawn if row.at is not None)
-        if not positions:
+        drawn = sample.select(position(rows, order).cast("double").alias("at")).dropna().toArrow()
+        positions = np.sort(drawn["at"].to_numpy())
+        if not positions.size:
             return cls()
         return cls(
             busy_keys=frozenset(busy),
-            cuts=frozenset(positions[::step]),
-            has_pile_up=max(Counter(positions).values()) > step,
+            cuts=frozenset(positions[::step].tolist()),
+            has_pile_up=bool((positions[step:] == positions[:-step]).any()),
         )
 
     def __bool__(self) -> bool:

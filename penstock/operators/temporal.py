@@ -69,7 +69,12 @@ def as_of(events: Timeline, states: Timeline, columns: Sequence[str], name: str)
     position, the greatest by those columns wins.
     """
     state = F.struct(F.col(states.order).alias("since"), *columns).alias("_state")
-    merged = events.union(states.select(state)).with_columns(_is_event=F.col("_state").isNull())
+    states = states.select(state)
+    if states.slicing.has_pile_up:
+        # No cut parts the states of one position, so the winner is picked before the shuffle.
+        winners = states.rows.groupBy(states.key, states.order).agg(F.max("_state").alias("_state"))
+        states = Timeline.of(winners, states.key, states.order, states.slicing)
+    merged = events.union(states).with_columns(_is_event=F.col("_state").isNull())
     carried = merged.running({name: highest(F.col("_state"))}, ties=["_is_event"])
     kept = [column for column in events.rows.columns if column not in (events.key, events.order)]
     return carried.where(F.col("_is_event")).select(*kept, name)

@@ -84,6 +84,10 @@ class Timeline:
     def _partition(self) -> list[str]:
         return [self.key, SLICE] if self.slicing else [self.key]
 
+    def gathered(self) -> DataFrame:
+        """The rows with each ordinary key, and each slice of a busy one, in one partition."""
+        return self.labelled.repartition(*self._partition).drop(SLICE)
+
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet a condition."""
         return replace(self, labelled=self.labelled.where(condition))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from penstock.functions.parsing import empty_to_null
+from penstock.operators.timeline import Timeline
 from penstock.schema import AUDIT_COLUMNS, READING_FIELDS
 from penstock.sources.csv_files import read_csv, with_arrival_order
 from penstock.sources.files import exists
@@ -39,11 +40,13 @@ def with_audit_columns(rows: DataFrame, source: Column | None = None) -> DataFra
     return rows.withColumns({"ingested_at": F.current_timestamp(), "source_file": source_file})
 
 
-def save_bronze(rows: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def save_bronze(
+    rows: DataFrame, table: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Replace a catalog table, read it back by name, and check that no row was lost."""
     observation = Observation()
     writer = rows.observe(observation, F.count("*").alias("rows")).write
-    writer.saveAsTable(table, "parquet", "overwrite", **({"path": location} if location else {}))
+    writer.saveAsTable(table, table_format, "overwrite", **({"path": location} if location else {}))
     stored, rows_read = rows.sparkSession.table(table), observation.get["rows"]
     verify_row_count(stored, rows_read, f"Bronze table {table}")
     log.info("Read %d rows and stored %d in %s", rows_read, rows_read, table)
@@ -57,12 +60,13 @@ def ingest_csv(
     table: str,
     location: str | None = None,
     *,
+    table_format: str = "parquet",
     infer_types: bool = False,
     quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Land sensor CSV files as the Bronze table. Fields stay text unless types are inferred."""
     rows = read_csv(spark, csv_path, infer_types=infer_types, quoted_line_breaks=quoted_line_breaks)
-    return save_bronze(landed(rows), table, location)
+    return save_bronze(landed(rows), table, location, table_format)
 
 
 def landed(scanned: DataFrame) -> DataFrame:
@@ -90,16 +94,15 @@ def store_by_site(bronze: DataFrame, path: str) -> None:
     """Store Bronze with one folder per site.
 
     An id that would not survive as a folder name is filed under its digest, and the exact id is
-    kept in the files. Rebalancing gives each site one file, but splits a very large site.
+    kept in the files. An ordinary site gets one file, and a busy one a file per slice.
     """
-    site_id = F.col("site_id")
+    site_id = F.col("exact_site_id")
     folder = F.when(site_id.rlike(rf"\A{_PLAIN_SITE_ID}\z"), site_id).otherwise(
-        F.concat(F.lit("~"), F.sha2(site_id, 256))
-    )
-    filed = bronze.withColumn("_folder", folder).withColumnsRenamed(
-        {"site_id": "exact_site_id", "_folder": "site_id"}
+        F.concat(F.lit("~"), F.coalesce(F.sha2(site_id, 256), F.lit("none")))
     )
-    filed.hint("rebalance", "site_id").write.mode("overwrite").partitionBy("site_id").parquet(path)
+    filed = bronze.withColumnRenamed("site_id", "exact_site_id").withColumn("site_id", folder)
+    gathered = Timeline.of(filed, order="seq").gathered()
+    gathered.write.mode("overwrite").partitionBy("site_id").parquet(path)
 
 
 def read_site(spark: SparkSession, path: str, site_id: str) -> DataFrame:

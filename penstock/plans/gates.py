@@ -9,28 +9,16 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from penstock.functions.geo import valid_latitude, valid_longitude
-from penstock.functions.parsing import (
-    literal_column,
-    missing_to_null,
-    parse_number,
-    parse_timestamp,
-)
+from penstock.functions.parsing import missing_to_null, parse_number, parse_timestamp, quoted
 from penstock.operators.dedupe import mark_repeats
 from penstock.operators.guards import require_columns
-from penstock.operators.rules import (
-    QualityReport,
-    Rules,
-    failed_rules,
-    fails,
-    has_passed,
-    quality_metrics,
-)
+from penstock.operators.rules import QualityReport, Rules, failed_rules, fails, has_passed
 from penstock.schema import GATE_REQUIRED, PUMP_STATUSES, READING_KEY
 from penstock.sources.csv_files import read_csv, with_arrival_order
 from penstock.sources.tables import overwrite, read_parquet
@@ -74,37 +62,43 @@ class Gate:
         marked = mark_repeats(self.convert(rows), self.key, self.order, "_repeat")
         return marked.withColumn("failed_rules", self.verdict(F.col("_repeat"))).drop("_repeat")
 
+    def quarantine(self, rows: DataFrame, path: str) -> DataFrame:
+        """Store the rows that fail, as they were received, and read them back."""
+        return overwrite(rejected_rows(self.judge(rows)), path).rows
+
     def run(self, rows: DataFrame, path: str) -> tuple[DataFrame, QualityReport]:
         """Store the rows that pass. The report is counted in the same pass."""
         observation = Observation()
-        metrics = [value.alias(name) for name, value in quality_metrics(self.rule_names).items()]
-        stored = overwrite(passed_rows(self.judge(rows).observe(observation, *metrics)), path)
+        keys = self._per_key(rows).observe(observation, *self._totals())
+        stored = overwrite(keys.where("_first_passes").select("_first.*"), path)
         report = QualityReport.from_metrics(self.dataset, self.rule_names, observation.get)
         return stored.rows, report
 
-    def quarantine(self, rows: DataFrame, path: str) -> DataFrame:
-        """Store the rows that fail, as they were received, and read them back."""
-        return overwrite(rejected_rows(self.judge(rows)), path).rows
-
     def report(self, rows: DataFrame) -> QualityReport:
-        """Count the failures without keeping any row, so that only counts per key are shuffled."""
-        rules = self.row_rules()
-        per_key = (
+        """Count the failures without keeping any row, so that only counts are shuffled."""
+        totals = self._per_key(rows).agg(*self._totals()).first()
+        return QualityReport.from_metrics(self.dataset, self.rule_names, totals)
+
+    def _per_key(self, rows: DataFrame) -> DataFrame:
+        """Each key's failure counts and its first row, which is the only one that can pass."""
+        return (
             self.convert(rows)
             .groupBy(*self.key)
             .agg(
-                F.count("*").alias("_rows"),
+                F.min_by(F.struct(*map(quoted, rows.columns)), self.order).alias("_first"),
                 F.min_by(self.passes_row_rules(), self.order).alias("_first_passes"),
+                F.count("*").alias("_rows"),
                 (F.count("*") - 1).alias(self.duplicate_rule),
-                *(F.count_if(fails(rule)).alias(name) for name, rule in rules.items()),
+                *(F.count_if(fails(rule)).alias(name) for name, rule in self.row_rules().items()),
             )
         )
-        totals = per_key.agg(
+
+    def _totals(self) -> list[Column]:
+        return [
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"),
             F.count_if("_first_passes").alias("output_rows"),
             F.array(*map(F.sum, self.rule_names)).alias("failures"),
-        )
-        return QualityReport.from_metrics(self.dataset, self.rule_names, totals.first())
+        ]
 
 
 def passed_rows(judged: DataFrame) -> DataFrame:
@@ -120,13 +114,14 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 def _reading_conversions(rows: DataFrame) -> dict[str, Column]:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return {
-        **{name: missing_to_null(literal_column(name)) for name in texts},
+        **{name: missing_to_null(quoted(name)) for name in texts},
         "timestamp": parse_timestamp("timestamp"),
         "level_m": parse_number("level_m"),
         "flow_lps": parse_number("flow_lps"),
     }
 
 
+@cache
 def _reading_rules() -> Rules:
     return {
         "missing_site_id": F.col("site_id").isNull(),
@@ -144,6 +139,7 @@ def _station_conversions(rows: DataFrame) -> dict[str, Column]:
     return conversions
 
 
+@cache
 def _station_rules() -> Rules:
     return {
         "missing_station_id": F.col("station_id").isNull(),

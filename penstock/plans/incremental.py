@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from penstock.functions.times import among_days
 from penstock.operators.slicing import Slicing
 from penstock.operators.timeline import Timeline
 from penstock.plans.risk import HOURLY_COUNTS, HOURLY_KEY, HOURLY_SCHEMA, hourly_risk
@@ -81,7 +82,7 @@ class SilverTable:
         stored = self.table.read(reach.read)
         substitutes = (
             valid_readings(remaining)
-            .where(F.to_date("timestamp").isin(list(reach.rewritten)))
+            .where(among_days(F.to_date("timestamp"), reach.rewritten))
             .join(gone.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
         )
         kept = stored.join(withdrawn.select("seq"), "seq", "left_anti")
@@ -125,7 +126,7 @@ class SilverTable:
         old_time, new_time = old_link["previous_timestamp"], F.col("previous_timestamp")
         still_holds = (
             old_time.isNotNull()
-            & ~F.to_date(old_time).isin(list(reach.read))
+            & ~among_days(F.to_date(old_time), reach.read)
             & (new_time.isNull() | (new_time < old_time))
         )
         relinked = (
@@ -138,7 +139,7 @@ class SilverTable:
             )
         )
         days = self._stored_form(compare_with_previous(relinked, self.limits))
-        rewritten = days.where(F.col("reading_date").isin(list(reach.rewritten)))
+        rewritten = days.where(among_days(F.col("reading_date"), reach.rewritten))
         return self.table.stage(rewritten, reach.rewritten)
 
     @staticmethod

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,21 +76,26 @@ GENERAL_LIMITS = Limits()
 LATENESS = timedelta(minutes=120)
 
 
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "site_id": empty_to_null("site_id"),
+        "timestamp": parse_timestamp("timestamp"),
+        **{measure: parse_number(measure) for measure in MEASURES},
+        "pump_status": normalise_status("pump_status"),
+        "source_system": empty_to_null("source_system"),
+    }
+
+
 def type_readings(raw: DataFrame) -> DataFrame:
     """Read the feed's text as times, numbers and statuses. Other columns pass through."""
     require_columns(raw, SILVER_REQUIRED, "Bronze")
-    source = F.col("source_system") if "source_system" in raw.columns else F.lit(None)
-    return raw.withColumns(
-        {
-            "site_id": empty_to_null("site_id"),
-            "timestamp": parse_timestamp("timestamp"),
-            **{measure: parse_number(measure) for measure in MEASURES},
-            "pump_status": normalise_status("pump_status"),
-            "source_system": empty_to_null(source),
-        }
-    )
+    if "source_system" not in raw.columns:
+        raw = raw.withColumn("source_system", F.lit(None))
+    return raw.withColumns(_typed_fields())
 
 
+@cache
 def is_valid() -> Column:
     """Whether a typed reading has a site, a time, three measures from 0 up and a known status."""
     usable = F.col("site_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -175,11 +181,13 @@ def silver_readings(raw: DataFrame, limits: Limits = GENERAL_LIMITS) -> Timeline
     return compare_with_previous(linked, limits)
 
 
-def write_silver(bronze: DataFrame, path: str, limits: Limits = GENERAL_LIMITS) -> DataFrame:
+def write_silver(
+    bronze: DataFrame, path: str, limits: Limits = GENERAL_LIMITS, table_format: str = "parquet"
+) -> DataFrame:
     """Replace the Silver folder with the Silver of these Bronze rows, and read it back."""
     silver = silver_readings(bronze, limits).rows
     stamped = silver.withColumn("silver_processed_at", F.current_timestamp())
-    stored = overwrite(stamped.select(*SILVER_COLUMNS), path)
+    stored = overwrite(stamped.select(*SILVER_COLUMNS), path, table_format=table_format)
     verify_row_count(stored.rows, stored.row_count, "Silver")
     landed, kept = bronze.count(), stored.row_count
     log.info("Bronze has %d rows, Silver %d; %d were removed", landed, kept, landed - kept)
@@ -187,7 +195,11 @@ def write_silver(bronze: DataFrame, path: str, limits: Limits = GENERAL_LIMITS)
 
 
 def build_silver(
-    spark: SparkSession, bronze_table: str, path: str, limits: Limits = GENERAL_LIMITS
+    spark: SparkSession,
+    bronze_table: str,
+    path: str,
+    limits: Limits = GENERAL_LIMITS,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Rebuild Silver from the Bronze catalog table.
 
@@ -196,4 +208,4 @@ def build_silver(
     bronze = configure(spark).table(bronze_table)
     require_rows(bronze, f"Bronze table {bronze_table}")
     require_columns(bronze, SILVER_REQUIRED, f"Bronze table {bronze_table}")
-    return write_silver(bronze, path, limits)
+    return write_silver(bronze, path, limits, table_format)

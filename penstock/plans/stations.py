@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import literal_column, parse_number, parse_timestamp
+from penstock.functions.parsing import parse_number, parse_timestamp, quoted
 from penstock.operators.dedupe import first_per_key
 from penstock.operators.guards import require_rows
 from penstock.plans.gates import STATIONS_GATE
@@ -38,8 +39,9 @@ def _typed(text: Column, name: str) -> Column:
     return (_PARSERS[name](text) if name in _PARSERS else text).alias(name)
 
 
-def _station_columns() -> list[Column]:
-    return [_typed(item_text(path), name) for path, name in STATION_FIELDS.items()]
+@cache
+def _station_columns() -> tuple[Column, ...]:
+    return tuple(_typed(item_text(path), name) for path, name in STATION_FIELDS.items())
 
 
 def recency() -> Column:
@@ -71,8 +73,12 @@ def standardise_extract(extract: DataFrame, order: str) -> DataFrame:
     If it has ids, each keeps its first row by ``order``.
     """
     require_rows(extract, "The station extract")
-    present = {path: name for path, name in STATION_FIELDS.items() if path in extract.columns}
-    rows = extract.select(order, *(_typed(literal_column(p), name) for p, name in present.items()))
+    present = [
+        _typed(F.col(quoted(path)), name)
+        for path, name in STATION_FIELDS.items()
+        if path in extract.columns
+    ]
+    rows = extract.select(order, *present)
     if "station_id" in rows.columns:
         rows = first_per_key(rows, ["station_id"], order)
     return rows.drop(order)

@@ -51,7 +51,8 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_rules_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each raw reading under the rules that users keep in ``quality_rules``."""
     rules = configured_rules(load_table(spark, data_dir, "quality_rules"), READING_FIELDS)
-    verdicts = apply_rules(load_feed(spark, data_dir), rules).select("seq", "passed", "failed_rules")
+    judged = apply_rules(load_feed(spark, data_dir), rules)
+    verdicts = judged.select("seq", "passed", "failed_rules")
     stored = overwrite(verdicts, scratch_path(spark, "verdicts"), quality_metrics(list(rules)))
     QualityReport.from_metrics("readings", list(rules), stored.metrics)
     return stored.rows
@@ -75,8 +76,10 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, the rows that refer to a site missing from the register."""
     silver_keys = valid_readings(load_feed(spark, data_dir)).select(*READING_KEY).distinct()
-    others = ("logger_readings", "site_limits", "fault_reports")
-    children = {"silver": silver_keys} | {name: load_table(spark, data_dir, name) for name in others}
+    children = {"silver": silver_keys} | {
+        name: load_table(spark, data_dir, name)
+        for name in ("logger_readings", "site_limits", "fault_reports")
+    }
     register = load_table(spark, data_dir, "site_register")
     orphans = reconciliation.orphan_counts(children, register, "site_id")
     return orphans.withColumnRenamed("orphan_keys", "orphan_sites")

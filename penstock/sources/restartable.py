@@ -11,9 +11,10 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penstock.functions.times import among_days
 from penstock.sources.files import ScratchFolder, exists, read_note, write_note
 from penstock.sources.tables import no_rows, overwrite
 
@@ -46,7 +47,7 @@ class DailyTable:
         if not exists(self.spark, self.path):
             return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if days is None else rows.where(F.col(self.day_column).isin(list(days)))
+        return rows if days is None else rows.where(among_days(F.col(self.day_column), days))
 
     def has_finished(self, change: str) -> bool:
         """Whether the named change is in the table. Completes an interrupted change first."""
@@ -71,15 +72,14 @@ class DailyTable:
 
     def rebuild(self, change: str, rows: DataFrame) -> None:
         """Replace the whole table, and its record of changes, without staging."""
-        days = {"days": F.collect_set(self.day_column)}
-        stored = overwrite(rows, self.path, days, partition_by=self.day_column)
+        stored = overwrite(rows, self.path, self._days_written(), partition_by=self.day_column)
         self.record(change, stored.metrics["days"])
 
     def stage(self, rows: DataFrame, days: Collection[date]) -> Staged:
         """Write aside all the rows that the given days are to hold."""
         folder = ScratchFolder(self.spark, "staged-days")
-        stored = overwrite(rows, folder.path, {"days": F.collect_set(self.day_column)})
-        emptied = set(days) - set(stored.metrics["days"])
+        stored = overwrite(rows, folder.path, self._days_written())
+        emptied = set(days) - set(map(date.fromisoformat, stored.metrics["days"]))
         return Staged(stored.rows, set(days), emptied, folder)
 
     def commit(self, change: str, staged: Staged) -> None:
@@ -94,6 +94,10 @@ class DailyTable:
         self._replace_days(staged.rows, pending)
         staged.folder.expire_with_application()
 
+    def _days_written(self) -> dict[str, Column]:
+        # As text, because observed dates pass through Java's older calendar and could shift.
+        return {"days": F.collect_set(self.day_column).cast("array<string>")}
+
     def _replace_days(self, rows: DataFrame, pending: dict) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).parquet(self.path)

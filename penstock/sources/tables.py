@@ -1,4 +1,4 @@
-"""Reading and writing whole Parquet tables."""
+"""Reading and writing whole tables."""
 
 from __future__ import annotations
 
@@ -59,16 +59,20 @@ def overwrite(
     metrics: dict[str, Column] | None = None,
     *,
     partition_by: str | None = None,
+    table_format: str = "parquet",
 ) -> Stored:
     """Replace a folder's data and schema. Counts and metrics come from the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in (metrics or {}).items()]
     observed = rows.observe(observation, F.count("*").alias("_row_count"), *named)
-    observed.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    writer = observed.write.options(overwriteSchema=True, partitionOverwriteMode="static")
+    writer.save(path, table_format, "overwrite", partition_by)
     measured = dict(observation.get)
     row_count = measured.pop("_row_count")
     log.info("Stored %d rows and %d columns at %s", row_count, len(rows.columns), path)
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), row_count, measured)
+    # Telling Parquet its schema saves a job. Formats with a log of their own refuse to be told.
+    schema = rows.schema if table_format == "parquet" else None
+    return Stored(rows.sparkSession.read.load(path, table_format, schema), row_count, measured)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

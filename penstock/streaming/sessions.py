@@ -54,6 +54,7 @@ class LiveIncidents(LiveJob):
             # readings advance it too and an incident closes without waiting for another alarm.
             .where(F.when(is_alarm, F.col("timestamp")).isNotNull())
             .groupBy("site_id", F.session_window("timestamp", interval_text(self.max_gap)))
+            # Named as the state store names them, so open and closed sessions look alike.
             .agg(F.count("*").alias("count"), F.max("level_m").alias("max"))
         )
         writer = self._incidents(sessions).writeStream

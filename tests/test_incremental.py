@@ -40,6 +40,16 @@ def test_merges_correct_neighbours_on_far_days_and_leave_other_days_alone(spark,
     assert_equals_full_build(spark, silver, loads[0] + loads[1])
 
 
+def test_merges_cope_with_clocks_at_the_ends_of_the_calendar(spark, tmp_path):
+    first = [message(1, "0001-01-01 00:00:00"), message(2, "9999-12-31 23:59:59"), message(3, 0)]
+    second = [message(4, "0001-01-01 00:15:00", 2.5), message(5, 15, 3.0)]
+    third = [message(6, "1582-10-10 12:00:00", 0.5)]
+    silver = SilverTable(spark, str(tmp_path))
+    for number, load in enumerate((first, second, third)):
+        silver.merge(str(number), messages(spark, *load))
+    assert_equals_full_build(spark, silver, first + second + third)
+
+
 def test_a_merge_that_stops_half_way_through_its_overwrite_is_completed(
     spark, tmp_path, monkeypatch
 ):

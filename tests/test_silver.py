@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from penstock.analytics.events import silver_totals
-from penstock.plans.bronze import with_audit_columns
+from penstock.plans.bronze import save_bronze, with_audit_columns
 from penstock.plans.silver import (
     FLAGGED_COLUMNS,
     SILVER_COLUMNS,
@@ -87,6 +87,14 @@ def test_stored_silver(spark, data_dir):
     assert source_file.endswith("scada_readings.parquet")
 
 
+def test_the_layers_can_use_another_table_format(spark, tmp_path):
+    raw = with_audit_columns(messages(spark, *MIXED_MESSAGES), F.lit("test.csv"))
+    save_bronze(raw, "orc_bronze", f"{tmp_path}/bronze", "orc")
+    stored = build_silver(spark, "orc_bronze", f"{tmp_path}/silver", table_format="orc")
+    assert_rows(silver_totals(stored), [(6, 2, 1, 2)])
+    assert {file.suffix for file in tmp_path.glob("*/part-*")} == {".orc"}
+
+
 def test_bad_bronze_stops_the_build_and_leaves_silver_intact(spark, tmp_path, caplog):
     raw, path = messages(spark, *MIXED_MESSAGES), str(tmp_path)
     with caplog.at_level("INFO", "penstock"):

@@ -99,7 +99,8 @@ def test_a_huge_value_does_not_spoil_later_windows(spark):
 
 def test_as_of_takes_the_latest_state_and_the_greatest_on_a_tie(spark, timeline):
     states = [("A", ROWS[9][1], 1), ("A", ROWS[9][1], 2), ("A", at(200), 0), ("Z", at(0), 7)]
-    joined = temporal.as_of(timeline, Timeline.of(table(spark, SCHEMA, states)), ["value"], "state")
+    changes = Timeline.of(table(spark, SCHEMA, states), slicing=timeline.slicing)
+    joined = temporal.as_of(timeline, changes, ["value"], "state")
 
     def expected(site, time):
         return max((s for s in states if s[0] == site and s[1] <= time), default=[None])[-1]
