@@ -45,7 +45,7 @@ def gate_silver_differences(raw: DataFrame) -> DataFrame:
     Each of the two keeps at most one row per site and instant, so one aggregation finds both
     choices and no join is needed.
     """
-    gated = READINGS_GATE.convert(raw).select(
+    gated = READINGS_GATE.convert(raw, received=F.struct("*")).select(
         "received.*", READINGS_GATE.passes_row_rules().alias("passes")
     )
     seq_if_valid = F.col("seq_if_valid")

@@ -6,10 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from penstock.plans.bronze import ingest_csv
+from penstock.plans.bronze import MESSAGE_SCHEMA, ingest_csv, with_audit_columns
+from penstock.plans.daily import DailyLake
 from penstock.plans.gates import run_quality_gates, summary_table
 from penstock.plans.refresh import full_refresh
 from penstock.plans.silver import GENERAL_LIMITS, Limits, build_silver
@@ -29,8 +32,16 @@ from penstock.queries import (
 )
 from penstock.schema import READING_KEY
 from penstock.session import configure
+from penstock.sources.station_json import RESPONSE_SCHEMA
 from penstock.sources.station_service import STATION_LIMIT, TIMEOUT_SECONDS, fetch
-from penstock.sources.tables import overwrite, read_parquet
+from penstock.sources.tables import overwrite, read_parquet, small_table
+from penstock.streaming.alerts import LivePumpAlerts
+from penstock.streaming.bronze import LiveBronze, csv_stream
+from penstock.streaming.gate import LiveGate
+from penstock.streaming.job import parquet_stream
+from penstock.streaming.sessions import LiveIncidents, LiveSilences
+from penstock.streaming.silver import LiveHourlyRisk, LiveSilver
+from penstock.streaming.stations import LiveStationLevels
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -42,6 +53,19 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each live job with the reader for its landing folder.
+_message_stream = partial(parquet_stream, schema=MESSAGE_SCHEMA)
+LIVE_JOBS = {
+    "bronze": (LiveBronze, csv_stream),
+    "gate": (LiveGate, _message_stream),
+    "silver": (LiveSilver, _message_stream),
+    "hourly-risk": (LiveHourlyRisk, _message_stream),
+    "alerts": (LivePumpAlerts, _message_stream),
+    "incidents": (LiveIncidents, _message_stream),
+    "silences": (LiveSilences, _message_stream),
+    "station-levels": (LiveStationLevels, partial(parquet_stream, schema=RESPONSE_SCHEMA)),
+}
+
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land sensor CSV files as the Bronze catalog table."""
@@ -64,9 +88,29 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_refresh(spark, args.csv, args.lake, args.run_id)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take each finished day of Parquet messages through Bronze, Silver and hourly risk, once."""
+    lake = DailyLake(spark, args.lake)
+    lake.catch_up(with_audit_columns(read_parquet(spark, args.messages)), args.today)
+    return lake.bronze.summary()
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take one feed's load of one day out of a lake that the load command keeps."""
+    return DailyLake(spark, args.lake).withdraw(args.source_system, args.day)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a live job on the files that appear in a landing folder."""
+    job_class, read_stream = LIVE_JOBS[args.job]
+    job = job_class(spark, args.output)
+    job.start(read_stream(spark, args.landing), args.every).awaitTermination()
+    return job.read()
+
+
 def _stations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch lists of river stations and store the station table."""
-    requests = spark.createDataFrame(list(enumerate(args.urls)), "response_id bigint, url string")
+    requests = small_table(spark, "response_id bigint, url string", enumerate(args.urls))
     return ingest_stations(fetch(requests, limit=args.limit, timeout=args.timeout), args.output)
 
 
@@ -105,6 +149,18 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "csv", "lake", "run_id")
     add("gate", _gate, "csv", "stations")
 
+    command = add("load", _load, "messages", "lake")
+    command.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+
+    command = add("withdraw", _withdraw, "lake", "source_system")
+    command.add_argument("day", type=date.fromisoformat, help="UTC date of receipt")
+
+    command = add("live", _live)
+    command.add_argument("job", choices=LIVE_JOBS)
+    command.add_argument("landing")
+    command.add_argument("output")
+    command.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
+
     command = add("stations", _stations, "output")
     command.add_argument("urls", nargs="+")
     command.add_argument("--limit", type=int, default=STATION_LIMIT, help="stations per request")

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from penstock.schema import MISSING_WORDS
+from penstock.schema import MISSING_WORDS, PUMP_STATUSES
 
 # Spark's casts would also accept spellings such as "1.5d", "NaN" or a bare "10:15". Checking
 # first is faster too, because a failed cast costs an exception inside the JVM.
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# The usual spelling of a number, which this simpler pattern recognises in half the time.
+_PLAIN_NUMBER = r"\A\d+\.\d+\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)? *\z"
 
@@ -45,7 +47,8 @@ def finite(number: Column) -> Column:
 def parse_number(value: Column | str) -> Column:
     """A finite decimal with optional sign, point, exponent and surrounding spaces."""
     text = _text(value)
-    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    is_number = text.rlike(_PLAIN_NUMBER) | text.rlike(_NUMBER)
+    return finite(F.when(is_number, text).try_cast("double"))
 
 
 def parse_integer(value: Column | str) -> Column:
@@ -62,4 +65,5 @@ def parse_timestamp(value: Column | str) -> Column:
 
 def normalise_status(value: Column | str) -> Column:
     """Upper-case text without surrounding spaces. Tabs and other white space stay."""
-    return F.upper(F.trim(empty_to_null(value)))
+    text = _text(value)
+    return F.when(text.isin(*PUMP_STATUSES), text).when(text != "", F.upper(F.trim(text)))

@@ -1,8 +1,4 @@
-"""Choosing one row per key.
-
-Both operators aggregate instead of ranking in a window. Copies therefore collapse before the
-shuffle, and a key that is repeated a billion times costs no more than any other.
-"""
+"""Choosing one row per key."""
 
 from __future__ import annotations
 
@@ -15,20 +11,11 @@ from penstock.functions.parsing import quoted
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column | str) -> DataFrame:
-    """Keep the row of lowest rank for each key. Nulls in the key equal each other."""
+    """Keep the row of lowest rank for each key. Nulls in the key equal each other.
+
+    This aggregates instead of ranking in a window. Copies therefore collapse before the shuffle,
+    and a key that is repeated a billion times burdens no task more than the others.
+    """
     rest = F.struct(*(quoted(name) for name in rows.columns if name not in key))
     winners = rows.groupBy(*key).agg(F.min_by(rest, rank).alias("_first"))
     return winners.select(*key, "_first.*").select(*map(quoted, rows.columns))
-
-
-def mark_repeats(rows: DataFrame, key: Sequence[str], order: str, flag: str) -> DataFrame:
-    """Add a flag that is true on every row of a key but the first.
-
-    ``order`` must be unique and not null. The verdicts are joined back on it, not on the key,
-    so the rows of one large key are spread over all tasks.
-    """
-    firsts = rows.groupBy(*key).agg(F.min(order).alias(order))
-    verdicts = firsts.select(order, F.lit(False).alias(flag))
-    # Nearly every row has a verdict, so that side must not be mistaken for a small table.
-    marked = rows.join(verdicts.hint("merge"), order, "left")
-    return marked.select(*map(quoted, rows.columns), F.col(flag).isNull().alias(flag))

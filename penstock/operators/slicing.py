@@ -19,7 +19,9 @@ SLICE = "_slice"
 BUSY_ROWS_SETTING = "spark.penstock.minBusyKeyRows"
 DEFAULT_BUSY_ROWS = 100_000
 
-_SAMPLES_PER_SLICE = 40
+# Slices are well below the limit for a key, because hashing puts several into some tasks.
+_SLICES_PER_LIMIT = 4
+_SAMPLES_PER_SLICE = 25
 
 
 def position(rows: DataFrame, order: str) -> Column:
@@ -46,8 +48,8 @@ class Slicing:
         """Count the rows of each key, and cut the busy keys at quantiles of their positions.
 
         A key is busy if it holds more than half of one task's share. What is fetched is thus
-        bounded by the number of tasks, not by the data: at most two keys and about four
-        slices' worth of sample positions per task. Without busy keys, only ``key`` is read.
+        bounded by the number of tasks, not by the data: at most two keys and about 200 sample
+        positions per task. Without busy keys, only ``key`` is read.
         """
         spark = rows.sparkSession
         floor = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
@@ -61,7 +63,7 @@ class Slicing:
         if not busy:
             return cls()
 
-        slice_rows = math.ceil(limit / 2)
+        slice_rows = math.ceil(limit / _SLICES_PER_LIMIT)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.where(F.col(key).isin(busy)).sample(fraction=step / slice_rows, seed=0)
         drawn = sample.select(position(rows, order).cast("double").alias("at")).dropna().toArrow()

@@ -22,7 +22,8 @@ from penstock.sources.uploads import ACCEPTED_VERDICTS, accepted_records, check_
 log = logging.getLogger(__name__)
 
 RAW_SCHEMA = ", ".join(["seq bigint", *(f"{name} string" for name in READING_FIELDS)])
-LOAD_SCHEMA = f"{RAW_SCHEMA}, received_at timestamp, ingested_at timestamp, source_file string"
+MESSAGE_SCHEMA = f"{RAW_SCHEMA}, received_at timestamp"
+LOAD_SCHEMA = f"{MESSAGE_SCHEMA}, ingested_at timestamp, source_file string"
 
 # Site ids that can be a folder name on any file system, even one that ignores case.
 _PLAIN_SITE_ID = r"[A-Z0-9][A-Z0-9_-]{0,99}"

@@ -44,6 +44,11 @@ def _withdrawal_effects(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def withdrawal_name(source_system: str, day: date) -> str:
+    """The name under which the tables record a withdrawal."""
+    return f"withdraw-{source_system}-{day}"
+
+
 def withdraw_load(
     bronze: BronzeLoads, silver: SilverTable, source_system: str, day: date, audit_path: str
 ) -> DataFrame:
@@ -53,7 +58,7 @@ def withdraw_load(
     previous reading. That list and the withdrawn rows are saved under ``audit_path`` before the
     tables change, so a stopped run can be started again.
     """
-    spark, change = bronze.table.spark, f"withdraw-{source_system}-{day}"
+    spark, change = bronze.table.spark, withdrawal_name(source_system, day)
     withdrawn_path, effects_path = f"{audit_path}/withdrawn_rows", f"{audit_path}/silver_effects"
 
     if not bronze.table.has_finished(change):

@@ -31,12 +31,10 @@ def export_csv(readings: DataFrame, path: str, decimals: int = 2) -> DataFrame:
     Measures are rounded half to even. ``seq`` is not exported; it is the last sort key, which
     lets a mass of rows with one site and time be divided among several files.
     """
-    tidy = readings.withColumns(
-        {
-            **{measure: F.bround(measure, decimals) for measure in MEASURES},
-            **{text: empty_to_null(text) for text in ("site_id", "pump_status", "source_system")},
-        }
-    )
-    exported = tidy.orderBy(*READING_KEY, "seq").select(*READING_FIELDS)
+    tidy = {
+        **{measure: F.bround(measure, decimals) for measure in MEASURES},
+        **{text: empty_to_null(text) for text in ("site_id", "pump_status", "source_system")},
+    }
+    exported = readings.orderBy(*READING_KEY, "seq").withColumns(tidy).select(*READING_FIELDS)
     write_csv(exported, path)
     return read_csv(readings.sparkSession, path, schema=exported.schema)

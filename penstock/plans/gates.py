@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from penstock.functions.geo import valid_latitude, valid_longitude
 from penstock.functions.parsing import missing_to_null, parse_number, parse_timestamp, quoted
-from penstock.operators.dedupe import mark_repeats
 from penstock.operators.guards import require_columns
 from penstock.operators.rules import QualityReport, Rules, failed_rules, fails, has_passed
 from penstock.schema import GATE_REQUIRED, PUMP_STATUSES, READING_KEY
 from penstock.sources.csv_files import read_csv, with_arrival_order
-from penstock.sources.tables import overwrite, read_parquet
+from penstock.sources.tables import overwrite, read_parquet, small_table
 
 
 @dataclass(frozen=True)
@@ -44,23 +43,37 @@ class Gate:
         """All rules, in the order in which failures are listed."""
         return [*self.row_rules(), self.duplicate_rule]
 
-    def convert(self, rows: DataFrame) -> DataFrame:
-        """The rows with typed values, and with what they were before in ``received``."""
+    def convert(self, rows: DataFrame, **extra: Column) -> DataFrame:
+        """The rows with typed values. Extra columns are computed from the values as received."""
         require_columns(rows, self.required, self.dataset)
-        return rows.withColumns({**self.conversions(rows), "received": F.struct("*")})
+        return rows.withColumns(self.conversions(rows) | extra)
 
     def passes_row_rules(self) -> Column:
         """True where a converted row would pass if it were the first of its key."""
         return ~reduce(operator.or_, map(fails, self.row_rules().values()))
 
-    def verdict(self, is_repeat: Column) -> Column:
-        """The rules that a converted row fails, given whether its key came before."""
-        return failed_rules({**self.row_rules(), self.duplicate_rule: is_repeat})
-
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Every row, converted, with its ``failed_rules``."""
-        marked = mark_repeats(self.convert(rows), self.key, self.order, "_repeat")
-        return marked.withColumn("failed_rules", self.verdict(F.col("_repeat"))).drop("_repeat")
+        """Every row, converted, with its ``failed_rules``. Failed rows keep what was ``received``.
+
+        The first rows are found by aggregation and joined back on the unique order column, not
+        on the key, so a mass of copies is spread over all tasks.
+        """
+        firsts = self.convert(rows).groupBy(*self.key).agg(F.min(self.order).alias(self.order))
+        # Nearly every row is a first, so this side must not be mistaken for a small table.
+        markers = firsts.select(self.order, F.lit(False).alias("_repeat")).hint("merge")
+        marked = rows.join(markers, self.order, "left").fillna(True, "_repeat")
+        return self.judge_marked(marked, "_repeat")
+
+    def judge_marked(self, rows: DataFrame, repeat_flag: str) -> DataFrame:
+        """Like ``judge``, for rows that already say whether their key came before."""
+        received = F.struct(*(quoted(name) for name in rows.columns if name != repeat_flag))
+        verdict = failed_rules({**self.row_rules(), self.duplicate_rule: F.col(repeat_flag)})
+        return (
+            self.convert(rows, received=received)
+            .withColumn("failed_rules", verdict)
+            .withColumn("received", F.when(~has_passed(), F.col("received")))
+            .drop(repeat_flag)
+        )
 
     def quarantine(self, rows: DataFrame, path: str) -> DataFrame:
         """Store the rows that fail, as they were received, and read them back."""
@@ -190,15 +203,12 @@ def run_quality_gates(
 
 def summary_table(spark: SparkSession, reports: list[QualityReport]) -> DataFrame:
     """Rows in, out and removed for each dataset."""
-    return spark.createDataFrame(
-        [(r.dataset, r.input_rows, r.output_rows, r.removed_rows) for r in reports],
-        "dataset string, input_rows bigint, output_rows bigint, removed_rows bigint",
-    )
+    rows = [(r.dataset, r.input_rows, r.output_rows, r.removed_rows) for r in reports]
+    schema = "dataset string, input_rows bigint, output_rows bigint, removed_rows bigint"
+    return small_table(spark, schema, rows)
 
 
 def failures_table(spark: SparkSession, reports: list[QualityReport]) -> DataFrame:
     """The number of failing rows for each rule that has any."""
-    return spark.createDataFrame(
-        [(r.dataset, name, rows) for r in reports for name, rows in r.failures.items()],
-        "dataset string, rule_name string, failed_rows bigint",
-    )
+    rows = [(r.dataset, name, count) for r in reports for name, count in r.failures.items()]
+    return small_table(spark, "dataset string, rule_name string, failed_rows bigint", rows)

@@ -19,6 +19,7 @@ from penstock.plans.silver import (
     FLAGGED_SCHEMA,
     GENERAL_LIMITS,
     Limits,
+    clean_readings,
     compare_with_previous,
     keep_valid,
     silver_readings,
@@ -30,6 +31,8 @@ from penstock.sources.restartable import DailyTable, Staged
 
 log = logging.getLogger(__name__)
 
+_SCORES = (*HOURLY_COUNTS, "risk_score")
+
 
 class _Reach(NamedTuple):
     """The days that a change can alter, and the days needed to work out how."""
@@ -81,7 +84,7 @@ class SilverTable:
         reach = self._reach(gone)
         stored = self.table.read(reach.read)
         substitutes = (
-            valid_readings(remaining)
+            clean_readings(remaining)
             .where(among_days(F.to_date("timestamp"), reach.rewritten))
             .join(gone.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
         )
@@ -171,20 +174,40 @@ class HourlyRiskTable:
         That includes the hour of a late reading's successor, whose score can also go down.
         """
         self.silver.merge(change, raw)
-        if self.table.has_finished(change):
-            return
-        days = self.silver.table.days_changed_by(change)
-        touched = F.bool_or(F.col("changed_by") == change).alias("touched")
-        rescored = hourly_risk(self.silver.table.read(days), touched).where("touched")
-
-        scores, old, new = F.struct(*HOURLY_COUNTS, "risk_score"), F.col("old"), F.col("new")
-        paired = (
-            self.table.read(days)
-            .withColumn("old", scores)
-            .join(rescored.select(*HOURLY_KEY, scores.alias("new")), list(HOURLY_KEY), "full")
-            .withColumn("new", F.coalesce(new, old))
+        if not self.table.has_finished(change):
+            days = self.silver.table.days_changed_by(change)
+            touched = F.bool_or(F.col("changed_by") == change).alias("touched")
+            rescored = hourly_risk(self.silver.table.read(days), touched).where("touched")
+            self._store(change, days, rescored, keep_other_hours=True)
+
+    def rescore_days(self, change: str) -> None:
+        """Follow a finished change of Silver that may have deleted readings, and so whole hours."""
+        if not self.table.has_finished(change):
+            days = self.silver.table.days_changed_by(change)
+            rescored = hourly_risk(self.silver.table.read(days))
+            self._store(change, days, rescored, keep_other_hours=False)
+
+    def read(self) -> DataFrame:
+        """The stored scores."""
+        return self.table.read().select(*HOURLY_KEY, *_SCORES)
+
+    def read_with_actions(self, change: str) -> DataFrame:
+        """The stored scores, with what the latest change did to each as its ``action``."""
+        action = (
+            F.when(F.col("inserted_by") == change, "inserted")
+            .when(F.col("updated_by") == change, "updated")
+            .otherwise("unchanged")
         )
-        upserted = paired.select(
+        return self.table.read().select(*HOURLY_KEY, *_SCORES, action.alias("action"))
+
+    def _store(
+        self, change: str, days: list[date], rescored: DataFrame, *, keep_other_hours: bool
+    ) -> None:
+        scores, old, new = F.struct(*_SCORES), F.col("old"), F.col("new")
+        stored = self.table.read(days).withColumn("old", scores)
+        fresh = rescored.select(*HOURLY_KEY, scores.alias("new"))
+        paired = stored.join(fresh, list(HOURLY_KEY), "full" if keep_other_hours else "right")
+        upserted = paired.withColumn("new", F.coalesce(new, old)).select(
             *HOURLY_KEY,
             "new.*",
             F.coalesce("inserted_by", F.lit(change)).alias("inserted_by"),
@@ -192,13 +215,3 @@ class HourlyRiskTable:
             F.to_date("hour_start").alias("risk_date"),
         )
         self.table.commit(change, self.table.stage(upserted, days))
-
-    def read(self, change: str) -> DataFrame:
-        """The stored scores, with what the latest change did to each as its ``action``."""
-        action = (
-            F.when(F.col("inserted_by") == change, "inserted")
-            .when(F.col("updated_by") == change, "updated")
-            .otherwise("unchanged")
-        )
-        columns = (*HOURLY_KEY, *HOURLY_COUNTS, "risk_score")
-        return self.table.read().select(*columns, action.alias("action"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from penstock.functions.keys import EVENTS, asset_type, date_key, event_key, site_key
 from penstock.plans.sites import SITE_DETAILS, current_details
 from penstock.schema import FLAG_COLUMNS, MEASURES, READING_KEY
-from penstock.sources.tables import overwrite
+from penstock.sources.tables import overwrite, small_table
 
 # The dashboard's event counts, by the event key that each one counts.
 _EVENT_COUNTS = {"high_level_events": 1, "rapid_rise_events": 2, "failure_events": 3}
@@ -67,8 +67,7 @@ def date_dimension(readings: DataFrame) -> DataFrame:
 
 def event_dimension(spark: SparkSession) -> DataFrame:
     """The four kinds of event, from normal to possible pump failure."""
-    names = F.posexplode(F.lit(list(EVENTS)))
-    return spark.range(1, numPartitions=1).select(names.alias("event_key", "event_name"))
+    return small_table(spark, "event_key int, event_name string", enumerate(EVENTS))
 
 
 def check_star(star: Star) -> None:
@@ -139,7 +138,7 @@ def event_rollup(site_days: DataFrame, sites: DataFrame) -> DataFrame:
         )
     )
     # A rollup of nothing has no rows, but the dashboard always expects its grand total.
-    grand_total = sites.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("depth"))
+    grand_total = small_table(sites.sparkSession, "depth int", [(0,)])
     counts = ["readings", "sites", *_EVENT_COUNTS]
     padded = totals.unionByName(grand_total, allowMissingColumns=True).fillna(0, counts)
     return padded.groupBy("depth", *levels).agg(*(F.sum(name).alias(name) for name in counts))

@@ -28,7 +28,7 @@ def hourly_risk_upsert(
     silver.rebuild("initial", raw.where(is_early))
     hourly.rebuild("initial")
     hourly.apply_delivery("delivery", raw.where(~is_early))
-    return hourly.read("delivery")
+    return hourly.read_with_actions("delivery")
 
 
 def bad_load_rollback(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from penstock.functions.times import among_days
 from penstock.sources.files import ScratchFolder, exists, read_note, write_note
-from penstock.sources.tables import no_rows, overwrite
+from penstock.sources.tables import overwrite, small_table
 
 
 class Staged(NamedTuple):
@@ -45,7 +45,7 @@ class DailyTable:
         """All rows, or those of some days without touching the other folders."""
         schema = f"{self.schema}, {self.day_column} date"
         if not exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
+            return small_table(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if days is None else rows.where(among_days(F.col(self.day_column), days))
 
@@ -141,7 +141,7 @@ class SnapshotTable:
         notes = filter(None, (read_note(self.spark, self._note_path(slot)) for slot in slots))
         usable = [note for note in notes if before is None or note["version"] < before]
         if not usable:
-            return Snapshot(-1, no_rows(self.spark, self.schema), {})
+            return Snapshot(-1, small_table(self.spark, self.schema), {})
         note = max(usable, key=lambda note: note["version"])
         rows = self.spark.read.schema(self.schema).parquet(self._folder(note["version"]))
         return Snapshot(note["version"], rows, note["facts"])

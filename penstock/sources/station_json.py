@@ -16,6 +16,9 @@ from penstock.operators.layout import evaluate_once, spread
 # Send this module's Python helpers along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What the jobs need of a stored answer.
+RESPONSE_SCHEMA = "response_id bigint, fetched_at timestamp, http_status int, body string"
+
 _LEAF_SCHEMA = """
     response_id bigint, item_no int, path string, json_type string,
     text_value string, number_value double, list_length int

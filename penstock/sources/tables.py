@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from penstock.session import configure
 from penstock.sources.files import scratch_path
@@ -47,10 +50,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimiser knows to be empty."""
-    typed_null = F.lit(None).cast(f"struct<{schema}>")
-    return spark.range(0).select(typed_null.alias("row")).select("row.*").limit(0)
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows as part of the query plan, so that reading them starts no Python worker."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(types.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, types))
 
 
 def overwrite(

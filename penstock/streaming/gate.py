@@ -23,21 +23,18 @@ class LiveGate(LiveJob):
         self.gate = gate
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        order, converted = self.gate.order, self.gate.convert(stream)
-        firsts = converted.groupBy(*self.gate.key).agg(F.min(order).alias(order))
+        order = self.gate.order
+        firsts = self.gate.convert(stream).groupBy(*self.gate.key).agg(F.min(order).alias(order))
         # Each batch gets its rows, and a marker for the first row ever of each of its keys.
         markers = firsts.select(order, F.lit(True).alias("_marker"))
-        both = converted.unionByName(markers, allowMissingColumns=True)
+        rows = stream.select(order, F.struct("*").alias("_row"))
+        both = rows.unionByName(markers, allowMissingColumns=True)
         return both.writeStream.outputMode("update").foreachBatch(self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
         is_repeat = F.count("_marker").over(Window.partitionBy(self.gate.order)) == 0
-        judged = (
-            batch.withColumn("_repeat", is_repeat)
-            .where(F.col("_marker").isNull())
-            .withColumn("failed_rules", self.gate.verdict(F.col("_repeat")))
-            .drop("_marker", "_repeat")
-        )
+        marked = batch.withColumn("_repeat", is_repeat).where(F.col("_marker").isNull())
+        judged = self.gate.judge_marked(marked.select("_row.*", "_repeat"), "_repeat")
         with cached(judged):
             self._append("passed", passed_rows(judged), batch_id)
             self._append("quarantine", rejected_rows(judged), batch_id)

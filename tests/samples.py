@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from penstock.plans.bronze import RAW_SCHEMA
+from penstock.plans.bronze import MESSAGE_SCHEMA
+from penstock.sources.tables import small_table
 
-MESSAGE_SCHEMA = f"{RAW_SCHEMA}, received_at timestamp"
 DAY_MINUTES = 24 * 60
 
 
@@ -20,13 +17,6 @@ def at(minutes: float) -> datetime:
     return datetime(2026, 1, 1) + timedelta(minutes=minutes)
 
 
-def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    """A small DataFrame in which times without a zone are UTC."""
-    types = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(types.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, types))
-
-
 def message(
     seq: int,
     minutes: float | str,
@@ -47,7 +37,7 @@ def message(
 
 def messages(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Raw messages as a DataFrame."""
-    return table(spark, MESSAGE_SCHEMA, list(rows))
+    return small_table(spark, MESSAGE_SCHEMA, list(rows))
 
 
 # One row for each way in which the gate and the Silver cleaning treat a reading.

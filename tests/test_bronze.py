@@ -11,8 +11,9 @@ from penstock.plans.silver import type_readings
 from penstock.queries.inputs import load_feed
 from penstock.schema import READING_FIELDS
 from penstock.sources.csv_files import write_csv
+from penstock.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
-from tests.samples import DAY_MINUTES, message, messages, table
+from tests.samples import DAY_MINUTES, message, messages
 
 HEADER = ",".join(READING_FIELDS)
 ODD_TEXTS = [" a ", "\t", "a,b", '"', '""', 'a"b\\"', "\\", "#x", "é🌊", "a\nb", "a\r\nb", "\r"]
@@ -30,7 +31,7 @@ def write_files(tmp_path, **texts):
 
 def test_text_survives_exactly_and_a_second_run_replaces_the_first(spark, tmp_path):
     rows = [(seq, *[text] * 7) for seq, text in enumerate([*ODD_TEXTS, "NA", None, ""])]
-    write_csv(table(spark, bronze.RAW_SCHEMA, rows), f"{tmp_path}/csv")
+    write_csv(small_table(spark, bronze.RAW_SCHEMA, rows), f"{tmp_path}/csv")
     ingest(spark, tmp_path)
     landed = ingest(spark, tmp_path)
     expected = [(seq, *(text or None for text in texts)) for seq, *texts in rows]

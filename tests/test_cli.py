@@ -3,8 +3,11 @@
 import pytest
 
 from penstock.cli import main
+from penstock.plans.daily import DailyLake
 from penstock.schema import READING_FIELDS
 from tests.compare import rows_of
+from tests.samples import DAY_MINUTES as DAY
+from tests.samples import at, message, messages
 
 READINGS = """
 PS1,2026-01-01 00:00:00,1.50,30.1,2.5,AUTO,north
@@ -26,6 +29,30 @@ def test_from_a_csv_file_to_the_star_schema(spark, small_dir, tmp_path, capsys):
     assert "|readings|3|3|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_daily_loads_and_a_withdrawal_reach_every_layer(spark, tmp_path):
+    raw, path = f"{tmp_path}/messages", f"{tmp_path}/lake"
+    bad = [message(2, 70, 1.0, source="radio/1"), message(3, 15, 2.4, source="radio/1")]
+    good = [message(1, 0, 2.3), message(4, DAY, 2.5)]
+    messages(spark, *good, *bad, message(5, 2 * DAY)).write.parquet(raw)
+    hourly_risk = DailyLake(spark, path).hourly_risk
+
+    for _ in range(2):
+        main(["load", raw, path, "--today=2026-01-03"])
+    scores = rows_of(hourly_risk.read(), "hour_start", "risk_score")
+    assert dict(scores) == {at(0): 20, at(60): 0, at(DAY): 80}
+
+    main(["withdraw", path, "radio/1", "2026-01-01"])
+    main(["load", raw, path, "--today=2026-01-03"])
+    scores = rows_of(hourly_risk.read(), "hour_start", "risk_score")
+    assert dict(scores) == {at(0): 10, at(DAY): 10}
+
+
+def test_a_live_job_catches_up_and_stops(spark, tmp_path, capsys):
+    messages(spark, message(1, 0, 1.0), message(2, 15, 2.5)).write.parquet(f"{tmp_path}/landing")
+    main(["live", "alerts", f"{tmp_path}/landing", f"{tmp_path}/job"])
+    assert "|2.5|1.0|1.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_can_be_saved(spark, small_dir, tmp_path):
     main(["query", "kpi_summary", small_dir, f"--output={tmp_path}"])
     assert spark.read.parquet(str(tmp_path)).count() == 1

@@ -13,9 +13,9 @@ from penstock.plans.silver import clean_readings
 from penstock.queries import documents, feeds
 from penstock.schema import MISSING_WORDS, READING_FIELDS
 from penstock.sources.html_tables import table_rows
-from penstock.sources.tables import load_table
+from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.samples import message, messages, table
+from tests.samples import message, messages
 from tests.test_parsing import as_number
 
 
@@ -165,5 +165,5 @@ def test_long_and_broken_markup_does_not_stop_the_job(spark):
     # Deliberately corrupted pages, made up for the test.
     broken = [piece * 50_000 for piece in ("<a ", "<!--", "<a b='", "<td>", "<script>", "</")]
     long_cell = f"<tr></tr><tr><td {'a=b ' * 50_000}>{'x' * 500_000}</td></tr>"
-    pages = table(spark, "page_id bigint, html string", list(enumerate([long_cell, *broken])))
+    pages = small_table(spark, "page_id bigint, html string", list(enumerate([long_cell, *broken])))
     assert_rows(table_rows(pages), [(0, 1, ["x" * 500_000])])

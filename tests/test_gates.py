@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from penstock.operators.rules import apply_rules
 from penstock.plans.gates import READINGS_GATE, STATIONS_GATE, run_quality_gates, summary_table
 from penstock.sources.csv_files import write_csv
-from penstock.sources.tables import load_table
+from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_rows, rows_of
-from tests.samples import MIXED_MESSAGES, messages, table
+from tests.samples import MIXED_MESSAGES, messages
 
 STATION_SCHEMA = "station_id string, station_name string, latitude string, longitude string"
 STATIONS = [
@@ -69,7 +69,7 @@ def test_missing_columns_are_named_in_order(spark):
 
 
 def test_a_rule_that_gives_null_has_failed(spark):
-    rows = table(spark, "x int", [(1,), (-1,), (None,)])
+    rows = small_table(spark, "x int", [(1,), (-1,), (None,)])
     judged = apply_rules(rows, {"negative": F.col("x") < 0})
     assert_rows(judged, [(1, [], True), (-1, ["negative"], False), (None, ["negative"], False)])
     assert apply_rules(rows, {}).where("passed").count() == 3
@@ -81,7 +81,7 @@ def test_the_entry_point_gates_files_in_their_own_order(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_quality_gates(spark, csv_path, stations_path)
 
-    table(spark, STATION_SCHEMA, STATIONS).write.parquet(stations_path)
+    small_table(spark, STATION_SCHEMA, STATIONS).write.parquet(stations_path)
     with pytest.raises(FileNotFoundError):
         run_quality_gates(spark, f"{tmp_path}/absent", stations_path)
 

@@ -11,9 +11,10 @@ from penstock.plans.incremental import HourlyRiskTable, SilverTable
 from penstock.plans.silver import FLAGGED_COLUMNS, silver_readings
 from penstock.plans.sites import SiteHistory
 from penstock.sources.restartable import DailyTable, SnapshotTable
+from penstock.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.samples import DAY_MINUTES as DAY
-from tests.samples import at, message, messages, table
+from tests.samples import at, message, messages
 
 
 def assert_equals_full_build(spark, silver, rows):
@@ -73,11 +74,11 @@ def test_a_late_reading_can_lower_the_score_of_a_later_hour(spark, tmp_path):
     hourly = HourlyRiskTable(silver, f"{tmp_path}/hourly")
     silver.rebuild("first", messages(spark, message(1, 0, 1.0), message(2, 130, 2.2)))
     hourly.rebuild("first")
-    assert rows_of(hourly.read("first"), "risk_score") == [(0,), (80,)]
+    assert rows_of(hourly.read(), "risk_score") == [(0,), (80,)]
     for _ in range(2):
         hourly.apply_delivery("late", messages(spark, message(3, 70, 2.0)))
         assert_rows(
-            hourly.read("late").select("hour_start", "risk_score", "action"),
+            hourly.read_with_actions("late").select("hour_start", "risk_score", "action"),
             [(at(0), 0, "unchanged"), (at(60), 20, "inserted"), (at(120), 10, "updated")],
         )
 
@@ -115,7 +116,8 @@ def test_a_late_entry_turns_an_idle_save_into_a_version(spark, tmp_path):
     def entries(*rows):
         schema = """entry_id bigint, site_id string, site_name string, operating_area string,
             latitude double, longitude double, updated_at timestamp"""
-        return table(spark, schema, [(n, "A", name, None, 1.0, 2.0, at(m)) for n, name, m in rows])
+        saves = [(n, "A", name, None, 1.0, 2.0, at(minutes)) for n, name, minutes in rows]
+        return small_table(spark, schema, saves)
 
     history = SiteHistory(spark, str(tmp_path))
     history.merge(entries((1, "old", 0), (2, "old", 20)))

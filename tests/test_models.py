@@ -12,9 +12,8 @@ from penstock.queries import models
 from penstock.queries.inputs import load_silver
 from penstock.queries.inputs_sql import clean, utc
 from penstock.queries.models_sql import FAILURE_FEATURES
-from penstock.sources.tables import load_table
+from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.samples import table
 
 
 def roc_area(outcomes):
@@ -70,9 +69,9 @@ def test_maintenance_features_do_not_look_ahead(spark, small_dir):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([False] * 2, 0.0), ([True], 1.0)])
 def test_training_without_both_labels_gives_a_constant(spark, tmp_path, labels, score):
-    examples = table(spark, "x double, label boolean", [(1.0, label) for label in labels])
+    examples = small_table(spark, "x double, label boolean", [(1.0, label) for label in labels])
     model = Forecaster.train(examples, ["x"], str(tmp_path))
-    assert_rows(model.score(table(spark, "x double", [(5.0,)])), [(5.0, score)])
+    assert_rows(model.score(small_table(spark, "x double", [(5.0,)])), [(5.0, score)])
 
 
 def test_contributions_add_up_to_each_sites_score(spark, medium_dir):
@@ -130,6 +129,7 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
 def test_as_many_clusters_are_used_as_there_are_shapes(spark, shapes):
     peaks = [0] * 300 + list(range(shapes)) if shapes else []
     rows = [(str(site), np.eye(24)[peak].tolist()) for site, peak in enumerate(peaks)]
-    found = clusters.cluster_profiles(table(spark, "site_id string, profile array<double>", rows))
+    profiles = small_table(spark, "site_id string, profile array<double>", rows)
+    found = clusters.cluster_profiles(profiles)
     assert found.count() == len(rows)
     assert found.select("cluster").distinct().count() == shapes

@@ -9,14 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from penstock.functions import parsing
+from penstock.sources.tables import small_table
 from tests.compare import assert_rows
-from tests.samples import table
 
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
 def assert_reads(spark, parser, expected):
-    texts = table(spark, "text string", [(text,) for text in expected])
+    texts = small_table(spark, "text string", [(text,) for text in expected])
     assert_rows(texts.select("text", parser("text").alias("value")), expected.items())
 
 

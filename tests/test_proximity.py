@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from penstock.operators.components import connected_components
 from penstock.operators.proximity import chained_groups, nearest_within
+from penstock.sources.tables import small_table
 from tests.compare import assert_rows
-from tests.samples import table
 
 CROWDS = [
     # Latitude, longitude, scatter in degrees, number of points.
@@ -29,7 +29,7 @@ def scattered(seed):
 
 def as_table(spark, name, points):
     rows = [(number, *point) for number, point in enumerate(points.tolist())]
-    return table(spark, f"{name} bigint, latitude double, longitude double", rows)
+    return small_table(spark, f"{name} bigint, latitude double, longitude double", rows)
 
 
 def distances_km(a, b):
@@ -64,6 +64,7 @@ def test_groups_are_exact_for_crowds_just_within_and_just_out_of_reach(spark):
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = np.random.default_rng(4).permutation(200).tolist()
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600)), (7000, 7000)]
-    found = connected_components(table(spark, "a bigint, b bigint", links), F.col("a"), F.col("b"))
+    graph = small_table(spark, "a bigint, b bigint", links)
+    found = connected_components(graph, F.col("a"), F.col("b"))
     expected = [(node, 0) for node in chain] + [(node, 500) for node in (999, *range(500, 600))]
     assert_rows(found, expected)

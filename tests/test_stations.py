@@ -10,11 +10,10 @@ from penstock.plans.deliveries import daily_deliveries
 from penstock.plans.stations import CurrentStations, ingest_stations, standardise_extract
 from penstock.queries import stations
 from penstock.sources import station_service
-from penstock.sources.tables import load_table
+from penstock.sources.station_json import RESPONSE_SCHEMA
+from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.samples import at, table
-
-RESPONSE_SCHEMA = "response_id bigint, fetched_at timestamp, http_status int, body string"
+from tests.samples import at
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -92,7 +91,7 @@ def test_each_request_is_made_once_with_its_options(spark):
         return 200, f"{request['url']} {timeout}"
 
     urls = [(1, "https://gauges.example/a"), (2, "https://gauges.example/a?_limit=9&x=%20#top")]
-    requests = table(spark, "response_id bigint, url string", urls)
+    requests = small_table(spark, "response_id bigint, url string", urls)
     fetched = station_service.fetch(requests, echo, limit=50, timeout=2)
     assert rows_of(fetched, "response_id", "url") == urls
     assert rows_of(fetched, "body") == [
@@ -127,17 +126,18 @@ def test_ingest_counts_unusable_responses_and_stops_without_stations(spark, tmp_
     rows = [(1, at(0), 200, '{"items": []}'), (2, at(0), 500, '{"items": [{}]}')]
     good = (3, at(0), 200, '{"items": [{"label": "first", "label": "last"}, {"label": "other"}]}')
     with caplog.at_level("INFO", "penstock"):
-        ingest_stations(table(spark, RESPONSE_SCHEMA, [*rows, good]), str(tmp_path))
+        ingest_stations(small_table(spark, RESPONSE_SCHEMA, [*rows, good]), str(tmp_path))
     assert "Skipped 2 unusable responses" in caplog.text and "'station_id': 1" in caplog.text
 
     with pytest.raises(ValueError, match="no station record"):
-        ingest_stations(table(spark, RESPONSE_SCHEMA, rows), str(tmp_path))
+        ingest_stations(small_table(spark, RESPONSE_SCHEMA, rows), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path)), "station_name") == [("last",)]
 
 
 def test_an_extract_keeps_only_the_fields_that_it_has(spark):
     schema = "n int, stationReference string, `measures.latestReading.dateTime` string, other int"
-    extract = table(spark, schema, [(2, "a", "bad", 0), (1, "a", "2026-01-01T01:00:00+01:00", 0)])
+    rows = [(2, "a", "bad", 0), (1, "a", "2026-01-01T01:00:00+01:00", 0)]
+    extract = small_table(spark, schema, rows)
     cleaned = standardise_extract(extract, "n")
     assert cleaned.columns == ["station_id", "latest_reading_time"]
     assert_rows(cleaned, [("a", at(0))])

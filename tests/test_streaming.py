@@ -3,7 +3,10 @@
 import pytest
 
 from penstock.models.forest import Forecaster
+from penstock.plans.bronze import MESSAGE_SCHEMA
 from penstock.sources.csv_files import write_csv
+from penstock.sources.station_json import RESPONSE_SCHEMA
+from penstock.sources.tables import small_table
 from penstock.streaming.alerts import LivePumpAlerts
 from penstock.streaming.bronze import LiveBronze, csv_stream
 from penstock.streaming.gate import LiveGate
@@ -12,7 +15,7 @@ from penstock.streaming.sessions import LiveIncidents, LiveSilences
 from penstock.streaming.silver import LiveFailureScores, LiveHourlyRisk, LiveSilver
 from penstock.streaming.stations import LiveStationLevels
 from tests.compare import assert_rows, rows_of
-from tests.samples import MESSAGE_SCHEMA, at, message, messages, table
+from tests.samples import at, message, messages
 
 
 @pytest.fixture
@@ -20,7 +23,7 @@ def feed(spark, tmp_path):
     def deliver(job_class, *rows, schema=MESSAGE_SCHEMA, **options):
         landing = f"{tmp_path}/landing"
         if rows:
-            table(spark, schema, list(rows)).coalesce(2).write.mode("append").parquet(landing)
+            small_table(spark, schema, list(rows)).coalesce(2).write.mode("append").parquet(landing)
         job = job_class(spark, f"{tmp_path}/job", **options)
         job.start(parquet_stream(spark, landing, schema)).awaitTermination()
         return job
@@ -79,7 +82,7 @@ def test_an_hour_is_scored_once_it_is_complete(feed):
 
 
 def test_scores_come_from_the_saved_model(spark, feed, tmp_path):
-    examples = table(spark, "level_m double, label boolean", [(1.0, False), (3.0, True)] * 30)
+    examples = small_table(spark, "level_m double, label boolean", [(1.0, False), (3.0, True)] * 30)
     Forecaster.train(examples, ["level_m"], f"{tmp_path}/model")
     readings = message(1, -15, 1.0), message(2, 0, 3.0), message(3, 500, 1.0)
     job = feed(LiveFailureScores, *readings, model_path=f"{tmp_path}/model", since=at(0))
@@ -120,7 +123,6 @@ def test_a_revision_replaces_a_station_reading_but_an_older_one_does_not(feed):
         body = f'{{"items": [{{"stationReference": "G", "measures": {reading}}}]}}'
         return number, at(number), 200, body
 
-    schema = "response_id bigint, fetched_at timestamp, http_status int, body string"
-    feed(LiveStationLevels, answer(2, 60, 1.5), (9, at(9), 200, "<html>"), schema=schema)
-    job = feed(LiveStationLevels, answer(1, 60, 1.0), answer(3, 0, 9.0), schema=schema)
+    feed(LiveStationLevels, answer(2, 60, 1.5), (9, at(9), 200, "<html>"), schema=RESPONSE_SCHEMA)
+    job = feed(LiveStationLevels, answer(1, 60, 1.0), answer(3, 0, 9.0), schema=RESPONSE_SCHEMA)
     assert_rows(job.read(), [("G", at(60), 1.5)])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from penstock.operators import temporal
 from penstock.operators.slicing import SLICE, Slicing
 from penstock.operators.timeline import Timeline, highest, lowest, total
+from penstock.sources.tables import small_table
 from tests.compare import assert_rows
-from tests.samples import at, table
+from tests.samples import at
 
 SCHEMA = "site_id string, timestamp timestamp, value bigint"
 
@@ -41,7 +42,7 @@ def slicing(request):
 
 @pytest.fixture
 def timeline(spark, slicing):
-    return Timeline.of(table(spark, SCHEMA, ROWS), slicing=slicing)
+    return Timeline.of(small_table(spark, SCHEMA, ROWS), slicing=slicing)
 
 
 def values(site, is_in):
@@ -50,7 +51,7 @@ def values(site, is_in):
 
 def test_link_keeps_the_lowest_rank_and_carries_null_values(spark, slicing):
     copies = [(*row, 1) for row in ROWS] + [(site, time, 99, 2) for site, time, _ in ROWS[::2]]
-    ranked = Timeline.of(table(spark, f"{SCHEMA}, rank int", copies[::-1]), slicing=slicing)
+    ranked = Timeline.of(small_table(spark, f"{SCHEMA}, rank int", copies[::-1]), slicing=slicing)
     linked = ranked.link(["timestamp", "value"], ["value"], keep_lowest="rank")
 
     def neighbour(index, site):
@@ -92,14 +93,14 @@ def test_trailing_windows(timeline, closed):
 
 def test_a_huge_value_does_not_spoil_later_windows(spark):
     rows = [("A", at(0), 1e300), ("A", at(10), 1.0), ("A", at(20), 2.0)]
-    timeline = Timeline.of(table(spark, "site_id string, timestamp timestamp, value double", rows))
+    timeline = Timeline.of(small_table(spark, SCHEMA.replace("bigint", "double"), rows))
     sums = temporal.trailing(timeline, at(15) - at(0), {"sum": total(F.col("value"))}, "right")
     assert_rows(sums.rows.select("sum"), [(1e300,), (1e300,), (3.0,)])
 
 
 def test_as_of_takes_the_latest_state_and_the_greatest_on_a_tie(spark, timeline):
     states = [("A", ROWS[9][1], 1), ("A", ROWS[9][1], 2), ("A", at(200), 0), ("Z", at(0), 7)]
-    changes = Timeline.of(table(spark, SCHEMA, states), slicing=timeline.slicing)
+    changes = Timeline.of(small_table(spark, SCHEMA, states), slicing=timeline.slicing)
     joined = temporal.as_of(timeline, changes, ["value"], "state")
 
     def expected(site, time):
@@ -117,7 +118,7 @@ def test_periods_include_both_ends_and_may_overlap(spark, timeline):
         ("B", at(-9), at(-1)),
         ("Z", at(0), at(999)),
     ]
-    frame = table(spark, "site_id string, started_at timestamp, ended_at timestamp", periods)
+    frame = small_table(spark, "site_id string, started_at timestamp, ended_at timestamp", periods)
     is_large = F.col("value") > 5
 
     def large(site, start, end):
