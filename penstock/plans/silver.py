@@ -76,6 +76,7 @@ GENERAL_LIMITS = Limits()
 LATENESS = timedelta(minutes=120)
 
 
+# Expressions without parameters are built once, since every operator in one is a call to the JVM.
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from penstock.functions.parsing import parse_number, parse_timestamp, quoted
 from penstock.operators.dedupe import first_per_key
 from penstock.operators.guards import require_rows
+from penstock.operators.layout import evaluate_once
 from penstock.plans.gates import STATIONS_GATE
 from penstock.schema import STATION_COLUMNS, STATION_FIELDS
 from penstock.sources.files import scratch_path
@@ -112,14 +113,15 @@ def ingest_stations(responses: DataFrame, path: str) -> DataFrame:
 
 def river_readings(items: DataFrame) -> DataFrame:
     """The items that carry a station id, a readable ``reading`` and its ``reading_time``."""
-    return items.select(
+    readings = items.select(
         "station_id",
         F.col("latest_reading_time").alias("reading_time"),
         F.col("latest_reading").alias("reading"),
         "fetched_at",
         "response_id",
         "item_no",
-    ).dropna()
+    )
+    return evaluate_once(readings, "station_id", "reading_time", "reading").dropna()
 
 
 def reading_history(items: DataFrame) -> DataFrame:

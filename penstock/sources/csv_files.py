@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from penstock.operators.layout import join_side
 from penstock.session import configure
-from penstock.sources.tables import existing_input, materialise
+from penstock.sources.files import scratch_path
+from penstock.sources.tables import existing_input, overwrite
 
 # RFC 4180 quoting, with white space kept and times in UTC to the microsecond.
 CSV_OPTIONS = {
@@ -55,21 +56,24 @@ def read_csv(
 
 
 def with_arrival_order(scanned: DataFrame) -> DataFrame:
-    """Give freshly read rows a unique ``seq``: the files' own, or one by file name and line."""
+    """Give freshly read rows a unique ``seq``: the files' own, or one by file name and line.
+
+    A derived ``seq`` always has the same order, but its values depend on how Spark packs files
+    into tasks. Store the rows before joining on it.
+    """
     if "seq" in scanned.columns:
         return scanned.withColumn("seq", F.col("seq").cast("bigint"))
-    # Stored once, because the row counter is only repeatable while the splits stay the same.
-    placed = materialise(
-        scanned.select(
-            "*",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_line"),
-        ),
-        "arrival-order",
-    )
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
     # The global window sees one row per input split, not one per reading.
-    splits = placed.select("_split").distinct()
-    ranked = splits.withColumn("_rank", F.row_number().over(Window.orderBy("_split")))
-    seq = (F.col("_rank").cast("bigint") - 1) * _ROWS_PER_TASK + F.col("_line")
-    numbered = placed.join(join_side(ranked, splits.count()), "_split").withColumn("seq", seq)
-    return numbered.drop("_split", "_line", "_rank")
+    rank = F.row_number().over(Window.orderBy("_split")).cast("bigint")
+    splits = overwrite(
+        scanned.select(split).distinct().withColumn("_offset", (rank - 1) * _ROWS_PER_TASK),
+        scratch_path(scanned.sparkSession, "splits"),
+    )
+    line = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return (
+        scanned.select("*", split, line.alias("_line"))
+        .join(join_side(splits.rows, splits.row_count), "_split")
+        .withColumn("seq", F.col("_offset") + F.col("_line"))
+        .drop("_split", "_offset", "_line")
+    )

@@ -36,8 +36,8 @@ _LEAF_TYPES = pa.schema(
 )
 
 
-def _with_document(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, which is null unless the body is exactly one JSON object.
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add ``_is_object``, true if the body is exactly one JSON object, and its ``items`` list.
 
     Spark stops reading after the first value and would accept anything behind it. The body is
     therefore parsed as the first element of a list that must end with the body's own checksum.
@@ -45,28 +45,30 @@ def _with_document(responses: DataFrame) -> DataFrame:
     body, pair = F.col("body"), F.col("_pair")
     checksum = F.xxhash64(body)
     closed = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = F.when(body.rlike(r"\A\s*+\{"), F.try_parse_json(closed)).cast("array<variant>")
-    is_whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum)
-    once = evaluate_once(responses.withColumn("_pair", parsed), "_pair")
-    return once.withColumn("document", F.when(is_whole, F.get(pair, 0))).drop("_pair")
+    elements = F.when(body.rlike(r"\A\s*+\{"), F.try_parse_json(closed)).cast("array<variant>")
+    findings = {
+        "_is_object": (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum),
+        "items": F.try_variant_get(F.get(pair, 0), "$.items", "array<variant>"),
+    }
+    parsed = responses.withColumn("_pair", elements).withColumns(findings).drop("_pair")
+    return evaluate_once(parsed, *findings)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and, where that is ``ok``, its list of ``items``."""
-    status, listed = F.col("http_status"), F.col("items")
+    status, items = F.col("http_status"), F.col("items")
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status >= 400, "http_error")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(F.size(listed) > 0, "ok")
+        .when(~F.col("_is_object").eqNullSafe(True), "bad_json")
+        .when(F.size(items) > 0, "ok")
         .otherwise("no_items")
     )
     return (
-        _with_document(spread(responses, "response_id"))
-        .withColumn("items", F.try_variant_get("document", "$.items", "array<variant>"))
+        _parsed(spread(responses, "response_id"))
         .withColumn("outcome", outcome)
-        .withColumn("items", F.when(F.col("outcome") == "ok", listed))
-        .drop("document")
+        .withColumn("items", F.when(F.col("outcome") == "ok", items))
+        .drop("_is_object")
     )
 
 

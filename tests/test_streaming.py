@@ -48,6 +48,21 @@ def test_bronze_picks_up_files_that_came_during_a_stop(spark, tmp_path):
     assert [(seq, f"/in/{seq}/" in file) for seq, file in landed] == [(1, True), (2, True)]
 
 
+def test_a_job_can_keep_running_and_be_stopped(spark, tmp_path):
+    job, landing = LivePumpAlerts(spark, f"{tmp_path}/job"), tmp_path / "landing"
+    landing.mkdir()
+    query = job.start(parquet_stream(spark, str(landing), MESSAGE_SCHEMA), every="0.2 seconds")
+    try:
+        for reading in (message(1, 0, 1.0), message(2, 15, 2.5)):
+            messages(spark, reading).write.mode("append").parquet(str(landing))
+        # The first call can return on a listing that was made just before the last file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive and rows_of(job.read(), "seq") == [(2,)]
+    finally:
+        query.stop()
+
+
 def test_the_gate_remembers_rejected_rows(feed, tmp_path):
     feed(LiveGate, message(2, 0), message(1, 0, -1))
     feed(LiveGate, message(3, 0), message(4, 15), message(5, 15))
