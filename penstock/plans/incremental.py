@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from penstock.functions.parsing import parse_timestamp
 from penstock.functions.times import among_days
 from penstock.operators.slicing import Slicing
 from penstock.operators.timeline import Timeline
@@ -80,14 +81,12 @@ class SilverTable:
 
     def stage_withdrawal(self, change: str, withdrawn: DataFrame, remaining: DataFrame) -> Staged:
         """Stage the days that change if raw rows are withdrawn and remaining copies step in."""
-        gone = valid_readings(withdrawn)
+        gone = valid_readings(withdrawn).select(*READING_KEY)
         reach = self._reach(gone)
         stored = self.table.read(reach.read)
-        substitutes = (
-            clean_readings(remaining)
-            .where(among_days(F.to_date("timestamp"), reach.rewritten))
-            .join(gone.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
-        )
+        in_reach = among_days(F.to_date(parse_timestamp("timestamp")), reach.rewritten)
+        firsts = clean_readings(remaining.where(in_reach))
+        substitutes = firsts.join(gone.distinct(), list(READING_KEY), "left_semi")
         kept = stored.join(withdrawn.select("seq"), "seq", "left_anti")
         return self._stage(change, kept, substitutes, reach, Slicing.measure(stored, *READING_KEY))
 

@@ -1,5 +1,6 @@
 """Merges, withdrawals and restarts of stored tables."""
 
+import random
 from datetime import date
 
 import pytest
@@ -41,6 +42,26 @@ def test_merges_correct_neighbours_on_far_days_and_leave_other_days_alone(spark,
     assert_equals_full_build(spark, silver, loads[0] + loads[1])
 
 
+def test_sparse_merges_and_withdrawals_in_random_order(spark, tmp_path):
+    dice = random.Random(0)
+    pool = [
+        message(seq, dice.randrange(50) * DAY / 2, dice.choice([1.0, 2.5]), site=dice.choice("ABC"))
+        for seq in dice.sample(range(39), 39)
+    ]
+    present, silver = pool[9:], SilverTable(spark, str(tmp_path))
+    silver.rebuild("first", messages(spark, *present))
+    for step in range(3):
+        load = pool[3 * step : 3 * step + 3]
+        silver.merge(f"merge {step}", messages(spark, *load))
+        assert_equals_full_build(spark, silver, present + load)
+
+        shuffled = dice.sample(present + load, len(present + load))
+        withdrawn, present = messages(spark, *shuffled[:3]), shuffled[3:]
+        staged = silver.stage_withdrawal(f"undo {step}", withdrawn, messages(spark, *present))
+        silver.table.commit(f"undo {step}", staged)
+        assert_equals_full_build(spark, silver, present)
+
+
 def test_merges_cope_with_clocks_at_the_ends_of_the_calendar(spark, tmp_path):
     first = [message(1, "0001-01-01 00:00:00"), message(2, "9999-12-31 23:59:59"), message(3, 0)]
     second = [message(4, "0001-01-01 00:15:00", 2.5), message(5, 15, 3.0)]

@@ -30,7 +30,7 @@ def test_every_short_spelling_of_a_number(spark):
     assert_reads(spark, parsing.parse_number, {text: as_number(text) for text in texts})
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.floats().map(repr) | st.text(max_size=6), min_size=20))
 def test_any_text_is_a_finite_number_or_null(spark, texts):
     assert_reads(spark, parsing.parse_number, {text: as_number(text) for text in texts})
