@@ -123,7 +123,10 @@ class LanguageModel:
         padded = b"".join(text + PADDING * (-len(text) % LANE_BYTES) for text in normal)
         steps = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T.tobytes()
         owners = np.repeat(np.arange(len(texts)), -(-sizes // LANE_BYTES))
-        bits = [np.bincount(owners, p.count_phrases(steps)) * p.bits_per_phrase for p in self._parsers]
+        bits = [
+            np.bincount(owners, parser.count_phrases(steps)) * parser.bits_per_phrase
+            for parser in self._parsers
+        ]
         return np.column_stack(bits) / sizes[:, None]
 
     def predict(self, texts: pa.Array) -> dict:

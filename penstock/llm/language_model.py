@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -76,7 +76,8 @@ class TokenClasses:
 
     def stream(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts' ids with a boundary before, between and after them, and the boundaries' places."""
-        return np.insert(ids.astype(np.int32), offsets, self.boundary), offsets + np.arange(len(offsets))
+        tokens = np.insert(ids.astype(np.int32), offsets, self.boundary)
+        return tokens, offsets + np.arange(len(offsets))
 
 
 def _windows(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -109,7 +110,8 @@ class AttentionModel:
         first_windows = np.arange(len(packed)), bounds[:-1], 0
         later_windows = later_owners, bounds[later_owners] + (number + 1) * stride, overlap
         for owners, starts, skip in (first_windows, later_windows):
-            seen, wanted = _windows(inputs, starts, size), _windows(targets, starts + skip, size - skip)
+            seen = _windows(inputs, starts, size)
+            wanted = _windows(targets, starts + skip, size - skip)
             logs = np.empty(wanted.shape, np.float32)
             for at in range(0, len(starts), batch):
                 part = slice(at, at + batch)
@@ -173,15 +175,15 @@ def _train_round(texts: DataFrame, model: AttentionModel, training: Training) ->
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, tokens = model.train_copy(_slices(batches), training)
         if tokens:
-            places = np.arange(len(weights))
-            yield pa.record_batch({"place": places, "value": weights, "n": np.full_like(places, tokens)})
+            places, seen = np.arange(len(weights)), np.full(len(weights), tokens)
+            yield pa.record_batch({"place": places, "value": weights, "n": seen})
 
     copies = texts.mapInArrow(train, "place long, value float, n long")
     mean = F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")
     averaged = copies.groupBy("place").agg(mean).toArrow()
     weights = model.weights.copy()
     weights[averaged[0].to_numpy()] = averaged[1].to_numpy()
-    return AttentionModel(model.shape, model.classes, weights, model.id_type)
+    return replace(model, weights=weights)
 
 
 def fit_attention_model(

@@ -44,8 +44,8 @@ def _with_places(rows: DataFrame, size: int) -> DataFrame:
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], size: int) -> DataFrame:
     literals = [F.struct(*map(F.lit, (number, *t))) for number, t in enumerate(templates)]
-    rows = spark.range(0, 1, 1, 1).select(F.inline(F.array(*literals))).toDF("id", *Template._fields)
-    rows = rows.withColumn("words", _words(F.col("text")))
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
+    rows = rows.toDF("id", *Template._fields).withColumn("words", _words(F.col("text")))
     template = F.struct("id", "label", "is_key_phrase", F.size("words").alias("length"))
     return _with_places(rows, size).select(
         "gram_hash",

@@ -63,10 +63,8 @@ def _tickets(docs: DataFrame, tokens: Column, seed: int, *more: Column) -> DataF
 
 def _block_rank(epoch: str, seed: int) -> Column:
     """The place of a row's block in an epoch. An odd multiplier permutes a power of two."""
-    factor, shift = (
-        F.pmod(F.xxhash64(F.lit(seed), "source_key", F.col(epoch).cast("long"), F.lit(use)), "blocks")
-        for use in ("factor", "shift")
-    )
+    dice = F.xxhash64(F.lit(seed), "source_key", epoch)
+    factor, shift = F.pmod(dice, "blocks"), F.pmod(F.shiftright(dice, 32), "blocks")
     return F.pmod(F.pmod("ticket", "blocks") * factor.bitwiseOR(1) + shift, "blocks")
 
 
@@ -130,7 +128,7 @@ class Mixture:
         all_blocks = F.col("last_epoch") * F.col("blocks") + F.col("last_rank") + 1
         drawn = drawn.withColumn("position", (blocks_before + 0.5) / all_blocks)
         added = ("epoch", "n_tokens", "weight", "position")
-        kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+        kept = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
         return drawn.select(*kept, *added)
 
 
@@ -165,8 +163,8 @@ def plan_mixture(
     ranked = ranked.withColumn("last_rank", _block_rank("last_epoch", target.seed))
     last_blocks = join_side(_where_budget_ends(ranked, "last_rank").drop("size"), count)
     in_last_block = ranked.drop("rest").join(last_blocks, ["source_key", "last_rank"])
-    ends = _where_budget_ends(in_last_block.withColumn("end", F.array("last_rank", "ticket")), "end")
-    ends = ends.select(
+    in_last_block = in_last_block.withColumn("end", F.array("last_rank", "ticket"))
+    ends = _where_budget_ends(in_last_block, "end").select(
         "source_key",
         F.col("end")[0].alias("last_rank"),
         F.col("end")[1].alias("last_ticket"),

@@ -156,9 +156,9 @@ class VectorIndex:
 
         tiles = asked.groupBy("block", "shard").cogroup(rows.groupBy("block", "shard"))
         matches = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> VectorIndex:

@@ -55,9 +55,11 @@ CONTENT_WORDS = _names("article articlebody content entry main post prose story
 STATE_WORDS = _names("category has layout no tag with without")
 
 # The share of a container's text that counts for the layout container around it.
-WRAPPER_SHARE = 0.7
+WRAPPER_SHARE = 0.55
 # What is left of a container's score inside something that only seems to be furniture.
 SUSPECT_SHARE = 0.05
+# What multiplies the score of an article, of what is named like content, and of a title's holder.
+ARTICLE_BONUS, CONTENT_BONUS, HEADLINE_BONUS = 3.0, 1.25, 2.5
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -94,7 +96,7 @@ def _traits(tag: str, source: str) -> _Traits:
 
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     is_header = tag == "header" or "header" in words and tag in CONTAINER_TAGS
-    is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     is_content = "main" in (tag, role) or not words.isdisjoint(CONTENT_WORDS)
     return _Traits(
         # Numbers and all names but the first tend to differ between the pages of one layout.
@@ -102,7 +104,7 @@ def _traits(tag: str, source: str) -> _Traits:
         is_furniture=tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_hidden,
         is_suspect=tag == "form" or is_header or not words.isdisjoint(FURNITURE_WORDS),
         is_header=is_header and not is_hidden,
-        bonus=3.0 if is_article else 1.25 if is_content else 1.0,
+        bonus=ARTICLE_BONUS if is_article else CONTENT_BONUS if is_content else 1.0,
     )
 
 
@@ -139,7 +141,8 @@ class Container:
         is_marked = self.traits.bonus > 1 or self.has_headline
         if self.is_clutter or (self.standing < 1 and not is_marked):
             return 0.0
-        return self.weight * self.standing * self.traits.bonus * (2 if self.has_headline else 1)
+        bonus = self.traits.bonus * (HEADLINE_BONUS if self.has_headline else 1)
+        return self.weight * self.standing * bonus
 
 
 class _Block(NamedTuple):
@@ -160,7 +163,7 @@ class Page:
         self._in_link = self._in_heading = False
         self._hidden_by: str | None = None
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for is_end, tag, source, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if is_end:
@@ -231,6 +234,8 @@ class Page:
     def _close(self) -> Container:
         closed, parent = self._open.pop(), self._open[-1]
         self._open_tags[closed.tag] -= 1
+        if closed.traits.is_header and parent.traits.bonus > 1:
+            parent.has_headline |= closed.has_headline
         if not closed.is_clutter:
             parent.weight += closed.weight * (1 if closed.tag in TEXT_TAGS else WRAPPER_SHARE)
             parent.chars += closed.chars

@@ -124,18 +124,17 @@ def _tiles(keyed: DataFrame, block_rows: int) -> DataFrame:
     crowded = materialise(keyed.groupBy(*bucket).agg(blocks).where("blocks > 1"), "crowded-buckets")
     salted = keyed.join(join_side(crowded, crowded.count()), bucket, "left").fillna({"blocks": 1})
     block = F.pmod(F.hash("fingerprint"), F.col("blocks")).alias("block")
-    members = salted.groupBy(*bucket, "blocks", block).agg(F.collect_list("fingerprint").alias("all"))
+    members = salted.groupBy(*bucket, "blocks", block).agg(F.array_agg("fingerprint").alias("all"))
 
-    whole = members.where((F.col("blocks") == 1) & (F.size("all") > 1)).select(
-        "start", F.lit(True).alias("is_diagonal"), *(F.col("all").alias(s) for s in ("left", "right"))
-    )
-    meetings = members.where("blocks > 1").withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    whole = members.where((F.col("blocks") == 1) & (F.size("all") > 1))
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meetings = members.where("blocks > 1").withColumn("partner", partner)
+    pair = F.sort_array(F.array("block", "partner")).alias("pair")
     sides = F.min_by("all", "block").alias("left"), F.max_by("all", "block").alias("right")
-    split = meetings.groupBy(*bucket, low, high).agg(*sides)
-    return whole.union(split.select("start", F.col("low") == F.col("high"), "left", "right"))
+    split = meetings.groupBy(*bucket, pair).agg((F.count("*") == 1).alias("is_diagonal"), *sides)
+    return split.select("start", "is_diagonal", "left", "right").union(
+        whole.select("start", F.lit(True), "all", "all")
+    )
 
 
 def hamming_links(

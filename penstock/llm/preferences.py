@@ -31,7 +31,8 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """An array of turns as one text."""
         ending = F.lit(self.end_of_turn + self.after_turn)
-        return F.array_join(F.transform(turns, lambda t: F.concat(self._header(t), t.text, ending)), "")
+        written = F.transform(turns, lambda turn: F.concat(self._header(turn), turn.text, ending))
+        return F.array_join(written, "")
 
     def mask(self, turns: Column) -> Column:
         """The spans of ``render(turns)`` that hold a trained turn's text and its end marker."""

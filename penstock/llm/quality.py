@@ -28,6 +28,8 @@ CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symb
 
 # A reference's share of a character class is a median, exact to one part in this many.
 SHARE_STEPS = 2000
+# The words of each text share this much weight, so that a long text counts no more than a short.
+TEXT_WEIGHT = 1 << 20
 
 VERDICT_SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -58,7 +60,11 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
-    own, other = (h / np.maximum(h.sum(axis=-1, keepdims=True), 1e-300) for h in (counts, reference))
+    def shares_of(histogram: np.ndarray) -> np.ndarray:
+        total = histogram.sum(axis=-1, keepdims=True)
+        return histogram / np.where(total > 0, total, 1)
+
+    own, other = shares_of(counts), shares_of(reference)
     return np.sqrt((entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2).clip(0, 1))
 
 
@@ -115,15 +121,17 @@ class Reference:
 
 
 def _tallies(texts: pa.Array) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
-    """Counts over some texts, as (kind, values, texts that have each value, occurrences)."""
+    """Counts over some texts, as (kind, values, texts that have each value, its weight)."""
     words, owners = lower_words(texts)
-    yield "total", pa.array([""]), np.array([len(texts)]), np.array([len(words)])
+    weights = -(-TEXT_WEIGHT // np.bincount(owners)[owners])
+    yield "total", pa.array([""]), np.array([len(texts)]), np.array([weights.sum()])
 
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     pairs = np.sort(codes * len(texts) + owners)
     once_per_text = pairs[np.diff(pairs, prepend=-1) > 0] // len(texts)
-    yield "word", coded.dictionary, np.bincount(once_per_text), np.bincount(codes)
+    word_weights = np.bincount(codes, weights).astype(np.int64)
+    yield "word", coded.dictionary, np.bincount(once_per_text), word_weights
 
     classes = character_histograms(texts)
     steps = np.rint(SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(np.int64)
@@ -136,7 +144,7 @@ def _corpus_tallies(docs: DataFrame) -> DataFrame:
     """The tallies of all non-empty texts by language, added up within each task first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "kind", "value", "texts", "occurrences"]
+        names = ["lang", "kind", "value", "texts", "weight"]
         for batch in batches:
             langs = batch["lang"].dictionary_encode("encode")
             for number, lang in enumerate(langs.dictionary):
@@ -147,9 +155,9 @@ def _corpus_tallies(docs: DataFrame) -> DataFrame:
                         yield pa.record_batch([*labels, values, *counts], names)
 
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    schema = "lang string, kind string, value string, texts long, occurrences long"
+    schema = "lang string, kind string, value string, texts long, weight long"
     partial = texts.where(F.col("text") != "").mapInArrow(tally, schema)
-    totals = [F.sum(name).alias(name) for name in ("texts", "occurrences")]
+    totals = [F.sum(name).alias(name) for name in ("texts", "weight")]
     return partial.groupBy("lang", "kind", "value").agg(*totals)
 
 
@@ -185,14 +193,14 @@ def fit_references(
     words = defaultdict(dict)
     is_common = (F.col("kind") == "word") & (F.col("place") <= common_words)
     for row in sorted(tallies.where(is_common).collect(), key=lambda row: row.place):
-        words[row.lang][row.value] = row.occurrences
+        words[row.lang][row.value] = row.weight
 
     references = []
     for group in chosen:
         class_shares = np.array([medians[group.lang, name] for name in CHARACTER_CLASSES])
         common = words[group.lang]
-        counts = np.array([*common.values(), group.occurrences - sum(common.values())])
-        word_shares = counts / max(group.occurrences, 1)
+        counts = np.array([*common.values(), group.weight - sum(common.values())])
+        word_shares = counts / max(group.weight, 1)
         references.append(Reference(group.lang, class_shares, list(common), word_shares))
     return references
 
