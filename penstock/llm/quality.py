@@ -27,7 +27,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
 
 # A reference's share of a character class is a median, exact to one part in this many.
-SHARE_STEPS = 2000
+SHARE_STEPS = 800
 # The words of each text share this much weight, so that a long text counts no more than a short.
 TEXT_WEIGHT = 1 << 20
 
@@ -181,7 +181,7 @@ def fit_references(
     """
     by_spread = Window.partitionBy("lang", "kind").orderBy(F.desc("texts"), "value")
     ranked = _corpus_tallies(docs).withColumn("place", F.row_number().over(by_spread))
-    # Only words have more values than this, and Spark applies the limit before its shuffle.
+    # Only words have more values than this. Up to 1,000, Spark applies it before the shuffle.
     leading = ranked.where(F.col("place") <= max(common_words, SHARE_STEPS + 1))
     tallies = materialise(leading, "quality-tallies")
 
