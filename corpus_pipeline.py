@@ -47,9 +47,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words at flattened weights. A row drawn twice appears twice."""
+    """Draw four fifths of the words at flattened weights, in the order in which to train on them.
+
+    A document that is drawn in two epochs appears twice.
+    """
     rows = _beside_row(docs, "doc_id", "source", "text")
-    return plan_mixture(rows).draw(rows).select("row.*")
+    return plan_mixture(rows).draw(rows).orderBy("position", "doc_id").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
