@@ -42,7 +42,7 @@ def station_api_fetch(
 def station_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station listed in each usable answer, as JSON text."""
     items = station_json.listed_items(station_json.classify_responses(_responses(spark, data_dir)))
-    as_text = F.to_json("item").alias("item_json")
+    as_text = station_json.item_json().alias("item_json")
     return items.select("response_id", "item_no", "fetched_at", as_text)
 
 

@@ -10,8 +10,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from penstock.functions import json_text
 from penstock.operators.layout import evaluate_once, spread
+from penstock.schema import STATION_FIELDS
 
 # Send this module's Python helpers along with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,23 +39,78 @@ _LEAF_TYPES = pa.schema(
     }
 )
 
+# An item is either a variant, or its JSON text with the texts of its station fields.
+_ITEMS_TYPE = "array<struct<json: string, fields: map<string, string>>>"
+
+# Spark would respell these: numbers beyond a double or a decimal, and, where a text is expected,
+# fractions, objects, and lists of anything but strings.
+_TEXT_FIELDS = "stationReference|label|riverName|catchmentName|town"
+_RESPELLED = (
+    r"\d[eE][+-]?\d{3}|\d[\d.]{38}"
+    rf'|"(?:{_TEXT_FIELDS})"\s*+:\s*+(?:-0|-?\d++[.eE]|\{{|\[(?:\s*+"[^"]*+"\s*+,?)*+\s*+[^]])'
+)
+
+
+def _field_text(item: object, path: str) -> str | None:
+    for key in path.split("."):
+        item = dict(item).get(key) if isinstance(item, tuple) else None
+    if item is None:
+        return None
+    return _well_formed(item) if isinstance(item, str) else json_text.compact(item)
+
+
+def _read_items(body: str) -> list[dict] | None:
+    """The items of a body that opens an object, or None unless it is one complete, valid value."""
+    try:
+        items = dict(json_text.parse(body)).get("items")
+    except ValueError:
+        return None
+    return [
+        {
+            "json": json_text.compact(item),
+            "fields": [(path, _field_text(item, path)) for path in STATION_FIELDS],
+        }
+        for item in (items if isinstance(items, list) else ())
+    ]
+
 
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``_is_object``, true if the body is exactly one JSON object, and its ``items`` list.
 
     Spark stops reading after the first value and would accept anything behind it. The body is
     therefore parsed as the first element of a list that must end with the body's own checksum.
+
+    Spark's parser also has limits on depth and size, and respells some numbers. Only the bodies
+    that it rejects or would alter are sent to a second, strict parser in Python, which has neither.
     """
-    body, pair = F.col("body"), F.col("_pair")
-    checksum = F.xxhash64(body)
+    arrow_type = to_arrow_type(DataType.fromDDL(_ITEMS_TYPE))
+
+    @F.arrow_udf(_ITEMS_TYPE)
+    def read_items(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and _read_items(body) for body in bodies.to_pylist()], arrow_type)
+
+    def item(value: Column, text: Column) -> Column:
+        return F.struct(value.cast("variant").alias("value"), text.alias("text"))
+
+    body, pair, second = F.col("body"), F.col("_pair"), F.col("_second")
+    checksum, opens_object = F.xxhash64(body), body.rlike(r"\A\s*+\{")
     closed = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
-    elements = F.when(body.rlike(r"\A\s*+\{"), F.try_parse_json(closed)).cast("array<variant>")
+    elements = F.when(opens_object & ~body.rlike(_RESPELLED), F.try_parse_json(closed))
+    is_read = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum)
     findings = {
-        "_is_object": (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum),
-        "items": F.try_variant_get(F.get(pair, 0), "$.items", "array<variant>"),
+        "_is_read": is_read.eqNullSafe(True),
+        "_first": F.try_variant_get(F.get(pair, 0), "$.items", "array<variant>"),
+    }
+    first = responses.withColumn("_pair", elements.cast("array<variant>")).withColumns(findings)
+    both = evaluate_once(first.drop("_pair"), *findings).withColumn(
+        "_second", read_items(F.when(opens_object & ~F.col("_is_read"), F.make_valid_utf8(body)))
+    )
+    items = F.when(F.col("_is_read"), F.transform("_first", lambda value: item(value, F.lit(None))))
+    results = {
+        "_is_object": F.col("_is_read") | second.isNotNull(),
+        "items": items.otherwise(F.transform(second, lambda text: item(F.lit(None), text))),
     }
-    parsed = responses.withColumn("_pair", elements).withColumns(findings).drop("_pair")
-    return evaluate_once(parsed, *findings)
+    return evaluate_once(both.withColumns(results).drop(*findings, "_second"), *results)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -60,7 +119,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status >= 400, "http_error")
-        .when(~F.col("_is_object").eqNullSafe(True), "bad_json")
+        .when(~F.col("_is_object"), "bad_json")
         .when(F.size(items) > 0, "ok")
         .otherwise("no_items")
     )
@@ -73,15 +132,21 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def listed_items(classified: DataFrame) -> DataFrame:
-    """One row per element of each usable response's list, with the ``item`` as a variant."""
+    """One row per element of each usable response's list, for ``item_json`` and ``item_text``."""
     return classified.select(
         "response_id", "fetched_at", F.posexplode("items").alias("item_no", "item")
     )
 
 
+def item_json() -> Column:
+    """The item as JSON text."""
+    return F.coalesce("item.text.json", F.to_json("item.value"))
+
+
 def item_text(path: str) -> Column:
-    """The item's value at a dotted path: a string as it is, anything else as compact JSON."""
-    return F.try_variant_get("item", f"$.{path}", "string")
+    """The item's value for one of ``STATION_FIELDS``: a string as it is, else compact JSON."""
+    in_variant = F.try_variant_get("item.value", f"$.{path}", "string")
+    return F.coalesce(F.col("item.text.fields")[path], in_variant)
 
 
 def _well_formed(text: str) -> str:
@@ -95,12 +160,12 @@ def _describe(value: object) -> dict:
             return {"json_type": "null"}
         case bool():
             return {"json_type": "boolean", "text_value": json.dumps(value)}
+        case json_text.Verbatim():
+            return {"json_type": "number", "number_value": float(value)}
         case str():
             return {"json_type": "string", "text_value": _well_formed(value)}
-        case list():
-            return {"json_type": "list", "list_length": len(value)}
         case _:
-            return {"json_type": "number", "number_value": value}
+            return {"json_type": "list", "list_length": len(value)}
 
 
 def _leaves(members: tuple) -> dict[str, object]:
@@ -118,7 +183,7 @@ def _leaves(members: tuple) -> dict[str, object]:
 def _leaf_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for response_id, body in zip(batch["response_id"].to_pylist(), batch["body"]):
-            document = json.loads(body.as_py(), object_pairs_hook=tuple, parse_int=float)
+            document = json_text.parse(body.as_py())
             rows = [
                 {"response_id": response_id, "item_no": item_no, "path": path, **_describe(value)}
                 for item_no, item in enumerate(dict(document)["items"])

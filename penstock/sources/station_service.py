@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import math
 import sys
 import urllib.error
 import urllib.request
@@ -32,6 +33,8 @@ _ANSWER_TYPES = pa.schema(
 )
 # Bodies are large, so a task hands them on in small batches.
 _ANSWERS_PER_BATCH = 64
+# A task that is run again repeats its requests, so each gets few.
+_REQUESTS_PER_TASK = 256
 
 
 def over_http(request: Mapping, timeout: float) -> tuple[int | None, str | None]:
@@ -83,6 +86,7 @@ def fetch(
                 pending = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
                 yield pa.RecordBatch.from_pylist(list(map(ask, pending)), _ANSWER_TYPES)
 
-    tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = connections or max(cores, math.ceil(requests.count() / _REQUESTS_PER_TASK))
     answers = requests.repartition(tasks, "response_id").mapInArrow(ask_all, _ANSWER_SCHEMA)
     return materialise(answers.withColumn("fetched_at", F.current_timestamp()), "station-answers")

@@ -7,9 +7,14 @@ import urllib.error
 import pytest
 
 from penstock.plans.deliveries import daily_deliveries
-from penstock.plans.stations import CurrentStations, ingest_stations, standardise_extract
+from penstock.plans.stations import (
+    CurrentStations,
+    ingest_stations,
+    standardise_extract,
+    typed_items,
+)
 from penstock.queries import stations
-from penstock.sources import station_service
+from penstock.sources import station_json, station_service
 from penstock.sources.station_json import RESPONSE_SCHEMA
 from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_rows, rows_of, sql_rows
@@ -83,6 +88,38 @@ def test_flattened_fields(spark, folder):
     )
 
 
+def test_bodies_beyond_sparks_limits_keep_all_their_items(spark):
+    depth, long_key = 1100, "k" * 60_000
+    items = [
+        '{"stationReference":"deep",' + '"a":{' * depth + '"b":1' + "}" * (depth + 1),
+        f'{{"stationReference":"wide","{long_key}":true}}',
+        '{"stationReference":10.0,"lat":1e400}',
+        '{"stationReference":1e3,"label":{"z":[1.50],"a":null}}',
+        '{"stationReference":10}',
+    ]
+    bodies = [f'{{"items": [{item}]}}' for item in items]
+    rows = [(n, at(0), 200, body) for n, body in enumerate([*bodies, bodies[0][:-1]])]
+    responses = small_table(spark, RESPONSE_SCHEMA, rows)
+    classified = station_json.classify_responses(responses)
+    assert [row.outcome for row in classified.sort("response_id").select("outcome").collect()] == [
+        *["ok"] * 5,
+        "bad_json",
+    ]
+    listed = station_json.listed_items(classified)
+    assert_rows(listed.select("response_id", station_json.item_json()), enumerate(items))
+    assert rows_of(listed.where("item.text IS NULL"), "response_id") == [(4,)]
+    ids = ["deep", "wide", "10.0", "1e3", "10"]
+    assert_rows(typed_items(responses).select("response_id", "station_id"), enumerate(ids))
+    leaves = station_json.flatten_items(classified).where("path != 'stationReference'")
+    assert dict(rows_of(leaves, "path", "json_type")) == {
+        "a." * depth + "b": "number",
+        long_key: "boolean",
+        "lat": "number",
+        "label.z": "list",
+        "label.a": "null",
+    }
+
+
 def test_each_request_is_made_once_with_its_options(spark):
     calls = spark.sparkContext.accumulator(0)
 
