@@ -7,22 +7,19 @@ so a missing value can never slip through a comparison.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penstock.functions.parsing import empty_to_null, parse_number, quoted
+from penstock.operators.layout import join_side
 
 log = logging.getLogger(__name__)
 
 Rules = Mapping[str, Column]
 
-# Each configured rule becomes part of the query plan, so the rule table has to stay small.
-MAX_CONFIGURED_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -80,37 +77,43 @@ def quality_metrics(names: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _required(text: Column, _: Row) -> Column:
-    return empty_to_null(text).isNull()
-
-
-def _range(text: Column, setting: Row) -> Column:
-    def bound(value: float | None, unlimited: float) -> float:
-        return unlimited if value is None or math.isnan(value) else value
-
-    low, high = bound(setting.min_value, -math.inf), bound(setting.max_value, math.inf)
-    return ~parse_number(text).between(low, high)
-
-
-def _one_of(text: Column, setting: Row) -> Column:
-    return ~text.isin(setting.allowed_values) if setting.allowed_values else F.lit(True)
-
-
-_CHECK_KINDS = {"required": _required, "range": _range, "one_of": _one_of}
+def _failures_by_kind() -> dict[str, Column]:
+    """When a ``text`` fails the rule beside it, for each ``check_kind``."""
+    low, high = (F.nanvl(bound, F.lit(None)) for bound in ("min_value", "max_value"))
+    number = parse_number("text")
+    return {
+        "required": empty_to_null("text").isNull(),
+        "range": number.isNull() | F.coalesce((number < low) | (number > high), F.lit(False)),
+        "one_of": fails(~F.array_contains("allowed_values", F.col("text"))),
+    }
 
 
-def configured_rules(settings: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Turn a table of rule settings into rules, sorted by name.
+def apply_configured_rules(
+    rows: DataFrame, settings: DataFrame, row_id: str, columns: Sequence[str]
+) -> DataFrame:
+    """Each unique ``row_id`` with ``passed`` and its sorted ``failed_rules`` under a rule table.
 
-    Settings of an unknown kind, or for a column outside ``columns``, are ignored.
+    The rules are joined to the rows' fields as data, so there can be any number of them. Those of
+    an unknown kind, or for a column outside ``columns``, are ignored.
     """
-    usable = settings.where(
-        F.col("check_kind").isin(*_CHECK_KINDS) & F.col("target_column").isin(*columns)
-    )
-    fetched = usable.take(MAX_CONFIGURED_RULES + 1)
-    if len(fetched) > MAX_CONFIGURED_RULES:
-        raise ValueError(f"A rule set can hold at most {MAX_CONFIGURED_RULES} rules")
-    return {
-        row.rule_name: _CHECK_KINDS[row.check_kind](F.col(quoted(row.target_column)), row)
-        for row in sorted(fetched, key=lambda row: row.rule_name)
-    }
+    kinds = _failures_by_kind()
+    is_usable = F.col("check_kind").isin(*kinds) & F.col("target_column").isin(*columns)
+    usable = settings.where(is_usable)
+    size = usable.agg(F.count("*") + F.sum(F.zeroifnull(F.array_size("allowed_values")))).first()[0]
+    texts = rows.select(row_id, *(F.col(quoted(name)).cast("string") for name in columns))
+    fields = texts.unpivot(row_id, None, "field", "text")
+    failure = F.coalesce(*(F.when(F.col("check_kind") == k, rule) for k, rule in kinds.items()))
+    is_failed = (F.col("field") == F.col("target_column")) & failure
+    failures = fields.join(join_side(usable, size or 0), is_failed, "left")
+    # One field of each row stays even without a failure, so that the row is not lost.
+    failures = failures.where(F.col("rule_name").isNotNull() | (F.col("field") == columns[0]))
+    names = F.sort_array(F.collect_set("rule_name")).alias("failed_rules")
+    judged = failures.groupBy(row_id).agg(names)
+    return judged.select(row_id, has_passed().alias("passed"), "failed_rules")
+
+
+def log_failures(judged: DataFrame, dataset: str) -> None:
+    """Log how many rows fail each rule that has any, fetching a few counts at a time."""
+    counts = judged.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
+    for name, rows in counts.toLocalIterator():
+        log.warning("%s: %d rows fail %s", dataset, rows, name)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from penstock.analytics import reconciliation
-from penstock.operators.rules import QualityReport, apply_rules, configured_rules, quality_metrics
+from penstock.operators.rules import apply_configured_rules, log_failures
 from penstock.plans.gates import READINGS_GATE, STATIONS_GATE, failures_table
 from penstock.plans.silver import valid_readings
 from penstock.queries.inputs import load_feed, load_raw
 from penstock.schema import READING_FIELDS, READING_KEY
 from penstock.sources.files import scratch_path
-from penstock.sources.tables import load_table, overwrite
+from penstock.sources.tables import load_table, materialise
 
 
 def readings_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,11 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_rules_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each raw reading under the rules that users keep in ``quality_rules``."""
-    rules = configured_rules(load_table(spark, data_dir, "quality_rules"), READING_FIELDS)
-    judged = apply_rules(load_feed(spark, data_dir), rules)
-    verdicts = judged.select("seq", "passed", "failed_rules")
-    stored = overwrite(verdicts, scratch_path(spark, "verdicts"), quality_metrics(list(rules)))
-    QualityReport.from_metrics("readings", list(rules), stored.metrics)
-    return stored.rows
+    rules = load_table(spark, data_dir, "quality_rules")
+    judged = apply_configured_rules(load_feed(spark, data_dir), rules, "seq", READING_FIELDS)
+    verdicts = materialise(judged, "verdicts")
+    log_failures(verdicts, "readings")
+    return verdicts
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
