@@ -31,6 +31,8 @@ _MARKUP = "(?is)" + "|".join((_COMMENT, _RAW_TEXT, _TABLE_TAG, _OTHER_TAG))
 
 # What is left of any markup other than the tags of rows and cells.
 _PIECE_BREAK = "<br>"
+# What ``str.strip`` takes for white space.
+_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 
 def _simplified(page: Column) -> Column:
@@ -43,24 +45,37 @@ def _contents(markup: Column, tag: str) -> Column:
     return F.regexp_extract_all(markup, F.lit(rf"(?is)<{tag}>(.*?)(?=</?{tag}>|\z)"))
 
 
-def _cell_texts(rows: pa.Array) -> pa.Array:
+def _plain_text(cell: Column) -> Column:
+    """A cell without character references: its pieces stripped and joined."""
+    ends = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={_PIECE_BREAK}|\z)|{_PIECE_BREAK}{_SPACE}*+"
+    return F.regexp_replace(cell, ends, "")
+
+
+def _decoded_texts(rows: pa.Array) -> pa.Array:
     """Decode and strip each piece of each cell. Spark has no table of character references."""
 
     def text(cell: str) -> str:
         return "".join(html.unescape(piece).strip() for piece in cell.split(_PIECE_BREAK))
 
-    return pa.array([list(map(text, cells)) for cells in rows.to_pylist()], rows.type)
+    decoded = pa.array([list(map(text, row)) for row in rows.drop_null().to_pylist()], rows.type)
+    is_given = rows.is_valid().to_numpy(zero_copy_only=False)
+    return decoded.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
-    """The cell texts of every table row but the first of its page, which is the heading."""
+    """The cell texts of every table row but the first of its page, which is the heading.
+
+    Only the cells of rows that hold an ampersand leave the JVM.
+    """
     row_markup = _contents(_simplified(F.col("html")), "tr")
-    cell_texts = F.arrow_udf(_cell_texts, "array<string>")
+    cells, has_reference = _contents(F.col("markup"), "td"), F.col("markup").contains("&")
+    decoded = F.arrow_udf(_decoded_texts, "array<string>")(F.when(has_reference, cells))
+    texts = F.coalesce(decoded, F.transform(cells, _plain_text))
     return (
         spread(pages, "page_id")
         .select("page_id", F.posexplode(row_markup).alias("row_no", "markup"))
         .where(F.col("row_no") > 0)
-        .select("page_id", "row_no", cell_texts(_contents(F.col("markup"), "td")).alias("cells"))
+        .select("page_id", "row_no", texts.alias("cells"))
     )
 
 
