@@ -42,16 +42,15 @@ def trailing(
     """
     key, order, slicing = timeline.key, timeline.order, timeline.slicing
     is_echo = F.col("_echo")
+    echoed = F.when(is_echo, shift(order, span)).otherwise(F.col(order))
     doubled = (
-        timeline.rows.withColumn("_echo", F.explode(F.lit([False, True])))
-        .withColumn(order, F.when(is_echo, shift(order, span)).otherwise(F.col(order)))
-        .withColumns(
-            {"_block": floor_to(order, span), "_tie": is_echo if closed == "left" else ~is_echo}
-        )
+        timeline.transform(lambda rows: rows.withColumn("_echo", F.explode(F.lit([False, True]))))
+        .transform(lambda rows: rows.withColumn(order, echoed))
+        .with_columns(_block=floor_to(order, span), _tie=is_echo if closed == "left" else ~is_echo)
     )
     heads = {f"_head_{n}": f._replace(value=F.when(~is_echo, f.value)) for n, f in folds.items()}
     tails = {f"_tail_{n}": f._replace(value=F.when(is_echo, f.value)) for n, f in folds.items()}
-    blocks = Timeline.of(doubled, key, order, slicing | slicing.shifted(micros(span)))
+    blocks = doubled.resliced(slicing.shifted(micros(span)))
     parts = blocks.running(heads, tails, ties=["_tie"], within=["_block"]).where(~is_echo)
 
     def whole_window(name: str, fold: Fold) -> Column:
@@ -80,13 +79,18 @@ def as_of(events: Timeline, states: Timeline, columns: Sequence[str], name: str)
     return carried.where(F.col("_is_event")).select(*kept, name)
 
 
-def _with_period_ends(events: Timeline, periods: DataFrame) -> Timeline:
-    """The events, and a marker row for the ``started_at`` and ``ended_at`` of each period."""
+def _period_ends(events: Timeline, periods: DataFrame) -> DataFrame:
+    """A row for the ``started_at`` and one for the ``ended_at`` of each ``_period``."""
     ends = [
         F.struct(F.col(column).alias(events.order), F.lit(role).alias("_role"))
         for column, role in (("started_at", _PERIOD_START), ("ended_at", _PERIOD_END))
     ]
-    markers = periods.select(events.key, F.struct("*").alias("_period"), F.inline(F.array(*ends)))
+    return periods.select(events.key, F.struct("*").alias("_period"), F.inline(F.array(*ends)))
+
+
+def _with_markers(events: Timeline, ends: DataFrame) -> Timeline:
+    """The events, and one marker for all the ``_periods`` that start, or end, at one instant."""
+    markers = ends.groupBy(events.key, events.order, "_role").agg(F.count("*").alias("_periods"))
     tagged = events.with_columns(_role=F.lit(_EVENT))
     return tagged.union(Timeline.of(markers, events.key, events.order))
 
@@ -99,34 +103,32 @@ def summarise_periods(
 ) -> DataFrame:
     """Add to each period what happened at its key from ``started_at`` to ``ended_at``.
 
-    ``counts`` names conditions whose events are counted, and ``first_times`` conditions whose
-    earliest event is wanted. Periods may overlap, but no two may be equal in every column.
+    ``counts`` names conditions whose events are counted, or whole numbers that are added up, and
+    ``first_times`` conditions whose earliest event is wanted. Periods may overlap, but no two may
+    be equal in every column.
     """
     first_times = first_times or {}
     conditions = {**counts, **first_times}
     narrow = events.select(*(met.alias(f"_is_{name}") for name, met in conditions.items()))
-    role, at = F.col("_role"), F.col(events.order)
-    markers = (
-        _with_period_ends(narrow, periods)
-        .running(
-            before={name: total(F.col(f"_is_{name}").cast("int")) for name in counts},
-            after={name: lowest(F.when(F.col(f"_is_{name}"), at)) for name in first_times},
-            ties=["_role"],
-        )
-        .rows.where(role != _EVENT)
+    role, at, ends = F.col("_role"), F.col(events.order), _period_ends(events, periods)
+    markers = _with_markers(narrow, ends).running(
+        before={name: total(F.col(f"_is_{name}").cast("bigint")) for name in counts},
+        after={name: lowest(F.when(F.col(f"_is_{name}"), at)) for name in first_times},
+        ties=["_role"],
     )
+    ends = ends.join(markers.rows.where(role != _EVENT), [events.key, events.order, "_role"])
     # The role doubles as a sign: the count up to the end, minus the count before the start.
     differences = [F.sum(role * F.coalesce(name, F.lit(0))).alias(name) for name in counts]
     earliest = [
         F.min(F.when(F.col(name) <= F.col("_period.ended_at"), F.col(name))).alias(name)
         for name in first_times
     ]
-    return markers.groupBy("_period").agg(*differences, *earliest).select("_period.*", *conditions)
+    return ends.groupBy("_period").agg(*differences, *earliest).select("_period.*", *conditions)
 
 
 def mark_covered(events: Timeline, periods: DataFrame, flag: str) -> DataFrame:
     """Flag the events that lie in at least one period of their key, both ends included."""
-    role = F.col("_role")
-    counted = _with_period_ends(events, periods).running({"_open": total(-role)}, ties=["_role"])
+    role, marked = F.col("_role"), _with_markers(events, _period_ends(events, periods))
+    counted = marked.running({"_open": total(-role * F.col("_periods"))}, ties=["_role"])
     covered = F.coalesce("_open", F.lit(0)) > 0
     return counted.rows.where(role == _EVENT).select(*events.rows.columns, covered.alias(flag))

@@ -1,10 +1,10 @@
 """Ordered computations per key that never put a whole busy key into one task.
 
 ``Window.partitionBy("site_id")`` sorts a site's entire history in a single task, and one fast
-logger can hold a third of all readings. A ``Timeline`` runs its windows over slices of such a
-key instead. Each slice is also reduced to one summary row, and a window over those summaries
-tells every slice what lies beyond its edges. Without busy keys all of that falls away, and the
-plan is a plain window. Chained operations share one shuffle either way.
+logger can hold a third of all readings. A ``Timeline`` sets the rows of such keys aside, once, and
+runs their windows over slices. Each slice is also reduced to one summary row, and a window over
+those summaries tells every slice what lies beyond its edges. All other keys take plain windows.
+However many operations are chained, they share one scan and one shuffle of those ordinary rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from penstock.operators.dedupe import first_per_key
+from penstock.operators.layout import join_side
 from penstock.operators.slicing import SLICE, Slicing, position
+from penstock.sources.files import scratch_path
+from penstock.sources.tables import materialise, overwrite
 
 
 class Fold(NamedTuple):
@@ -57,10 +60,13 @@ def _rows_ahead(partition: Sequence[str], order: Sequence[str], sort: Callable)
 class Timeline:
     """Rows ordered within each key. Neither the key nor the order column may be null."""
 
-    labelled: DataFrame
+    # All rows, until an operation moves those of the busy keys to ``busy`` and labels their slices.
+    ordinary: DataFrame
+    busy: DataFrame | None
     key: str
     order: str
     slicing: Slicing
+    uses_scratch: bool
 
     @classmethod
     def of(
@@ -69,41 +75,74 @@ class Timeline:
         key: str = "site_id",
         order: str = "timestamp",
         slicing: Slicing | None = None,
+        *,
+        uses_scratch: bool = True,
     ) -> Timeline:
-        """Order the rows. Unless a slicing is given, a counting job measures one."""
+        """Order the rows. Unless a slicing is given, a counting job measures one.
+
+        Turn ``uses_scratch`` off for cached rows in a job that never ends, so nothing piles up.
+        """
         if slicing is None:
             slicing = Slicing.measure(rows, key, order)
-        return cls(slicing.label(rows, key, order), key, order, slicing)
+        return cls(rows, None, key, order, slicing, uses_scratch)
 
     @property
     def rows(self) -> DataFrame:
         """The rows as an ordinary DataFrame."""
-        return self.labelled.drop(SLICE) if self.slicing else self.labelled
+        if self.busy is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.busy.drop(SLICE))
 
     @property
-    def _partition(self) -> list[str]:
-        return [self.key, SLICE] if self.slicing else [self.key]
+    def labelled(self) -> DataFrame:
+        """The rows with their slice numbers, if any key is busy."""
+        return self.slicing.label(self.rows, self.key, self.order)
 
     def gathered(self) -> DataFrame:
         """The rows with each ordinary key, and each slice of a busy one, in one partition."""
-        return self.labelled.repartition(*self._partition).drop(SLICE)
+        partition = [self.key, SLICE] if self.slicing else [self.key]
+        return self.labelled.repartition(*partition).drop(SLICE)
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Change the rows one by one. If that moves them, ``resliced`` must follow."""
+        busy = None if self.busy is None else change(self.busy)
+        return replace(self, ordinary=change(self.ordinary), busy=busy)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet a condition."""
-        return replace(self, labelled=self.labelled.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def select(self, *columns: Column | str) -> Timeline:
         """Keep the key, the order column and the given columns."""
-        return replace(self, labelled=self.labelled.select(*self._partition, self.order, *columns))
+        kept = (self.key, self.order, *columns)
+        busy = None if self.busy is None else self.busy.select(*kept, SLICE)
+        return replace(self, ordinary=self.ordinary.select(*kept), busy=busy)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns other than the key and the order column."""
-        return replace(self, labelled=self.labelled.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
+
+    def resliced(self, further: Slicing = Slicing()) -> Timeline:
+        """Set the busy keys' rows aside and label their slices, with further keys and cuts."""
+        slicing, ordinary, busy = self.slicing | further, self.ordinary, self.busy
+        if not slicing:
+            return self
+        if busy is None or slicing.busy_keys != self.slicing.busy_keys:
+            is_busy = slicing.is_busy(self.key)
+            ordinary, moved = ordinary.where(~is_busy), ordinary.where(is_busy)
+            moved = materialise(moved, "busy-keys") if self.uses_scratch else moved
+            busy = moved if busy is None else moved.unionByName(busy.drop(SLICE))
+        labelled = slicing.label(busy, self.key, self.order)
+        return replace(self, ordinary=ordinary, busy=labelled, slicing=slicing)
 
     def union(self, other: Timeline) -> Timeline:
         """Interleave two timelines with the same key and order names. Absent columns are null."""
-        rows = self.rows.unionByName(other.rows, allowMissingColumns=True)
-        return Timeline.of(rows, self.key, self.order, self.slicing | other.slicing)
+        one, other = self.resliced(other.slicing), other.resliced(self.slicing)
+        ordinary = one.ordinary.unionByName(other.ordinary, allowMissingColumns=True)
+        if one.busy is None:
+            return replace(one, ordinary=ordinary)
+        busy = one.busy.unionByName(other.busy, allowMissingColumns=True)
+        return replace(one, ordinary=ordinary, busy=busy)
 
     def link(
         self,
@@ -117,29 +156,39 @@ class Timeline:
         Positions must be unique within a key. Where they are not, ``keep_lowest`` names the
         column that picks one row per position; the others are dropped in the same sort.
         """
-        window = Window.partitionBy(*self._partition).orderBy(self.order)
-        rows = self._one_per_position(keep_lowest) if keep_lowest else self.labelled
-        neighbours = {f"previous_{name}": F.lag(name).over(window) for name in previous}
-        neighbours |= {f"next_{name}": F.lead(name).over(window) for name in following}
-        if not self.slicing:
-            return replace(self, labelled=rows.withColumns(neighbours))
-
-        neighbours["_opens_slice"] = F.lag(SLICE).over(window).isNull()
-        neighbours["_closes_slice"] = F.lead(SLICE).over(window).isNull()
-        edges = self._edge_rows(previous, following, keep_lowest or self.order)
-        linked = rows.withColumns(neighbours).join(edges.hint("merge"), self._partition, "left")
-        across = {
-            f"{side}_{name}": F.when(F.col(at_edge), F.col(f"_{side}.{name}")).otherwise(
-                F.col(f"{side}_{name}")
-            )
-            for side, at_edge, names in (
-                ("previous", "_opens_slice", previous),
-                ("next", "_closes_slice", following),
-            )
-            for name in names
-        }
-        helpers = ("_opens_slice", "_closes_slice", "_previous", "_next")
-        return replace(self, labelled=linked.withColumns(across).drop(*helpers))
+        sides = [("previous", F.lag, name) for name in previous]
+        sides += [("next", F.lead, name) for name in following]
+
+        def without_copies(rows: DataFrame, partition: list[str]) -> DataFrame:
+            if not keep_lowest:
+                return rows
+            if SLICE in partition and self.slicing.has_pile_up:
+                # No cut parts the copies of one position, so they collapse before the shuffle.
+                return first_per_key(rows, [self.key, self.order], keep_lowest)
+            window = Window.partitionBy(*partition).orderBy(self.order, keep_lowest)
+            is_copy = F.lag(self.order).over(window).eqNullSafe(F.col(self.order))
+            return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+
+        parted, in_key = self._parted(), Window.partitionBy(self.key).orderBy(self.order)
+        ordinary = without_copies(parted.ordinary, [self.key]).withColumns(
+            {f"{side}_{name}": step(name).over(in_key) for side, step, name in sides}
+        )
+        if parted.busy is None:
+            return replace(parted, ordinary=ordinary)
+
+        partition = [self.key, SLICE]
+        in_slice = Window.partitionBy(*partition).orderBy(self.order)
+
+        def neighbour(side: str, step: Callable, name: str) -> Column:
+            is_inside = step(SLICE).over(in_slice).isNotNull()
+            return F.when(is_inside, step(name).over(in_slice)).otherwise(F.col(f"_{side}")[name])
+
+        edges = parted._edge_rows(previous, following, keep_lowest or self.order)
+        busy = without_copies(parted.busy, partition).join(edges, partition, "left")
+        busy = busy.withColumns(
+            {f"{side}_{name}": neighbour(side, step, name) for side, step, name in sides}
+        )
+        return replace(parted, ordinary=ordinary, busy=busy.drop("_previous", "_next"))
 
     def running(
         self,
@@ -156,22 +205,24 @@ class Timeline:
         """
         folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
         folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
-        partition = [*self._partition, *within]
-        rows = self.labelled.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(
-                    _rows_ahead(partition, [self.order, *ties], sort)
-                )
-                for name, fold, sort in folds
-            }
-        )
-        if not self.slicing:
-            return replace(self, labelled=rows)
 
-        summaries = (
-            self._busy_rows()
-            .groupBy(*partition)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds))
+        def folded(rows: DataFrame, partition: list[str]) -> DataFrame:
+            order = [self.order, *ties]
+            return rows.withColumns(
+                {
+                    name: fold.aggregate(fold.value).over(_rows_ahead(partition, order, sort))
+                    for name, fold, sort in folds
+                }
+            )
+
+        parted = self._parted()
+        ordinary = folded(parted.ordinary, [self.key, *within])
+        if parted.busy is None:
+            return replace(parted, ordinary=ordinary)
+
+        partition = [self.key, SLICE, *within]
+        summaries = parted.busy.groupBy(*partition).agg(
+            *(fold.aggregate(fold.value).alias(name) for name, fold, _ in folds)
         )
         other_slices = [
             fold.aggregate(F.col(name))
@@ -179,36 +230,28 @@ class Timeline:
             .alias(name)
             for name, fold, sort in folds
         ]
-        beyond = summaries.select(*partition, F.struct(*other_slices).alias("_beyond"))
+        beyond = self._small(summaries.select(*partition, F.struct(*other_slices).alias("_beyond")))
         merged = {name: fold.merge(F.col(name), F.col("_beyond")[name]) for name, fold, _ in folds}
-        rows = rows.join(beyond.hint("merge"), partition, "left").withColumns(merged)
-        return replace(self, labelled=rows.drop("_beyond"))
+        busy = folded(parted.busy, partition).join(beyond, partition, "left").withColumns(merged)
+        return replace(parted, ordinary=ordinary, busy=busy.drop("_beyond"))
 
-    def _busy_rows(self) -> DataFrame:
-        return self.labelled.where(self.slicing.is_busy(self.key))
+    def _parted(self) -> Timeline:
+        return self.resliced() if self.busy is None else self
 
-    def _one_per_position(self, rank: str) -> DataFrame:
-        if self.slicing.has_pile_up:
-            # No cut parts the copies of one position, so they collapse before the shuffle.
-            return first_per_key(self.labelled, [self.key, self.order], rank)
-        window = Window.partitionBy(*self._partition).orderBy(self.order, rank)
-        is_copy = F.lag(self.order).over(window).eqNullSafe(F.col(self.order))
-        return self.labelled.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+    def _small(self, summaries: DataFrame) -> DataFrame:
+        """Stored and counted, summaries are broadcast and leave the slices sorted as they are."""
+        if not self.uses_scratch:
+            return summaries.hint("merge")
+        stored = overwrite(summaries, scratch_path(summaries.sparkSession, "slice-summaries"))
+        return join_side(stored.rows, stored.row_count)
 
     def _edge_rows(self, previous: Sequence[str], following: Sequence[str], rank: str) -> DataFrame:
         """For each slice, the last row of the slice before and the first of the slice after."""
-        at = position(self.labelled, self.order)
-        ends = (
-            self._busy_rows()
-            .groupBy(*self._partition)
-            .agg(
-                F.min_by(F.struct(*previous), F.struct(-at, rank)).alias("_last"),
-                F.min_by(F.struct(*following), F.struct(at, rank)).alias("_first"),
-            )
+        at = position(self.busy, self.order)
+        ends = self.busy.groupBy(self.key, SLICE).agg(
+            F.min_by(F.struct(SLICE, *previous), F.struct(-at, rank)).alias("_last"),
+            F.min_by(F.struct(SLICE, *following), F.struct(at, rank)).alias("_first"),
         )
         slices = Window.partitionBy(self.key).orderBy(SLICE)
-        return ends.select(
-            *self._partition,
-            F.lag("_last").over(slices).alias("_previous"),
-            F.lead("_first").over(slices).alias("_next"),
-        )
+        edges = {"_previous": F.lag("_last").over(slices), "_next": F.lead("_first").over(slices)}
+        return self._small(ends.withColumns(edges).drop("_last", "_first"))

@@ -34,6 +34,7 @@ from penstock.schema import (
     SILVER_REQUIRED,
 )
 from penstock.session import configure
+from penstock.sources.arrival import with_arrival_order
 from penstock.sources.tables import overwrite, verify_row_count
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,7 @@ LATENESS = timedelta(minutes=120)
 @cache
 def _typed_fields() -> dict[str, Column]:
     return {
-        "site_id": empty_to_null("site_id"),
+        "site_id": F.col("site_id").cast("string"),
         "timestamp": parse_timestamp("timestamp"),
         **{measure: parse_number(measure) for measure in MEASURES},
         "pump_status": normalise_status("pump_status"),
@@ -88,18 +89,23 @@ def _typed_fields() -> dict[str, Column]:
     }
 
 
-def type_readings(raw: DataFrame) -> DataFrame:
-    """Read the feed's text as times, numbers and statuses. Other columns pass through."""
+def _typed_but_for_site(raw: DataFrame) -> DataFrame:
+    """With the site left as it is stored, a filter on it reaches the scan."""
     require_columns(raw, SILVER_REQUIRED, "Bronze")
     if "source_system" not in raw.columns:
         raw = raw.withColumn("source_system", F.lit(None))
     return raw.withColumns(_typed_fields())
 
 
+def type_readings(raw: DataFrame) -> DataFrame:
+    """Read the feed's text as times, numbers and statuses. Other columns pass through."""
+    return _typed_but_for_site(raw).withColumn("site_id", empty_to_null("site_id"))
+
+
 @cache
 def is_valid() -> Column:
     """Whether a typed reading has a site, a time, three measures from 0 up and a known status."""
-    usable = F.col("site_id").isNotNull() & F.col("timestamp").isNotNull()
+    usable = (F.col("site_id") != "") & F.col("timestamp").isNotNull()
     for measure in MEASURES:
         usable &= F.col(measure) >= 0
     return F.coalesce(usable & F.col("pump_status").isin(*PUMP_STATUSES), F.lit(False))
@@ -117,12 +123,12 @@ def keep_valid(typed: DataFrame) -> DataFrame:
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """The valid raw rows with typed values, copies included."""
-    return keep_valid(type_readings(raw))
+    return keep_valid(_typed_but_for_site(raw))
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Per site and instant, the valid row that arrived first. Invalid rows displace nothing."""
-    return first_per_key(valid_readings(raw), READING_KEY, "seq")
+    return first_per_key(valid_readings(with_arrival_order(raw)), READING_KEY, "seq")
 
 
 def level_change(level: Column, earlier_level: Column) -> Column:
@@ -171,13 +177,16 @@ def compare_with_previous(linked: Timeline, limits: Limits = GENERAL_LIMITS) ->
 
 def valid_timeline(raw: DataFrame) -> Timeline:
     """The valid raw rows in time order per site, copies included."""
-    typed = type_readings(raw)
+    typed = _typed_but_for_site(with_arrival_order(raw))
     # Measured before the validity filter, so that the count reads the site column alone.
     return Timeline.of(keep_valid(typed), slicing=Slicing.measure(typed, *READING_KEY))
 
 
 def silver_readings(raw: DataFrame, limits: Limits = GENERAL_LIMITS) -> Timeline:
-    """Silver from raw rows. Removing copies and linking neighbours share one shuffle and sort."""
+    """Silver from raw rows. Removing copies and linking neighbours share one shuffle and sort.
+
+    Stored rows without a ``seq`` count as having arrived by file name and then by row.
+    """
     linked = valid_timeline(raw).link(["timestamp", "level_m"], keep_lowest="seq")
     return compare_with_previous(linked, limits)
 
@@ -185,9 +194,14 @@ def silver_readings(raw: DataFrame, limits: Limits = GENERAL_LIMITS) -> Timeline
 def write_silver(
     bronze: DataFrame, path: str, limits: Limits = GENERAL_LIMITS, table_format: str = "parquet"
 ) -> DataFrame:
-    """Replace the Silver folder with the Silver of these Bronze rows, and read it back."""
+    """Replace the Silver folder with the Silver of these Bronze rows, and read it back.
+
+    Audit columns that the rows lack are null.
+    """
+    audit = zip(AUDIT_COLUMNS, ("timestamp", "string"))
+    absent = {name: F.lit(None).cast(kind) for name, kind in audit if name not in bronze.columns}
     silver = silver_readings(bronze, limits).rows
-    stamped = silver.withColumn("silver_processed_at", F.current_timestamp())
+    stamped = silver.withColumns(absent | {"silver_processed_at": F.current_timestamp()})
     stored = overwrite(stamped.select(*SILVER_COLUMNS), path, table_format=table_format)
     verify_row_count(stored.rows, stored.row_count, "Silver")
     landed, kept = bronze.count(), stored.row_count

@@ -50,7 +50,7 @@ class LivePumpAlerts(LiveJob):
         # That is a running maximum, so acceptance needs no row-by-row loop.
         rank = F.struct("timestamp", F.bitwise_not("seq").alias("seniority"), "level_m")
         accepted = (
-            Timeline.of(candidates, order="seq")
+            Timeline.of(candidates, order="seq", uses_scratch=False)
             .running({"last": highest(rank)})
             .where(F.col("timestamp") > F.col("last.timestamp"))
             .with_columns(

@@ -83,7 +83,7 @@ class LiveSilver(LiveJob):
             rows = carried.rows.select(*CLEAN_COLUMNS).union(
                 valid.where(counts).select(*CLEAN_COLUMNS)
             )
-            linked = Timeline.of(rows).link(
+            linked = Timeline.of(rows, uses_scratch=False).link(
                 ["timestamp", "level_m"], ["timestamp"], keep_lowest="seq"
             )
             with cached(compare_with_previous(linked, self.limits).rows) as silver:
