@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penstock.operators.layout import join_side
-from penstock.operators.timeline import Timeline
-from penstock.sources.tables import materialise
+from penstock.sources.files import scratch_path
+from penstock.sources.tables import materialise, overwrite
 
 PERCENTILES = (5, 50, 95, 99)
 
@@ -30,43 +31,54 @@ def level_quantiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     )
 
 
-def normal_levels(silver: Timeline, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Count, range, mean and spread per site. The spread takes a second pass, to stay exact."""
+    level, count = F.col("level_m"), F.col("count")
+    # Rounding could put the mean of equal levels beside them, so it is held within the range.
+    mean = F.sum(level * count) / F.sum(count)
+    first = histogram.groupBy("site_id").agg(
+        F.sum(count).alias("kept_readings"),
+        F.min(level).alias("low"),
+        F.max(level).alias("high"),
+        F.least(F.greatest(mean, F.min(level)), F.max(level)).alias("mean"),
+    )
+    variance = F.sum(count * (level - F.col("mean")) ** 2) / F.sum(count)
+    centred = histogram.join(first, "site_id")
+    return centred.groupBy(first.columns).agg(F.sqrt(variance).alias("spread"))
+
+
+def normal_levels(silver: DataFrame, deviations: float = 3.0, max_rounds: int = 10) -> DataFrame:
     """Each site's mean level and spread after repeatedly setting its outliers aside.
 
-    An ordinary site lies within one task, which makes all its passes without another shuffle.
-    A busy site is spread over many tasks, so each of its passes is a distributed aggregation.
+    The readings are reduced once to a count per site and level. A site's extremes tell whether
+    another round would drop anything, so each round works only on the sites for which it will, and
+    the rounds end as soon as there is none.
     """
-    level, dropped_in = F.col("level_m"), F.col("dropped_in")
-    kept = F.when(dropped_in.isNull(), level)
-    moments = {"mean": F.avg(kept), "spread": F.stddev_pop(kept)}
-    is_outlier = F.abs(level - F.col("mean")) > deviations * F.col("spread") + _TOLERANCE_M
-
-    def within_task(rows: DataFrame) -> DataFrame:
-        site = Window.partitionBy("site_id")
-        return rows.withColumns({name: moment.over(site) for name, moment in moments.items()})
-
-    def across_tasks(rows: DataFrame) -> DataFrame:
-        sites = rows.groupBy("site_id").agg(*(m.alias(name) for name, m in moments.items()))
-        few = join_side(materialise(sites, "level-moments"), len(silver.slicing.busy_keys))
-        return rows.join(few, "site_id")
-
-    def clipped(rows: DataFrame, with_moments: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = rows.withColumn("dropped_in", F.lit(None).cast("int"))
-        for number in range(1, max_passes + 1):
-            verdict = F.coalesce(dropped_in, F.when(is_outlier, number)).alias("dropped_in")
-            rows = with_moments(rows).select("site_id", level, verdict)
-        spread = moments["spread"]
-        return rows.groupBy("site_id").agg(
-            F.count("*").alias("readings"),
-            F.count(kept).alias("kept_readings"),
-            moments["mean"].alias("normal_level_m"),
-            F.when(spread < _TOLERANCE_M, 0.0).otherwise(spread).alias("spread_m"),
-            F.coalesce(F.max(dropped_in), F.lit(0)).alias("rounds"),
-        )
-
-    levels = silver.rows.select("site_id", level)
-    if not silver.slicing:
-        return clipped(levels, within_task)
-    is_busy = silver.slicing.is_busy("site_id")
-    busy = materialise(levels.where(is_busy), "busy-levels")
-    return clipped(levels.where(~is_busy), within_task).union(clipped(busy, across_tasks))
+
+    def is_outlier(level: str) -> Column:
+        return F.abs(F.col(level) - F.col("mean")) > deviations * F.col("spread") + _TOLERANCE_M
+
+    histogram = materialise(silver.groupBy("site_id", "level_m").count(), "level-counts")
+    has_outlier = is_outlier("low") | is_outlier("high")
+    stays = F.col("level_m").between(F.col("low"), F.col("high")) & ~is_outlier("level_m")
+    kept, settled = histogram, []
+    for rounds in range(max_rounds + 1):
+        goes_on = has_outlier & F.lit(rounds < max_rounds)
+        path = scratch_path(silver.sparkSession, "level-moments")
+        sites, _, left = overwrite(_moments(kept), path, {"sites": F.count_if(goes_on)})
+        settled.append(sites.where(~goes_on).withColumn("rounds", F.lit(rounds)))
+        if not left["sites"]:
+            break
+        clipped = histogram.join(join_side(sites.where(goes_on), left["sites"]), "site_id")
+        kept = clipped.where(stays).select(histogram.columns)
+
+    spread = F.when(F.col("spread") < _TOLERANCE_M, 0.0).otherwise(F.col("spread"))
+    totals = histogram.groupBy("site_id").agg(F.sum("count").alias("readings"))
+    return totals.join(reduce(DataFrame.union, settled), "site_id").select(
+        "site_id",
+        "readings",
+        "kept_readings",
+        F.col("mean").alias("normal_level_m"),
+        spread.alias("spread_m"),
+        "rounds",
+    )

@@ -24,16 +24,19 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread(documents: DataFrame, unique_id: str) -> DataFrame:
-    """Give every core some documents when they are stored in fewer files than there are cores.
+    """Give every core some documents when they are so few that Spark would read them in less.
 
-    A small file of compressed documents can hold minutes of parsing. A table with many files is
-    parallel already and is returned unshuffled.
+    A small file of compressed documents can hold minutes of parsing, and Parquet cannot be split
+    within a row group. A table that fills a scan partition per core is returned unshuffled,
+    however few its files are.
     """
     if documents.isStreaming:
         return documents
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 0 < len(documents.inputFiles()) < cores
-    return documents.repartition(cores, unique_id) if is_narrow else documents
+    spark = documents.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    full_partitions = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return documents.repartition(cores, unique_id) if full_partitions < cores else documents
 
 
 def join_side(rows: DataFrame, row_count: int) -> DataFrame:

@@ -54,7 +54,7 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_normal_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's normal level and spread, with outliers set aside."""
-    return levels.normal_levels(load_silver(spark, data_dir))
+    return levels.normal_levels(load_silver(spark, data_dir).rows)
 
 
 def ramp_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 def rows_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites in Bronze, with the number of rows landed for each."""
     counts = landing.rows_per_site(load_raw(spark, data_dir))
-    rows, sites = counts.agg(F.sum("row_count"), F.count("*")).first()
-    log.info("Bronze has %d rows from %d sites", rows or 0, sites)
-    return counts
+    stored = overwrite(counts, scratch_path(spark, "site-counts"), {"rows": F.sum("row_count")})
+    log.info("Bronze has %d rows from %d sites", stored.metrics["rows"] or 0, stored.row_count)
+    return stored.rows
 
 
 def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:

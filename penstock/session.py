@@ -18,8 +18,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress to about ten bytes each, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # Upper-casing a status does not need ICU's tables, which take each JVM seconds to build.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Merge a site's events into sessions before they are shuffled to the site's one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Keep stream state off the heap, and upload only what each batch changes.

@@ -42,6 +42,11 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
@@ -55,6 +60,14 @@ def sliced(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(BUSY_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Makes even small files count as large, so that they are split as they would be at scale."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(params=["small", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The ordinary tables with plain windows, then the awkward ones with sliced windows."""
