@@ -11,10 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penstock.functions.parsing import quoted
 from penstock.plans.bronze import MESSAGE_SCHEMA, ingest_csv, with_audit_columns
 from penstock.plans.daily import DailyLake
 from penstock.plans.gates import run_quality_gates, summary_table
 from penstock.plans.refresh import full_refresh
+from penstock.plans.risk import build_hourly_risk
 from penstock.plans.silver import GENERAL_LIMITS, Limits, build_silver
 from penstock.plans.star import build_star
 from penstock.plans.stations import ingest_stations
@@ -34,7 +36,7 @@ from penstock.schema import READING_KEY
 from penstock.session import configure
 from penstock.sources.station_json import RESPONSE_SCHEMA
 from penstock.sources.station_service import STATION_LIMIT, TIMEOUT_SECONDS, fetch
-from penstock.sources.tables import overwrite, read_parquet, small_table
+from penstock.sources.tables import overwrite, read_parquet, read_stored, small_table
 from penstock.streaming.alerts import LivePumpAlerts
 from penstock.streaming.bronze import LiveBronze, csv_stream
 from penstock.streaming.gate import LiveGate
@@ -69,18 +71,25 @@ LIVE_JOBS = {
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land sensor CSV files as the Bronze catalog table."""
-    return ingest_csv(spark, args.csv, args.table, args.location, infer_types=args.infer_types)
+    options = {"table_format": args.format, "infer_types": args.infer_types}
+    return ingest_csv(spark, args.csv, args.table, args.location, **options)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Build the Silver folder from the Bronze catalog table."""
-    return build_silver(spark, args.table, args.output, Limits(args.rise_m, args.high_m))
+    """Build the Silver folder from the Bronze catalog table, or from a Parquet folder."""
+    table = f"parquet.{quoted(args.table)}" if "/" in args.table else args.table
+    return build_silver(spark, table, args.output, Limits(args.rise_m, args.high_m), args.format)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the star schema from the Silver folder and the site register."""
-    readings, register = read_parquet(spark, args.silver), read_parquet(spark, args.register)
-    return build_star(readings, register, args.output).fact_readings
+    readings = read_stored(spark, args.silver, args.silver_format)
+    return build_star(readings, read_parquet(spark, args.register), args.output).fact_readings
+
+
+def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the hourly risk table from the Silver folder."""
+    return build_hourly_risk(spark, args.silver, args.output, args.silver_format)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,8 +124,9 @@ def _stations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the quality gates on sensor CSV files and the station table."""
-    return summary_table(spark, run_quality_gates(spark, args.csv, args.stations))
+    """Run the quality gates on stored readings and, if given, the station table."""
+    reports = run_quality_gates(spark, args.readings, args.stations, args.output, args.format)
+    return summary_table(spark, reports)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -139,15 +149,26 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("bronze", _bronze, "csv", "table")
     command.add_argument("--location", help="folder for the table's files")
+    command.add_argument("--format", default="parquet", help="of the table, such as orc")
     command.add_argument("--infer-types", action="store_true", help="do not keep fields as text")
 
     command = add("silver", _silver, "table", "output")
+    command.add_argument("--format", default="parquet", help="of the output, such as orc")
     command.add_argument("--rise-m", type=float, default=GENERAL_LIMITS.rise_m)
     command.add_argument("--high-m", type=float, default=GENERAL_LIMITS.high_m)
 
-    add("gold", _gold, "silver", "register", "output")
+    for command in (
+        add("gold", _gold, "silver", "register", "output"),
+        add("risk", _risk, "silver", "output"),
+    ):
+        command.add_argument("--silver-format", default="parquet", help="as it was written")
+
     add("refresh", _refresh, "csv", "lake", "run_id")
-    add("gate", _gate, "csv", "stations")
+
+    command = add("gate", _gate, "readings")
+    command.add_argument("stations", nargs="?")
+    command.add_argument("--format", default="csv", help="of the readings")
+    command.add_argument("--output", help="folder for the passed and the rejected rows")
 
     command = add("load", _load, "messages", "lake")
     command.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
@@ -178,7 +199,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("penstock").setLevel(logging.INFO)
-    spark = configure(SparkSession.builder.appName(f"penstock {args.command}").getOrCreate())
+    builder = SparkSession.builder.appName(f"penstock {args.command}")
+    # Upper-casing a status does not need ICU's tables, which take each JVM seconds to build.
+    builder = builder.config("spark.sql.icu.caseMappings.enabled", "false")
+    spark = configure(SparkSession.getActiveSession() or builder.getOrCreate())
     result = args.run(spark, args)
     order = [name for name in READING_KEY if name in result.columns]
     (result.orderBy(order) if order else result).show(args.show, truncate=False)

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import empty_to_null
+from penstock.functions.parsing import empty_to_null, quoted
 from penstock.operators.timeline import Timeline
 from penstock.schema import AUDIT_COLUMNS, READING_FIELDS
-from penstock.sources.csv_files import read_csv, with_arrival_order
+from penstock.sources.csv_files import read_feed
 from penstock.sources.files import exists
 from penstock.sources.restartable import DailyTable
 from penstock.sources.tables import overwrite, read_parquet, verify_row_count
@@ -63,16 +63,16 @@ def ingest_csv(
     *,
     table_format: str = "parquet",
     infer_types: bool = False,
-    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Land sensor CSV files as the Bronze table. Fields stay text unless types are inferred."""
-    rows = read_csv(spark, csv_path, infer_types=infer_types, quoted_line_breaks=quoted_line_breaks)
+    rows = read_feed(spark, csv_path, infer_types=infer_types)
     return save_bronze(landed(rows), table, location, table_format)
 
 
-def landed(scanned: DataFrame) -> DataFrame:
-    """Rows just read from files as Bronze holds them: in arrival order, with audit columns."""
-    return as_received(with_arrival_order(with_audit_columns(scanned)))
+def landed(feed: DataFrame) -> DataFrame:
+    """The rows of ``read_feed`` as Bronze holds them, with the audit columns last."""
+    stamped = as_received(with_audit_columns(feed, F.col("source_file")))
+    return stamped.select(*map(quoted, feed.drop(*AUDIT_COLUMNS).columns), *AUDIT_COLUMNS)
 
 
 def ingest_uploads(
@@ -134,16 +134,16 @@ class BronzeLoads:
             log.info("The load of %s has landed before and is skipped", day)
             return False
         self.table.write_day(day, self._shaped(load))
-        self.table.record(f"load-{day}", [day])
+        self.table.record(f"load-{day}", [self.table.day_folder(day)])
         log.info("Landed the load of %s", day)
         return True
 
     def backfill(self, loads: DataFrame) -> None:
         """Replace the table with many days' loads in one write."""
-        dated = self._shaped(loads).withColumn("load_date", F.to_date("received_at"))
+        dated = self.table.placed(self._shaped(loads), F.to_date("received_at"))
         self.table.rebuild("backfill", dated)
-        for day in self.table.days_changed_by("backfill"):
-            self.table.record(f"load-{day}", [day])
+        for folder in self.table.folders_changed_by("backfill"):
+            self.table.record(f"load-{folder.partition('=')[2]}", [folder])
 
     def summary(self) -> DataFrame:
         """Size, range of ``seq`` and number of sites of each stored load."""

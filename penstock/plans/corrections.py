@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penstock.functions.times import instant
+from penstock.operators.layout import join_side
 from penstock.operators.timeline import Timeline, highest
 from penstock.plans.bronze import BronzeLoads
 from penstock.plans.incremental import SilverTable
@@ -64,12 +65,16 @@ def withdraw_load(
     if not bronze.table.has_finished(change):
         load, is_bad = bronze.table.read([day]), F.col("source_system").eqNullSafe(source_system)
         overwrite(load.where(is_bad), withdrawn_path)
-        bronze.table.commit(change, bronze.table.stage(load.where(~is_bad), [day]))
+        rest = bronze.table.stage(change, load.where(~is_bad), [bronze.table.day_folder(day)])
+        bronze.table.commit(change, rest)
 
     if not silver.table.has_finished(change):
         withdrawn = read_parquet(spark, withdrawn_path)
         staged = silver.stage_withdrawal(change, withdrawn, remaining=bronze.table.read())
-        overwrite(_withdrawal_effects(silver.table.read(staged.days), staged.rows), effects_path)
+        sites = join_side(withdrawn.select("site_id").distinct(), withdrawn.count())
+        states = silver.table.read_folders(staged.folders), staged.rows
+        before, after = (rows.join(sites, "site_id", "left_semi") for rows in states)
+        overwrite(_withdrawal_effects(before, after), effects_path)
         silver.table.commit(change, staged)
 
     return read_parquet(spark, effects_path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from penstock.plans.bronze import BronzeLoads
 from penstock.plans.corrections import withdraw_load, withdrawal_name
 from penstock.plans.deliveries import daily_deliveries
-from penstock.plans.incremental import HourlyRiskTable, SilverTable
+from penstock.plans.incremental import SITE_BUCKETS, HourlyRiskTable, SilverTable
 from penstock.plans.silver import GENERAL_LIMITS, Limits
 from penstock.session import configure
 
@@ -22,10 +22,16 @@ class DailyLake:
     on at the layer where it was interrupted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, limits: Limits = GENERAL_LIMITS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        limits: Limits = GENERAL_LIMITS,
+        site_buckets: int = SITE_BUCKETS,
+    ) -> None:
         self.path = path
         self.bronze = BronzeLoads(configure(spark), f"{path}/bronze")
-        self.silver = SilverTable(spark, f"{path}/silver", limits)
+        self.silver = SilverTable(spark, f"{path}/silver", limits, site_buckets)
         self.hourly_risk = HourlyRiskTable(self.silver, f"{path}/hourly_risk")
 
     def load(self, day: date, messages: DataFrame) -> None:
@@ -44,5 +50,5 @@ class DailyLake:
         change = withdrawal_name(source_system, day)
         audit_path = f"{self.path}/audit/{quote(change, safe='')}"
         effects = withdraw_load(self.bronze, self.silver, source_system, day, audit_path)
-        self.hourly_risk.rescore_days(change)
+        self.hourly_risk.rescore(change, effects)
         return effects

@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from penstock.functions.geo import valid_latitude, valid_longitude
 from penstock.functions.parsing import missing_to_null, parse_number, parse_timestamp, quoted
 from penstock.operators.guards import require_columns
-from penstock.operators.rules import QualityReport, Rules, failed_rules, fails, has_passed
+from penstock.operators.rules import (
+    QualityReport,
+    Rules,
+    failed_rules,
+    fails,
+    has_passed,
+    quality_metrics,
+)
 from penstock.schema import GATE_REQUIRED, PUMP_STATUSES, READING_KEY
-from penstock.sources.csv_files import read_csv, with_arrival_order
-from penstock.sources.tables import overwrite, read_parquet, small_table
+from penstock.sources.arrival import with_arrival_order
+from penstock.sources.csv_files import read_feed
+from penstock.sources.files import scratch_path
+from penstock.sources.tables import overwrite, read_parquet, read_stored, small_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +44,8 @@ class Gate:
     row_rules: Callable[[], Rules]
     duplicate_rule: str
     key: tuple[str, ...]
-    # A unique column whose lowest value marks the first row of a key.
+    # A unique column whose lowest value marks the first row of a key. Stored rows that lack it
+    # are given one, by file name and then by row.
     order: str
 
     @property
@@ -58,6 +68,7 @@ class Gate:
         The first rows are found by aggregation and joined back on the unique order column, not
         on the key, so a mass of copies is spread over all tasks.
         """
+        rows = self._ordered(rows)
         firsts = self.convert(rows).groupBy(*self.key).agg(F.min(self.order).alias(self.order))
         # Nearly every row is a first, so this side must not be mistaken for a small table.
         markers = firsts.select(self.order, F.lit(False).alias("_repeat")).hint("merge")
@@ -81,24 +92,38 @@ class Gate:
 
     def run(self, rows: DataFrame, path: str) -> tuple[DataFrame, QualityReport]:
         """Store the rows that pass. The report is counted in the same pass."""
-        observation = Observation()
+        rows, observation = self._ordered(rows), Observation()
         keys = self._per_key(rows).observe(observation, *self._totals())
-        stored = overwrite(keys.where("_first_passes").select("_first.*"), path)
+        passed = keys.where("_first_passes").select(*self.key, "_first.*")
+        stored = overwrite(passed.select(*map(quoted, rows.columns)), path)
         report = QualityReport.from_metrics(self.dataset, self.rule_names, observation.get)
         return stored.rows, report
 
+    def split(self, rows: DataFrame, path: str) -> QualityReport:
+        """Store the rows under ``passed``, converted, and under ``rejected``, as received."""
+        scratch = scratch_path(rows.sparkSession, "judged")
+        judged = overwrite(self.judge(rows), scratch, quality_metrics(self.rule_names))
+        overwrite(passed_rows(judged.rows), f"{path}/passed")
+        overwrite(rejected_rows(judged.rows), f"{path}/rejected")
+        return QualityReport.from_metrics(self.dataset, self.rule_names, judged.metrics)
+
     def report(self, rows: DataFrame) -> QualityReport:
         """Count the failures without keeping any row, so that only counts are shuffled."""
-        totals = self._per_key(rows).agg(*self._totals()).first()
+        totals = self._per_key(self._ordered(rows)).agg(*self._totals()).first()
         return QualityReport.from_metrics(self.dataset, self.rule_names, totals)
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.required, self.dataset)
+        return with_arrival_order(rows, self.order)
+
     def _per_key(self, rows: DataFrame) -> DataFrame:
         """Each key's failure counts and its first row, which is the only one that can pass."""
+        rest = F.struct(*(quoted(name) for name in rows.columns if name not in self.key))
         return (
             self.convert(rows)
             .groupBy(*self.key)
             .agg(
-                F.min_by(F.struct(*map(quoted, rows.columns)), self.order).alias("_first"),
+                F.min_by(rest, self.order).alias("_first"),
                 F.min_by(self.passes_row_rules(), self.order).alias("_first_passes"),
                 F.count("*").alias("_rows"),
                 (F.count("*") - 1).alias(self.duplicate_rule),
@@ -183,22 +208,30 @@ STATIONS_GATE = Gate(
 )
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    """Stored stations. Without a ``record_id`` of their own, they are ordered as in the files."""
-    stations = read_parquet(spark, path)
-    if "record_id" in stations.columns:
-        return stations
-    return stations.withColumn("record_id", F.struct("_metadata.file_path", "_metadata.row_index"))
-
-
 def run_quality_gates(
-    spark: SparkSession, readings_csv: str, stations_path: str
+    spark: SparkSession,
+    readings_path: str,
+    stations_path: str | None = None,
+    output: str | None = None,
+    readings_format: str = "csv",
 ) -> list[QualityReport]:
-    """Gate the readings files and the stored stations, once both inputs are known to be sound."""
-    readings, stations = read_csv(spark, readings_csv), read_stations(spark, stations_path)
-    for gate, rows in ((READINGS_GATE, readings), (STATIONS_GATE, stations)):
+    """Gate the stored readings and stations, once all inputs are known to be sound.
+
+    With an ``output`` folder, each dataset's rows are kept in ``<dataset>/passed`` and
+    ``<dataset>/rejected`` under it. Without one they are only counted.
+    """
+    if readings_format == "csv":
+        readings = read_feed(spark, readings_path)
+    else:
+        readings = read_stored(spark, readings_path, readings_format)
+    inputs = [(READINGS_GATE, readings)]
+    if stations_path:
+        inputs.append((STATIONS_GATE, read_parquet(spark, stations_path)))
+    for gate, rows in inputs:
         require_columns(rows, gate.required, gate.dataset)
-    return [READINGS_GATE.report(with_arrival_order(readings)), STATIONS_GATE.report(stations)]
+    if output:
+        return [gate.split(rows, f"{output}/{gate.dataset}") for gate, rows in inputs]
+    return [gate.report(rows) for gate, rows in inputs]
 
 
 def summary_table(spark: SparkSession, reports: list[QualityReport]) -> DataFrame:

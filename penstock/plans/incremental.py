@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from penstock.functions.parsing import parse_timestamp
-from penstock.functions.times import among_days
-from penstock.operators.slicing import Slicing
+from penstock.functions.times import HOUR, floor_to
+from penstock.operators.dedupe import first_per_key
+from penstock.operators.layout import join_side
 from penstock.operators.timeline import Timeline
 from penstock.plans.risk import HOURLY_COUNTS, HOURLY_KEY, HOURLY_SCHEMA, hourly_risk
 from penstock.plans.silver import (
@@ -20,134 +19,177 @@ from penstock.plans.silver import (
     FLAGGED_SCHEMA,
     GENERAL_LIMITS,
     Limits,
-    clean_readings,
     compare_with_previous,
-    keep_valid,
     silver_readings,
-    type_readings,
     valid_readings,
 )
-from penstock.schema import LINK_COLUMNS, READING_KEY
-from penstock.sources.restartable import DailyTable, Staged
+from penstock.schema import LINK_COLUMNS, READING_FIELDS, READING_KEY
+from penstock.sources.files import scratch_path
+from penstock.sources.restartable import BUCKET, DailyTable, Staged
+from penstock.sources.tables import materialise, overwrite
 
 log = logging.getLogger(__name__)
 
+# Suits a small network. For a large one, choose it so that a day's bucket holds about a gigabyte.
+SITE_BUCKETS = 4
+
+# Where a reading came from if it was uploaded from the field. Such a reading has no ``seq``.
+UPLOAD_COLUMNS = ("file_id", "record_no")
+
+_SILVER_SCHEMA = f"{FLAGGED_SCHEMA}, file_id bigint, record_no int, changed_by string"
+_SITE_DAY = ["site_id", "reading_date"]
 _SCORES = (*HOURLY_COUNTS, "risk_score")
 
 
 class _Reach(NamedTuple):
-    """The days that a change can alter, and the days needed to work out how."""
+    """The site days that a change needs, of which it can alter some, and the folders of both."""
 
-    rewritten: set[date]
-    read: set[date]
+    needed: DataFrame
+    altered: DataFrame
+    needed_folders: set[str]
+    altered_folders: set[str]
 
 
 class SilverTable:
-    """Silver in one folder per reading date, always equal to a full build over the same rows.
+    """Silver in a folder per date and bucket of sites, always equal to a full build of its rows.
 
-    A change reads and rewrites only the days that it can reach. Each row names in
-    ``changed_by`` the last change that inserted it or gave it another previous reading.
+    A change looks up its site days and their neighbours in a small index, relinks those alone, and
+    writes each folder that holds them once. Each row names in ``changed_by`` the last change that
+    inserted it or gave it another previous reading. ``site_buckets`` is fixed once rows are stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, limits: Limits = GENERAL_LIMITS) -> None:
-        self.table = DailyTable(spark, path, f"{FLAGGED_SCHEMA}, changed_by string", "reading_date")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        limits: Limits = GENERAL_LIMITS,
+        site_buckets: int = SITE_BUCKETS,
+    ) -> None:
+        self.table = DailyTable(spark, path, _SILVER_SCHEMA, "reading_date", site_buckets)
+        index_path, index_schema = f"{path}/_index/site_days", "site_id string, last_at timestamp"
+        self._index = DailyTable(spark, index_path, index_schema, "reading_date", site_buckets)
         self.limits = limits
 
     def read(self) -> DataFrame:
         """The stored readings."""
         return self.table.read().select(*FLAGGED_COLUMNS)
 
+    def changed_by(self, change: str) -> DataFrame:
+        """The readings that a finished change was the last to insert or relink."""
+        rows = self.table.read_folders(self.table.folders_changed_by(change))
+        return rows.where(F.col("changed_by") == change)
+
     def rebuild(self, change: str, raw: DataFrame) -> None:
         """Replace the table with the Silver of these raw rows."""
-        silver = silver_readings(raw, self.limits).with_columns(changed_by=F.lit(change))
-        self.table.rebuild(change, self._stored_form(silver))
+        silver = silver_readings(raw, self.limits).rows.select(*FLAGGED_COLUMNS)
+        rows = silver.withColumns({name: F.lit(None) for name in UPLOAD_COLUMNS})
+        self.table.rebuild(change, self._placed(rows.withColumn("changed_by", F.lit(change))))
+        self._update_index()
 
     def merge(self, change: str, raw: DataFrame) -> bool:
         """Merge a delivery of raw rows. False if a change of that name has finished before.
 
         Merging the same rows under another name does the work again, and alters no reading.
         """
+        return self._add(change, valid_readings(raw).select(*CLEAN_COLUMNS))
+
+    def backfill(self, change: str, records: DataFrame) -> None:
+        """Insert uploaded records where Silver has no reading, the first by file and number.
+
+        An upload never replaces a stored reading, but a later message of the main feed replaces it.
+        """
+        valid = valid_readings(records).select(*READING_FIELDS, *UPLOAD_COLUMNS)
+        if self._add(change, first_per_key(valid, READING_KEY, F.struct(*UPLOAD_COLUMNS))):
+            rows = self.table.read_folders(self.table.folders_changed_by(change)).count()
+            inserted = rows - self.table.replaced_by(change).count()
+            log.info("Inserted %d records and left out %d", inserted, records.count() - inserted)
+
+    def stage_withdrawal(self, change: str, withdrawn: DataFrame, remaining: DataFrame) -> Staged:
+        """Stage the folders that change if raw rows are withdrawn and remaining copies step in."""
+        gone = materialise(valid_readings(withdrawn).select("seq", *READING_KEY), "withdrawn")
+        few = join_side(gone, gone.count())
+        candidates = valid_readings(remaining.join(few, "site_id", "left_semi"))
+        substitutes = candidates.join(few, list(READING_KEY), "left_semi").select(*CLEAN_COLUMNS)
+        reach = self._reach(gone)
+        kept = self._needed_rows(reach).join(few, "seq", "left_anti")
+        return self._stage(change, reach, kept, materialise(substitutes, "substitutes"))
+
+    def _add(self, change: str, readings: DataFrame) -> bool:
         if self.table.has_finished(change):
             log.info("%s is already in Silver", change)
             return False
-        typed = type_readings(raw).select(*CLEAN_COLUMNS)
-        keys = typed.select(*READING_KEY)
-        reach = self._reach(keys)
-        stored = self.table.read(reach.read)
-        slicing = Slicing.measure(stored.select(*READING_KEY).union(keys), *READING_KEY)
-        self.table.commit(change, self._stage(change, stored, keep_valid(typed), reach, slicing))
-        log.info("Merged %s into Silver, rewriting %d days", change, len(reach.rewritten))
+        arrivals = materialise(readings, "arrivals")
+        reach = self._reach(arrivals)
+        self.table.commit(change, self._stage(change, reach, self._needed_rows(reach), arrivals))
+        self._update_index()
+        log.info("Merged %s into Silver, writing %d folders", change, len(reach.altered_folders))
         return True
 
-    def stage_withdrawal(self, change: str, withdrawn: DataFrame, remaining: DataFrame) -> Staged:
-        """Stage the days that change if raw rows are withdrawn and remaining copies step in."""
-        gone = valid_readings(withdrawn).select(*READING_KEY)
-        reach = self._reach(gone)
-        stored = self.table.read(reach.read)
-        in_reach = among_days(F.to_date(parse_timestamp("timestamp")), reach.rewritten)
-        firsts = clean_readings(remaining.where(in_reach))
-        substitutes = firsts.join(gone.distinct(), list(READING_KEY), "left_semi")
-        kept = stored.join(withdrawn.select("seq"), "seq", "left_anti")
-        return self._stage(change, kept, substitutes, reach, Slicing.measure(stored, *READING_KEY))
+    def _placed(self, readings: DataFrame) -> DataFrame:
+        return self.table.placed(readings, F.to_date("timestamp"))
 
-    def _reach(self, touched: DataFrame) -> _Reach:
-        """A reading affects its site's next reading and needs the previous, however far away.
+    def _update_index(self) -> None:
+        """Follow the table's last change. Every change starts with this, so none is skipped."""
+        change = self.table.last_change()
+        if change is not None and not self._index.has_finished(change):
+            folders = self.table.folders_changed_by(change)
+            site_days = self.table.read_folders(folders).groupBy(*_SITE_DAY, BUCKET)
+            entries = site_days.agg(F.max("timestamp").alias("last_at"))
+            self._index.commit(change, self._index.stage(change, entries, folders))
 
-        Finding those days reads nothing of the table but its run-length encoded site column.
-        """
-        day, is_touched = F.col("reading_date"), F.col("touched")
-        stored = self.table.read().select("site_id", day, F.lit(False).alias("touched"))
+    def _reach(self, touched: DataFrame) -> _Reach:
+        """A reading affects its site's next reading and needs the previous, however far away."""
+        self._update_index()
+        touched = self._placed(touched.select(*READING_KEY))
+        buckets = touched.agg(F.collect_set(BUCKET)).first()[0]
+        known = self._index.read().where(F.col(BUCKET).isin(buckets))
         site_days = (
-            stored.union(touched.select("site_id", F.to_date("timestamp"), F.lit(True)))
-            .groupBy("site_id", day)
-            .agg(F.bool_or(is_touched).alias("touched"))
-            .dropna()
+            known.join(touched.select("site_id").distinct(), "site_id", "left_semi")
+            .unionByName(touched, allowMissingColumns=True)
+            .groupBy(*_SITE_DAY, BUCKET)
+            .agg(F.max("last_at").alias("last_at"), F.max("timestamp").alias("touched_at"))
         )
-        calendar = Window.partitionBy("site_id").orderBy(day)
-        own, before, after = (
-            site_days.select(
-                day,
-                is_touched,
-                F.lag(day).over(calendar).alias("before"),
-                F.lead(day).over(calendar).alias("after"),
-            )
-            .where(is_touched)
-            .agg(F.collect_set(day), F.collect_set("before"), F.collect_set("after"))
-            .first()
+        calendar = Window.partitionBy("site_id").orderBy("reading_date")
+        touches_end = F.col("touched_at") >= F.coalesce("last_at", "touched_at")
+        is_altered = F.col("touched_at").isNotNull() | F.lag(touches_end).over(calendar)
+        needed = (
+            site_days.withColumn("is_altered", is_altered)
+            .withColumn("precedes_altered", F.lead("is_altered").over(calendar))
+            .where("is_altered OR precedes_altered")
         )
-        return _Reach(rewritten={*own, *after}, read={*own, *after, *before})
-
-    def _stage(
-        self, change: str, stored: DataFrame, arrivals: DataFrame, reach: _Reach, slicing: Slicing
-    ) -> Staged:
-        link, old_link = F.struct(*LINK_COLUMNS), F.col("old_link")
-        rows = stored.select(*CLEAN_COLUMNS, "changed_by", link.alias("old_link")).unionByName(
-            arrivals.select(*CLEAN_COLUMNS), allowMissingColumns=True
-        )
-        # A stored link into a day that was not read still holds, unless a later reading was found.
-        old_time, new_time = old_link["previous_timestamp"], F.col("previous_timestamp")
-        still_holds = (
-            old_time.isNotNull()
-            & ~among_days(F.to_date(old_time), reach.read)
-            & (new_time.isNull() | (new_time < old_time))
-        )
-        relinked = (
-            Timeline.of(rows, slicing=slicing)
-            .link(["timestamp", "level_m"], keep_lowest="seq")
-            .with_columns(link=F.when(still_holds, old_link).otherwise(link))
-            .with_columns(
-                **{name: F.col("link")[name] for name in LINK_COLUMNS},
-                changed_by=F.when(old_link == F.col("link"), F.col("changed_by")).otherwise(change),
-            )
+        folder = self.table.folder()
+        folders = {
+            "needed": F.collect_set(folder),
+            "altered": F.collect_set(F.when(F.col("is_altered"), folder)),
+        }
+        rows, count, found = overwrite(needed, scratch_path(self.table.spark, "reach"), folders)
+        return _Reach(
+            needed=join_side(rows.select(_SITE_DAY), count),
+            altered=join_side(rows.where("is_altered").select(_SITE_DAY), count),
+            needed_folders=set(found["needed"]),
+            altered_folders=set(found["altered"]),
         )
-        days = self._stored_form(compare_with_previous(relinked, self.limits))
-        rewritten = days.where(among_days(F.col("reading_date"), reach.rewritten))
-        return self.table.stage(rewritten, reach.rewritten)
 
-    @staticmethod
-    def _stored_form(silver: Timeline) -> DataFrame:
-        day = F.to_date("timestamp").alias("reading_date")
-        return silver.rows.select(*FLAGGED_COLUMNS, "changed_by", day)
+    def _needed_rows(self, reach: _Reach) -> DataFrame:
+        stored = self.table.read_folders(reach.needed_folders)
+        return stored.join(reach.needed, _SITE_DAY, "left_semi")
+
+    def _stage(self, change: str, reach: _Reach, stored: DataFrame, arrivals: DataFrame) -> Staged:
+        link, old_link = F.struct(*LINK_COLUMNS), F.col("old_link")
+        carried = (*CLEAN_COLUMNS, *UPLOAD_COLUMNS, "changed_by")
+        stored = stored.select(*carried, link.alias("old_link"))
+        # The lowest seq wins, and among uploads the one that is stored already.
+        claim = F.struct(F.col("seq").isNull(), "seq", old_link.isNull())
+        rows = stored.unionByName(arrivals, allowMissingColumns=True).withColumn("claim", claim)
+        changed_by = F.when(old_link == link, F.col("changed_by")).otherwise(change)
+        linked = Timeline.of(rows).link(["timestamp", "level_m"], keep_lowest="claim")
+        silver = compare_with_previous(linked.with_columns(changed_by=changed_by), self.limits)
+        relinked = self._placed(silver.rows).join(reach.altered, _SITE_DAY, "left_semi")
+        # The other sites in these folders are copied as they are, with no shuffle and no window.
+        others = self.table.read_folders(reach.altered_folders)
+        others = others.join(reach.altered, _SITE_DAY, "left_anti")
+        rows = others.unionByName(relinked.drop("old_link", "claim"))
+        return self.table.stage(change, rows, reach.altered_folders)
 
 
 class HourlyRiskTable:
@@ -155,17 +197,15 @@ class HourlyRiskTable:
 
     def __init__(self, silver: SilverTable, path: str) -> None:
         schema = f"{HOURLY_SCHEMA}, inserted_by string, updated_by string"
-        self.table = DailyTable(silver.table.spark, path, schema, "risk_date")
+        spark, buckets = silver.table.spark, silver.table.site_buckets
+        self.table = DailyTable(spark, path, schema, "risk_date", buckets)
         self.silver = silver
 
     def rebuild(self, change: str) -> None:
         """Replace the table with the scores of all of Silver."""
-        lineage = {
-            "inserted_by": F.lit(change),
-            "updated_by": F.lit(change),
-            "risk_date": F.to_date("hour_start"),
-        }
-        self.table.rebuild(change, hourly_risk(self.silver.read()).withColumns(lineage))
+        lineage = {"inserted_by": F.lit(change), "updated_by": F.lit(change)}
+        scores = hourly_risk(self.silver.read()).withColumns(lineage)
+        self.table.rebuild(change, self._placed(scores))
 
     def apply_delivery(self, change: str, raw: DataFrame) -> None:
         """Merge raw rows into Silver, then upsert the site hours in which a reading changed.
@@ -173,18 +213,33 @@ class HourlyRiskTable:
         That includes the hour of a late reading's successor, whose score can also go down.
         """
         self.silver.merge(change, raw)
-        if not self.table.has_finished(change):
-            days = self.silver.table.days_changed_by(change)
-            touched = F.bool_or(F.col("changed_by") == change).alias("touched")
-            rescored = hourly_risk(self.silver.table.read(days), touched).where("touched")
-            self._store(change, days, rescored, keep_other_hours=True)
-
-    def rescore_days(self, change: str) -> None:
-        """Follow a finished change of Silver that may have deleted readings, and so whole hours."""
-        if not self.table.has_finished(change):
-            days = self.silver.table.days_changed_by(change)
-            rescored = hourly_risk(self.silver.table.read(days))
-            self._store(change, days, rescored, keep_other_hours=False)
+        self.rescore(change, self.silver.changed_by(change))
+
+    def rescore(self, change: str, readings: DataFrame) -> None:
+        """Score the site hours of these readings afresh. An hour that Silver now lacks goes."""
+        if self.table.has_finished(change):
+            return
+        key, silver = list(HOURLY_KEY), self.silver.table
+        hour_start, day = floor_to("timestamp", HOUR).alias("hour_start"), F.to_date("hour_start")
+        hours = silver.placed(self._placed(readings.select("site_id", hour_start).distinct()), day)
+        found = {
+            "own": F.collect_set(self.table.folder()),
+            "silver": F.collect_set(silver.folder()),
+        }
+        hours, count, folders = overwrite(hours, scratch_path(silver.spark, "hours"), found)
+        hours = join_side(hours.select(key), count)
+
+        in_folders = silver.read_folders(folders["silver"]).select("*", hour_start)
+        stored, scores = self.table.read_folders(folders["own"]), F.struct(*_SCORES)
+        old = stored.join(hours, key, "left_semi").withColumn("old", scores).drop(*_SCORES)
+        lineage = {
+            "inserted_by": F.coalesce("inserted_by", F.lit(change)),
+            "updated_by": F.when(scores == F.col("old"), F.col("updated_by")).otherwise(change),
+        }
+        rescored = hourly_risk(in_folders.join(hours, key, "left_semi")).join(old, key, "left")
+        rescored = self._placed(rescored.withColumns(lineage).drop("old"))
+        rows = stored.join(hours, key, "left_anti").unionByName(rescored)
+        self.table.commit(change, self.table.stage(change, rows, folders["own"]))
 
     def read(self) -> DataFrame:
         """The stored scores."""
@@ -199,18 +254,5 @@ class HourlyRiskTable:
         )
         return self.table.read().select(*HOURLY_KEY, *_SCORES, action.alias("action"))
 
-    def _store(
-        self, change: str, days: list[date], rescored: DataFrame, *, keep_other_hours: bool
-    ) -> None:
-        scores, old, new = F.struct(*_SCORES), F.col("old"), F.col("new")
-        stored = self.table.read(days).withColumn("old", scores)
-        fresh = rescored.select(*HOURLY_KEY, scores.alias("new"))
-        paired = stored.join(fresh, list(HOURLY_KEY), "full" if keep_other_hours else "right")
-        upserted = paired.withColumn("new", F.coalesce(new, old)).select(
-            *HOURLY_KEY,
-            "new.*",
-            F.coalesce("inserted_by", F.lit(change)).alias("inserted_by"),
-            F.when(new == old, F.col("updated_by")).otherwise(change).alias("updated_by"),
-            F.to_date("hour_start").alias("risk_date"),
-        )
-        self.table.commit(change, self.table.stage(upserted, days))
+    def _placed(self, hours: DataFrame) -> DataFrame:
+        return self.table.placed(hours, F.to_date("hour_start"))

@@ -14,17 +14,17 @@ from penstock.plans.bronze import landed
 from penstock.plans.risk import hourly_risk, site_risk
 from penstock.plans.silver import write_silver
 from penstock.schema import SILVER_REQUIRED
-from penstock.sources.csv_files import read_csv
+from penstock.sources.csv_files import read_feed
 from penstock.sources.files import is_complete, read_note, write_note
 from penstock.sources.tables import overwrite, read_parquet
 
 log = logging.getLogger(__name__)
 
 
-def _write_bronze(scanned: DataFrame, path: str) -> DataFrame:
-    require_rows(scanned, "The raw input")
-    require_columns(scanned, SILVER_REQUIRED, "The raw input")
-    return overwrite(landed(scanned), path).rows
+def _write_bronze(feed: DataFrame, path: str) -> DataFrame:
+    require_rows(feed, "The raw input")
+    require_columns(feed, SILVER_REQUIRED, "The raw input")
+    return overwrite(landed(feed), path).rows
 
 
 # Each step stores its layer, given the layer before it, and reads it back.
@@ -44,13 +44,13 @@ def refresh_layers(
     A layer is signed with the run's id after its write has ended. Starting again with the same
     id keeps the signed layers, and rebuilds everything from the first layer that is not.
     """
-    rows, rebuilding = read_csv(spark, csv_path), False
+    rows, rebuilding = None, False
     for layer, store in _STEPS.items():
         path = f"{lake}/{layer}"
         signature, signed_at = {"run_id": run_id}, f"{path}/_run.json"
         rebuilding |= not (is_complete(spark, path) and read_note(spark, signed_at) == signature)
         if rebuilding:
-            rows = store(rows, path)
+            rows = store(read_feed(spark, csv_path) if rows is None else rows, path)
             write_note(spark, signed_at, signature)
         else:
             log.info("Run %s has already finished %s", run_id, layer)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from penstock.functions.keys import asset_type
 from penstock.functions.times import HOUR, floor_to
 from penstock.plans.silver import flag_counts
+from penstock.sources.tables import overwrite, read_stored
 
 # Points for each flagged reading of an hour, and the most that an hour can score.
 POINTS = {"possible_failures": 50, "rapid_rises": 20, "high_readings": 10}
@@ -29,16 +30,23 @@ def risk_class(score: Column) -> Column:
     return F.coalesce(*(F.when(score >= lowest, name) for name, lowest in RISK_CLASSES.items()))
 
 
-def hourly_risk(silver: DataFrame, *extra_aggregates: Column) -> DataFrame:
+def hourly_risk(silver: DataFrame) -> DataFrame:
     """Flag counts and a risk score for each site and UTC hour that has readings."""
     points = sum(F.col(count) * each for count, each in POINTS.items())
     return (
         silver.groupBy("site_id", floor_to("timestamp", HOUR).alias("hour_start"))
-        .agg(*flag_counts(), *extra_aggregates)
+        .agg(*flag_counts())
         .withColumn("risk_score", F.least(points, F.lit(MAX_SCORE)).cast("int"))
     )
 
 
+def build_hourly_risk(
+    spark: SparkSession, silver_path: str, path: str, silver_format: str = "parquet"
+) -> DataFrame:
+    """Replace the hourly risk folder with the scores of stored Silver, and read it back."""
+    return overwrite(hourly_risk(read_stored(spark, silver_path, silver_format)), path).rows
+
+
 def site_risk(hourly: DataFrame) -> DataFrame:
     """Each site's worst hour, the earliest on a tie, and its colour class."""
     worst = hourly.groupBy("site_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from penstock.functions.keys import EVENTS, asset_type, date_key, event_key, site_key
 from penstock.plans.sites import SITE_DETAILS, current_details
 from penstock.schema import FLAG_COLUMNS, MEASURES, READING_KEY
-from penstock.sources.tables import overwrite, small_table
+from penstock.sources.tables import materialise, overwrite, small_table
 
 # The dashboard's event counts, by the event key that each one counts.
 _EVENT_COUNTS = {"high_level_events": 1, "rapid_rise_events": 2, "failure_events": 3}
@@ -101,16 +101,22 @@ def check_star(star: Star) -> None:
 
 
 def build_star(silver: DataFrame, register: DataFrame, path: str) -> Star:
-    """Replace the four Gold tables under a folder, check their keys, and read them back."""
-    facts = overwrite(fact_readings(silver), f"{path}/fact_readings").rows
+    """Replace the four Gold tables under a folder from stored Silver, and read them back.
+
+    The keys are checked first, on a copy of the dimensions and one fact per combination of keys.
+    A failed check thus leaves the old tables in place.
+    """
+    facts = fact_readings(silver)
+    combinations = facts.groupBy("site_id", "site_key", "date_key", "event_key")
+    keys = materialise(combinations.agg(F.min("timestamp").alias("timestamp")), "fact-keys")
     star = Star(
         fact_readings=facts,
-        dim_site=overwrite(site_dimension(facts, register), f"{path}/dim_site").rows,
-        dim_date=overwrite(date_dimension(facts), f"{path}/dim_date").rows,
-        dim_event=overwrite(event_dimension(silver.sparkSession), f"{path}/dim_event").rows,
+        dim_site=materialise(site_dimension(keys, register), "site-dimension"),
+        dim_date=date_dimension(keys),
+        dim_event=event_dimension(silver.sparkSession),
     )
-    check_star(star)
-    return star
+    check_star(star._replace(fact_readings=keys))
+    return Star(*(overwrite(rows, f"{path}/{name}").rows for name, rows in star._asdict().items()))
 
 
 def site_day_events(facts: DataFrame) -> DataFrame:

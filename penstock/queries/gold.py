@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from penstock.plans import risk, star
 from penstock.plans.silver import valid_readings
 from penstock.queries.inputs import load_feed, load_silver
+from penstock.schema import FLAG_COLUMNS, MEASURES, READING_KEY
 from penstock.sources.files import scratch_path
 from penstock.sources.tables import load_table, materialise, overwrite
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the star schema, and return its stored fact table."""
-    silver, register = load_silver(spark, data_dir), load_table(spark, data_dir, "site_register")
-    return star.build_star(silver.rows, register, scratch_path(spark, "gold")).fact_readings
+    silver = load_silver(spark, data_dir).rows.select(*READING_KEY, *MEASURES, *FLAG_COLUMNS)
+    register, path = load_table(spark, data_dir, "site_register"), scratch_path(spark, "gold")
+    return star.build_star(materialise(silver, "silver"), register, path).fact_readings
 
 
 def dim_site(spark: SparkSession, data_dir: str) -> DataFrame:

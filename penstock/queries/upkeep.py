@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from penstock.functions.times import instant
 from penstock.plans.bronze import BronzeLoads
 from penstock.plans.corrections import late_changes, withdraw_load
-from penstock.plans.incremental import HourlyRiskTable, SilverTable
+from penstock.plans.incremental import UPLOAD_COLUMNS, HourlyRiskTable, SilverTable
 from penstock.plans.sites import SiteHistory
 from penstock.queries.inputs import CUT_OFF, load_bronze, load_raw
+from penstock.schema import CHANGE_COLUMNS, FLAG_COLUMNS, LINK_COLUMNS, READING_FIELDS
 from penstock.sources.files import scratch_path
 from penstock.sources.tables import load_table
+from penstock.sources.uploads import accepted_records
 
 
 def hourly_risk_upsert(
@@ -45,6 +47,16 @@ def bad_load_rollback(
     return withdraw_load(bronze, silver, source_system, day, f"{folder}/audit")
 
 
+def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver from the main feed, then fill its gaps from the files uploaded in the field."""
+    path = scratch_path(spark, "silver-backfill")
+    SilverTable(spark, path).rebuild("main-feed", load_raw(spark, data_dir))
+    silver = SilverTable(spark, path)
+    silver.backfill("uploads", accepted_records(load_table(spark, data_dir, "scada_files")))
+    columns = (*READING_FIELDS, *UPLOAD_COLUMNS, *LINK_COLUMNS, *CHANGE_COLUMNS, *FLAG_COLUMNS)
+    return silver.table.read().select(*columns)
+
+
 def silver_audit_changes(
     spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
 ) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from penstock.operators.layout import join_side
+from penstock.functions.parsing import quoted
 from penstock.session import configure
-from penstock.sources.files import scratch_path
-from penstock.sources.tables import existing_input, overwrite
+from penstock.sources.arrival import number_places, with_place
+from penstock.sources.tables import existing_input
 
 # RFC 4180 quoting, with white space kept and times in UTC to the microsecond.
 CSV_OPTIONS = {
@@ -21,12 +26,10 @@ CSV_OPTIONS = {
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file whose header differs from the others is an error; by default Spark would bind its
-# columns by position. Quoted line breaks are allowed, which makes each file one task's work.
-READ_OPTIONS = CSV_OPTIONS | {"enforceSchema": False, "multiLine": True}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
+Paths = str | list[str]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,45 +38,81 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
 
 
+def literal_path(uri: str) -> str:
+    """A file's address as Spark reports it, in the form that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _scans(
+    spark: SparkSession, paths: Paths, schema: StructType | None, infer_types: bool
+) -> list[DataFrame]:
+    """One scan for each kind of file: by its header, and by whether it quotes line breaks.
+
+    Spark binds all files of a scan to one header, and cannot split a file in which records may
+    span lines. A pass over the bare lines, which does split, therefore sorts the files first.
+    """
+    with existing_input(str(paths)):
+        lines = configure(spark).read.text(paths)
+    line = F.col("value")
+    opens_file = (F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")
+    facts = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64(line).alias("digest"),
+        F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
+        (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_partial"),
+    )
+    files = facts.groupBy("file").agg(
+        F.min_by("digest", "place").alias("header"), F.bool_or("is_partial").alias("spans_lines")
+    )
+    # This fetches the names of the files, which the application has listed already.
+    kinds = files.dropna().groupBy("header", "spans_lines").agg(F.array_agg("file").alias("files"))
+    found = sorted((sorted(kind.files), kind.spans_lines) for kind in kinds.collect())
+
+    def scan(names: list[str], spans_lines: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=spans_lines)
+        own_paths = list(map(literal_path, names)) if len(found) > 1 else paths
+        return reader.csv(own_paths, schema, inferSchema=infer_types)
+
+    return [scan(*kind) for kind in found or [([], False)]]
+
+
+def _united(scans: list[DataFrame]) -> DataFrame:
+    """All rows by column name. A column whose inferred types do not go together becomes text."""
+    types = defaultdict(set)
+    for field in (field for scan in scans for field in scan.schema):
+        types[field.name].add(isinstance(field.dataType, NumericType) or field.dataType)
+    mixed = [name for name, found in types.items() if len(found) > 1]
+    aligned = [
+        scan.withColumns({n: F.col(quoted(n)).cast("string") for n in mixed if n in scan.columns})
+        for scan in scans
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), aligned)
+
+
 def read_csv(
     spark: SparkSession,
-    path: str,
+    paths: Paths,
     *,
     schema: StructType | None = None,
     infer_types: bool = False,
-    quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV files by their header: as text, with a given schema, or with inferred types.
+    """Read CSV files by their headers: as text, with a given schema, or with inferred types.
 
-    Inference costs an extra pass. Turn ``quoted_line_breaks`` off for very large files that
-    have none, so that Spark can split them among tasks.
+    Without a schema, files may order their columns differently or lack some. Large files are split
+    among tasks, except those with line breaks inside quotes. Inference costs an extra pass.
     """
-    reader = configure(spark).read.options(**READ_OPTIONS).option("multiLine", quoted_line_breaks)
-    if schema is not None:
-        reader = reader.schema(schema)
-    with existing_input(path):
-        return reader.option("inferSchema", infer_types).csv(path)
+    return _united(_scans(spark, paths, schema, infer_types))
 
 
-def with_arrival_order(scanned: DataFrame) -> DataFrame:
-    """Give freshly read rows a unique ``seq``: the files' own, or one by file name and line.
+def read_feed(
+    spark: SparkSession, paths: Paths, *, infer_types: bool = False, first_seq: int = 0
+) -> DataFrame:
+    """Like ``read_csv``, with each row's ``source_file`` and a unique ``seq``.
 
-    A derived ``seq`` always has the same order, but its values depend on how Spark packs files
-    into tasks. Store the rows before joining on it.
+    That is the files' own ``seq`` if all have one, and else follows file names and lines.
     """
-    if "seq" in scanned.columns:
-        return scanned.withColumn("seq", F.col("seq").cast("bigint"))
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    # The global window sees one row per input split, not one per reading.
-    rank = F.row_number().over(Window.orderBy("_split")).cast("bigint")
-    splits = overwrite(
-        scanned.select(split).distinct().withColumn("_offset", (rank - 1) * _ROWS_PER_TASK),
-        scratch_path(scanned.sparkSession, "splits"),
-    )
-    line = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    return (
-        scanned.select("*", split, line.alias("_line"))
-        .join(join_side(splits.rows, splits.row_count), "_split")
-        .withColumn("seq", F.col("_offset") + F.col("_line"))
-        .drop("_split", "_offset", "_line")
-    )
+    source = F.col("_metadata.file_path")
+    scans = [s.withColumn("source_file", source) for s in _scans(spark, paths, None, infer_types)]
+    if all("seq" in scan.columns for scan in scans):
+        return _united(scans).withColumn("seq", F.col("seq").cast("bigint"))
+    return number_places(_united(list(map(with_place, scans))), "seq", first_seq)

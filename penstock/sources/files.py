@@ -14,7 +14,8 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class at once takes one call to the JVM, and not one for each part of the name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +25,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -64,21 +73,10 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder:
-    """A new, uniquely named folder under ``spark.checkpoint.dir``."""
-
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self.path = f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-        self._filesystem, self._location = _resolve(spark, self.path)
-        self._filesystem.mkdirs(self._location)
-
-    def expire_with_application(self) -> None:
-        """Have the folder removed when this application ends."""
-        self._filesystem.deleteOnExit(self._location)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """The path of a new shared folder that lasts as long as this application."""
-    folder = ScratchFolder(spark, purpose)
-    folder.expire_with_application()
-    return folder.path
+    """The path of a new folder under ``spark.checkpoint.dir`` that goes with this application."""
+    path = f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path

@@ -5,7 +5,7 @@ Both assume one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -13,105 +13,159 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from penstock.functions.times import among_days
-from penstock.sources.files import ScratchFolder, exists, read_note, write_note
+from penstock.sources.files import exists, move, read_note, write_note
 from penstock.sources.tables import overwrite, small_table
 
+BUCKET = "site_bucket"
+
 
 class Staged(NamedTuple):
-    """The new contents of some days, written aside and waiting to replace the old."""
+    """The new contents of some folders, written aside and waiting to replace the old."""
 
     rows: DataFrame
-    days: set[date]
-    emptied_days: set[date]
-    folder: ScratchFolder
+    folders: set[str]
+    emptied_folders: set[str]
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with one folder per day, changed by replacing whole days.
+    """A table with a folder per day, or per day and bucket of sites, changed folder by folder.
 
-    Spark's overwrite of several partitions is not atomic. So new rows are first staged in the
-    shared scratch folder and noted as pending, and a restart repeats the overwrite from there.
+    New folders are written once, under ``_staging`` in the table itself, and noted as pending. They
+    are then renamed into place, which a restart can finish. The folders that they replace are kept
+    under ``_replaced``, for the owner to inspect or expire; nothing here deletes them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     day_column: str
+    site_buckets: int | None = None
+
+    @property
+    def _partition_columns(self) -> dict[str, str]:
+        return {self.day_column: "date"} | ({BUCKET: "int"} if self.site_buckets else {})
+
+    @property
+    def _full_schema(self) -> str:
+        return ", ".join([self.schema, *map(" ".join, self._partition_columns.items())])
+
+    def placed(self, rows: DataFrame, day: Column) -> DataFrame:
+        """Add the columns that decide each row's folder."""
+        rows = rows.withColumn(self.day_column, day)
+        if self.site_buckets:
+            rows = rows.withColumn(BUCKET, F.pmod(F.hash("site_id"), F.lit(self.site_buckets)))
+        return rows
+
+    def folder(self) -> Column:
+        """The folder of a placed row, relative to the table."""
+        names = (F.concat(F.lit(f"{n}="), F.col(n).cast("string")) for n in self._partition_columns)
+        return F.concat_ws("/", *names)
+
+    def day_folder(self, day: date | str) -> str:
+        """The folder of a whole day, relative to the table."""
+        return f"{self.day_column}={day}"
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some days without touching the other folders."""
-        schema = f"{self.schema}, {self.day_column} date"
-        if not exists(self.spark, self.path):
-            return small_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if days is None else rows.where(among_days(F.col(self.day_column), days))
+        """All rows, or those of some days without even listing the others."""
+        return self._scan(self.path, [""] if days is None else map(self.day_folder, days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders, which need not exist."""
+        days = {folder.partition("/")[0] for folder in folders}
+        return self._scan(self.path, days).where(self.folder().isin(sorted(folders)))
+
+    def replaced_by(self, change: str) -> DataFrame:
+        """What the folders of a finished change held before it."""
+        return self._scan(self._own_path("_replaced", change), [""])
+
+    def last_change(self) -> str | None:
+        """The name of the last rebuild or commit, which is completed if it was interrupted."""
+        pending = read_note(self.spark, self._pending_path)
+        if pending is None:
+            return None
+        if pending["site_buckets"] != self.site_buckets:
+            raise ValueError(f"{self.path} was built with {pending['site_buckets']} site buckets")
+        if self.folders_changed_by(pending["change"]) is None:
+            self._publish(pending)
+        return pending["change"]
 
     def has_finished(self, change: str) -> bool:
         """Whether the named change is in the table. Completes an interrupted change first."""
-        pending = read_note(self.spark, self._pending_path)
-        if pending and self.days_changed_by(pending["change"]) is None:
-            self._replace_days(self.spark.read.parquet(pending["staged_at"]), pending)
-        return self.days_changed_by(change) is not None
+        self.last_change()
+        return self.folders_changed_by(change) is not None
 
-    def days_changed_by(self, change: str) -> list[date] | None:
-        """The days that a finished change replaced, or None if it has not finished."""
+    def folders_changed_by(self, change: str) -> list[str] | None:
+        """The folders that a finished change wrote or emptied, or None if it has not finished."""
         note = read_note(self.spark, self._record_path(change))
-        return None if note is None else [date.fromisoformat(day) for day in note["days"]]
+        return None if note is None else note["folders"]
 
-    def record(self, change: str, days: Collection[date | str]) -> None:
+    def record(self, change: str, folders: Collection[str]) -> None:
         """Note that a change has finished."""
-        write_note(self.spark, self._record_path(change), {"days": sorted(map(str, days))})
+        write_note(self.spark, self._record_path(change), {"folders": sorted(folders)})
 
     def write_day(self, day: date | str, rows: DataFrame) -> None:
-        """Replace one day with rows that do not depend on the table itself."""
-        folder = f"{self.path}/{self.day_column}={day}"
+        """Replace one day of a table without buckets, with rows that do not depend on the table."""
+        folder = f"{self.path}/{self.day_folder(day)}"
         rows.drop(self.day_column).write.mode("overwrite").parquet(folder)
 
     def rebuild(self, change: str, rows: DataFrame) -> None:
-        """Replace the whole table, and its record of changes, without staging."""
-        stored = overwrite(rows, self.path, self._days_written(), partition_by=self.day_column)
-        self.record(change, stored.metrics["days"])
+        """Replace the whole table, and its record of changes, with placed rows. None is staged."""
+        written = self._write(rows, self.path)
+        self.commit(change, Staged(rows, written, set()))
 
-    def stage(self, rows: DataFrame, days: Collection[date]) -> Staged:
-        """Write aside all the rows that the given days are to hold."""
-        folder = ScratchFolder(self.spark, "staged-days")
-        stored = overwrite(rows, folder.path, self._days_written())
-        emptied = set(days) - set(map(date.fromisoformat, stored.metrics["days"]))
-        return Staged(stored.rows, set(days), emptied, folder)
+    def stage(self, change: str, rows: DataFrame, folders: Collection[str]) -> Staged:
+        """Write aside all the placed rows that the given folders are to hold."""
+        staging = self._own_path("_staging", change)
+        written = self._write(rows, staging)
+        return Staged(self._scan(staging, [""]), set(folders), set(folders) - written)
 
     def commit(self, change: str, staged: Staged) -> None:
-        """Replace the staged days and record the change as finished."""
+        """Put the staged folders in place and record the change as finished."""
         pending = {
             "change": change,
-            "staged_at": staged.folder.path,
-            "days": sorted(map(str, staged.days)),
-            "emptied_days": sorted(map(str, staged.emptied_days)),
+            "site_buckets": self.site_buckets,
+            "folders": sorted(staged.folders),
+            "emptied_folders": sorted(staged.emptied_folders),
         }
         write_note(self.spark, self._pending_path, pending)
-        self._replace_days(staged.rows, pending)
-        staged.folder.expire_with_application()
-
-    def _days_written(self) -> dict[str, Column]:
-        # As text, because observed dates pass through Java's older calendar and could shift.
-        return {"days": F.collect_set(self.day_column).cast("array<string>")}
-
-    def _replace_days(self, rows: DataFrame, pending: dict) -> None:
-        # A dynamic overwrite leaves alone the days for which it has no rows.
-        for day in pending["emptied_days"]:
-            self.write_day(day, rows.limit(0))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.day_column).parquet(self.path)
-        self.record(pending["change"], pending["days"])
+        self._publish(pending)
+
+    def _scan(self, root: str, folders: Iterable[str]) -> DataFrame:
+        paths = [path for name in folders if exists(self.spark, path := f"{root}/{name}")]
+        if not paths:
+            return small_table(self.spark, self._full_schema)
+        return self.spark.read.schema(self._full_schema).option("basePath", root).parquet(*paths)
+
+    def _write(self, rows: DataFrame, root: str) -> set[str]:
+        fields = StructType.fromDDL(self._full_schema)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        folders = {"folders": F.collect_set(self.folder())}
+        stored = overwrite(typed, root, folders, partition_by=list(self._partition_columns))
+        return set(stored.metrics["folders"])
+
+    def _publish(self, pending: dict) -> None:
+        change, emptied = pending["change"], set(pending["emptied_folders"])
+        for folder in pending["folders"]:
+            live, staged = f"{self.path}/{folder}", f"{self._own_path('_staging', change)}/{folder}"
+            is_waiting = exists(self.spark, staged)
+            if (is_waiting or folder in emptied) and exists(self.spark, live):
+                move(self.spark, live, f"{self._own_path('_replaced', change)}/{folder}")
+            if is_waiting:
+                move(self.spark, staged, live)
+        self.record(change, pending["folders"])
+
+    def _own_path(self, area: str, change: str) -> str:
+        return f"{self.path}/{area}/change-{quote(change, safe='')}"
 
     @property
     def _pending_path(self) -> str:
         return f"{self.path}/_changes/pending.json"
 
     def _record_path(self, change: str) -> str:
-        return f"{self.path}/_changes/finished-{quote(change, safe='')}.json"
+        return f"{self._own_path('_changes', change)}.json"
 
 
 class Snapshot(NamedTuple):

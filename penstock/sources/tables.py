@@ -39,10 +39,15 @@ def existing_input(path: str) -> Iterator[None]:
         raise
 
 
+def read_stored(spark: SparkSession, path: str, table_format: str) -> DataFrame:
+    """Read a file or folder, which must exist, in the format that it was written in."""
+    with existing_input(path):
+        return configure(spark).read.load(path, table_format)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, which must exist."""
-    with existing_input(path):
-        return configure(spark).read.parquet(path)
+    return read_stored(spark, path, "parquet")
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +67,7 @@ def overwrite(
     path: str,
     metrics: dict[str, Column] | None = None,
     *,
-    partition_by: str | None = None,
+    partition_by: list[str] | None = None,
     table_format: str = "parquet",
 ) -> Stored:
     """Replace a folder's data and schema. Counts and metrics come from the same pass."""

@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from penstock.plans.bronze import RAW_SCHEMA, as_received, with_audit_columns
-from penstock.session import configure
-from penstock.sources.csv_files import READ_OPTIONS
-from penstock.streaming.job import LiveJob
+from penstock.operators.guards import require_columns
+from penstock.plans.bronze import RAW_SCHEMA, landed
+from penstock.schema import AUDIT_COLUMNS, GATE_REQUIRED
+from penstock.sources.csv_files import literal_path, read_feed
+from penstock.sources.files import read_note, write_note
+from penstock.sources.tables import small_table
+from penstock.streaming.job import LiveJob, file_stream
+
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def csv_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensor CSV files that appear in a folder or below it. Each header is checked."""
-    reader = configure(spark).readStream.schema(RAW_SCHEMA).options(**READ_OPTIONS)
-    return reader.option("recursiveFileLookup", True).csv(folder)
+    """The address of each non-empty ``file`` that appears in a folder or below it."""
+    listing = file_stream(spark, folder, "binaryFile", _LISTING_SCHEMA)
+    return listing.where("length > 0").select(F.col("_metadata.file_path").alias("file"))
 
 
 class LiveBronze(LiveJob):
-    """Appends every row of a file stream to Bronze exactly once, with audit columns."""
+    """Appends every row of the files of a ``csv_stream`` to Bronze once, with audit columns.
+
+    Each batch is read like a batch load: by header, and with large files split among tasks. It is
+    then brought to ``RAW_SCHEMA``. Rows without a ``seq`` are numbered after all earlier batches.
+    """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = as_received(with_audit_columns(stream)).writeStream
-        return writer.format("parquet").option("path", f"{self.path}/bronze")
+        return stream.writeStream.foreachBatch(self._land)
+
+    def _note_path(self, batch_id: int) -> str:
+        return f"{self.path}/next_seq/{batch_id % 2}.json"
+
+    def _land(self, files: DataFrame, batch_id: int) -> None:
+        note = read_note(self.spark, self._note_path(batch_id)) or {"seq": 0}
+        if paths := [literal_path(row.file) for row in files.collect()]:
+            rows = landed(read_feed(self.spark, paths, first_seq=note["seq"]))
+            require_columns(rows, GATE_REQUIRED, f"Batch {batch_id}")
+            declared, observation = small_table(self.spark, RAW_SCHEMA), Observation()
+            rows = declared.unionByName(rows, allowMissingColumns=True)
+            rows = rows.observe(observation, (F.max("seq") + 1).alias("seq"))
+            self._append("bronze", rows.select(*declared.columns, *AUDIT_COLUMNS), batch_id)
+            note = {"seq": max(note["seq"], observation.get["seq"] or 0)}
+        write_note(self.spark, self._note_path(batch_id + 1), note)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""

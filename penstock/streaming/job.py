@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from penstock.session import configure
 
+BATCH_BYTES_SETTING = "spark.penstock.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
 
 class LiveJob(ABC):
     """A streaming job that keeps its checkpoint, state and output under one shared folder.
@@ -48,10 +51,18 @@ class LiveJob(ABC):
         return self.spark.read.parquet(f"{self.path}/{table}").drop("batch_id")
 
 
+def file_stream(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str
+) -> DataFrame:
+    """The files that appear in a folder or below it. A backlog is taken in bounded batches."""
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    return reader.load(folder, file_format, schema)
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear in a folder or below it."""
-    reader = configure(spark).readStream.schema(schema)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    """The rows of the Parquet files that appear in a folder or below it."""
+    return file_stream(spark, folder, "parquet", schema)
 
 
 @contextmanager

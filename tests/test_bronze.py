@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from penstock.plans import bronze, feeds
+from penstock.plans import bronze, compaction, feeds
 from penstock.plans.silver import type_readings
 from penstock.queries.inputs import load_feed
 from penstock.schema import READING_FIELDS
-from penstock.sources.csv_files import write_csv
+from penstock.sources.csv_files import read_feed, write_csv
 from penstock.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.samples import DAY_MINUTES, message, messages
@@ -54,10 +54,47 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert [types[name] for name in READING_FIELDS[:3]] == ["string", "timestamp", "double"]
 
 
-def test_files_with_different_headers_are_not_misread(spark, tmp_path):
-    write_files(tmp_path, a="seq,site_id,level_m\n1,A,1.5\n", b="seq,level_m,site_id\n2,1.5,B\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ingest(spark, tmp_path)
+def test_files_with_different_headers_load_by_name(spark, tmp_path):
+    texts = {
+        "a": "seq,site_id,level_m\n1,A,1.5\n",
+        "b [1] {%20}": "seq,level_m,site_id\n2,2,7\n",
+        "c": '\nsite_id,seq\n"C\nD",3\n',
+        "d": "",
+    }
+    write_files(tmp_path, **texts)
+    landed = ingest(spark, tmp_path).select("seq", "site_id", "level_m")
+    assert_rows(landed, [(1, "A", "1.5"), (2, "7", "2"), (3, "C\nD", None)])
+    typed = ingest(spark, tmp_path, infer_types=True).select("seq", "site_id", "level_m")
+    assert_rows(typed, [(1, "A", 1.5), (2, "7", 2.0), (3, "C\nD", None)])
+
+
+def test_a_large_file_is_split_unless_it_quotes_line_breaks(spark, tmp_path, small_splits):
+    lines = "".join(f'{line:04},"a,""b""",5" pipe\r\n' for line in range(400))
+    write_files(tmp_path, a=f"site_id,x,y\r\n{lines}", b=f'site_id,x,y\r\n{lines}9",,"c\nd"')
+    rows = read_feed(spark, f"{tmp_path}/csv").withColumn("task", F.spark_partition_id()).toPandas()
+    plain, broken = (part for _, part in rows.sort_values("seq").groupby("source_file"))
+    assert plain.task.nunique() > 5 and broken.task.nunique() == 1
+    assert list(plain.site_id) == [f"{line:04}" for line in range(400)]
+    assert set(zip(plain.x, plain.y)) == {('a,"b"', '5" pipe')}
+    assert plain.seq.max() < broken.seq.min() and broken.y.iloc[-1] == "c\nd"
+
+
+def test_compaction_keeps_every_row_and_leaves_finished_dates_alone(spark, tmp_path, monkeypatch):
+    raw = messages(spark, *(message(seq, seq * 180) for seq in range(24))).repartition(4)
+    loads = bronze.BronzeLoads(spark, str(tmp_path))
+    loads.backfill(bronze.with_audit_columns(raw, F.lit("delivery")))
+    rows, files = rows_of(loads.table.read()), set(loads.table.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="do not hold"):
+        patch.setattr(compaction, "_checksum", id)
+        compaction.compact(loads)
+    assert set(loads.table.read().inputFiles()) == files
+
+    *closed, latest = sorted(compaction.compact(loads).collect())
+    assert [(day.closed, day.row_count, day.files_after) for day in closed] == [(True, 8, 1)] * 2
+    assert not latest.closed and latest.files_after == latest.files_before > 1
+    files = set(loads.table.read().inputFiles())
+    compaction.compact(loads)
+    assert set(loads.table.read().inputFiles()) == files and rows_of(loads.table.read()) == rows
 
 
 def test_every_site_can_be_read_back_from_its_own_folder(spark, tmp_path):

@@ -7,7 +7,7 @@ from penstock.plans.daily import DailyLake
 from penstock.schema import READING_FIELDS
 from tests.compare import rows_of
 from tests.samples import DAY_MINUTES as DAY
-from tests.samples import at, message, messages
+from tests.samples import MIXED_MESSAGES, at, message, messages
 
 READINGS = """
 PS1,2026-01-01 00:00:00,1.50,30.1,2.5,AUTO,north
@@ -29,6 +29,23 @@ def test_from_a_csv_file_to_the_star_schema(spark, small_dir, tmp_path, capsys):
     assert "|readings|3|3|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_plain_table_goes_through_the_gate_and_orc_silver_to_gold(spark, small_dir, tmp_path):
+    plain, gated, silver = (f"{tmp_path}/{name}" for name in ("plain", "gated", "silver"))
+    messages(spark, *MIXED_MESSAGES).select(*READING_FIELDS).write.parquet(plain)
+    main(["gate", plain, "--format=parquet", f"--output={gated}"])
+    passed, rejected = (spark.read.parquet(f"{gated}/readings/{n}") for n in ("passed", "rejected"))
+    assert rows_of(passed, "level_m") == [(1.2,), (1.5,), (1.6,), (2.0,), (3.0,)]
+    assert rows_of(rejected.where("site_id = 'B'"), "failed_rules") == [(["duplicate_reading"],)]
+
+    main(["silver", f"{gated}/readings/passed", silver, "--format=orc"])
+    register = f"{small_dir}/site_register.parquet"
+    main(["gold", silver, register, f"{tmp_path}/gold", "--silver-format=orc"])
+    main(["risk", silver, f"{tmp_path}/risk", "--silver-format=orc"])
+    assert spark.read.parquet(f"{tmp_path}/gold/fact_readings").count() == 4
+    scores = rows_of(spark.read.parquet(f"{tmp_path}/risk"), "site_id", "risk_score")
+    assert scores == [("A", 0), ("A", 0), ("B", 10)]
+
+
 def test_daily_loads_and_a_withdrawal_reach_every_layer(spark, tmp_path):
     raw, path = f"{tmp_path}/messages", f"{tmp_path}/lake"
     bad = [message(2, 70, 1.0, source="radio/1"), message(3, 15, 2.4, source="radio/1")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from penstock.operators.rules import apply_rules
 from penstock.plans.gates import READINGS_GATE, STATIONS_GATE, run_quality_gates, summary_table
+from penstock.plans.silver import silver_readings
 from penstock.sources.csv_files import write_csv
 from penstock.sources.tables import load_table, small_table
 from tests.compare import assert_rows, rows_of
@@ -75,6 +76,16 @@ def test_a_rule_that_gives_null_has_failed(spark):
     assert apply_rules(rows, {}).where("passed").count() == 3
 
 
+def test_stored_rows_without_seq_are_taken_by_file_and_row(spark, tmp_path):
+    plain = messages(spark, *MIXED_MESSAGES).drop("seq", "received_at")
+    plain.coalesce(1).write.option("maxRecordsPerFile", 13).parquet(f"{tmp_path}/plain")
+    stored = spark.read.parquet(f"{tmp_path}/plain")
+    assert READINGS_GATE.report(stored) == READINGS_GATE.report(messages(spark, *MIXED_MESSAGES))
+    assert rows_of(silver_readings(stored).rows.where("site_id = 'B'"), "level_m") == [(3.0,)]
+    with pytest.raises(ValueError, match="need a seq column"):
+        READINGS_GATE.report(plain)
+
+
 def test_the_entry_point_gates_files_in_their_own_order(spark, tmp_path):
     csv_path, stations_path = f"{tmp_path}/csv", f"{tmp_path}/stations"
     write_csv(messages(spark, *MIXED_MESSAGES).drop("seq", "received_at"), csv_path)

@@ -34,6 +34,17 @@ def test_a_second_build_replaces_the_star_and_faults_are_found(spark, small_dir,
         check_star(broken)
 
 
+def test_a_failed_check_leaves_the_old_star_in_place(spark, small_dir, tmp_path, monkeypatch):
+    register = load_table(spark, small_dir, "site_register")
+    silver = silver_readings(messages(spark, *MIXED_MESSAGES)).rows
+    old = build_star(silver, register, str(tmp_path))
+    old_files = set(tmp_path.rglob("*"))
+    monkeypatch.setattr("penstock.plans.star.event_dimension", lambda _: old.dim_event.limit(0))
+    with pytest.raises(ValueError, match="event_key"):
+        build_star(silver, register, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == old_files
+
+
 def test_a_refresh_resumes_at_the_first_unfinished_layer(spark, tmp_path):
     csv_path, lake = f"{tmp_path}/csv", tmp_path / "lake"
     write_csv(messages(spark, *MIXED_MESSAGES), csv_path)

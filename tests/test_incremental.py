@@ -1,18 +1,25 @@
 """Merges, withdrawals and restarts of stored tables."""
 
+import itertools
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from penstock.plans import incremental
 from penstock.plans.bronze import BronzeLoads, with_audit_columns
 from penstock.plans.corrections import withdraw_load
 from penstock.plans.incremental import HourlyRiskTable, SilverTable
 from penstock.plans.silver import FLAGGED_COLUMNS, silver_readings
 from penstock.plans.sites import SiteHistory
-from penstock.sources.restartable import DailyTable, SnapshotTable
-from penstock.sources.tables import small_table
+from penstock.queries import upkeep
+from penstock.queries.inputs import load_raw
+from penstock.sources import files, restartable
+from penstock.sources.restartable import SnapshotTable
+from penstock.sources.tables import load_table, small_table
+from penstock.sources.uploads import accepted_records
 from tests.compare import assert_rows, rows_of
 from tests.samples import DAY_MINUTES as DAY
 from tests.samples import at, message, messages
@@ -32,10 +39,10 @@ def test_merges_correct_neighbours_on_far_days_and_leave_other_days_alone(spark,
     ]
     silver = SilverTable(spark, str(tmp_path))
     assert silver.merge("first", messages(spark, *loads[0]))
-    untouched = set((tmp_path / "reading_date=2026-01-07").iterdir())
+    untouched = set((tmp_path / "reading_date=2026-01-07").rglob("*"))
     assert silver.merge("second", messages(spark, *loads[1]))
     assert_equals_full_build(spark, silver, loads[0] + loads[1])
-    assert set((tmp_path / "reading_date=2026-01-07").iterdir()) == untouched
+    assert set((tmp_path / "reading_date=2026-01-07").rglob("*")) == untouched
 
     assert not silver.merge("second", messages(spark, *loads[1]))
     assert silver.merge("first again", messages(spark, *loads[0]))
@@ -72,22 +79,98 @@ def test_merges_cope_with_clocks_at_the_ends_of_the_calendar(spark, tmp_path):
     assert_equals_full_build(spark, silver, first + second + third)
 
 
-def test_a_merge_that_stops_half_way_through_its_overwrite_is_completed(
-    spark, tmp_path, monkeypatch
+@pytest.mark.parametrize("moves_done", [0, 1, 3, 5])
+def test_a_merge_that_stops_half_way_is_completed_without_its_scratch_folder(
+    spark, tmp_path, monkeypatch, moves_done
 ):
-    def lose_a_day_and_stop(self, rows, pending):
-        self.write_day(date(2026, 1, 1), rows.limit(0))
-        raise KeyboardInterrupt
+    allowed, move = iter(range(moves_done)), restartable.move
 
-    first, second = [message(1, 0), message(2, DAY)], [message(3, 15, 3.0)]
-    SilverTable(spark, str(tmp_path)).rebuild("first", messages(spark, *first))
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    loads = [message(1, 0), message(2, DAY)], [message(3, 15, 3.0)], [message(4, 20, 0.5)]
+    path, scratch = f"{tmp_path}/silver", tmp_path / "scratch"
+    SilverTable(spark, path).rebuild("first", messages(spark, *loads[0]))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DailyTable, "_replace_days", lose_a_day_and_stop)
-        SilverTable(spark, str(tmp_path)).merge("second", messages(spark, *second))
+        patch.setattr(restartable, "move", move_or_stop)
+        patch.setattr(files, "_scratch_root", lambda _: str(scratch))
+        SilverTable(spark, path).merge("second", messages(spark, *loads[1]))
+    scratch.rename(tmp_path / "unreachable")
+
+    restarted = SilverTable(spark, path)
+    assert not restarted.merge("second", messages(spark, *loads[1]))
+    assert_equals_full_build(spark, restarted, loads[0] + loads[1])
+    restarted.merge("third", messages(spark, *loads[2]))
+    assert_equals_full_build(spark, restarted, sum(loads, []))
+
+
+def test_one_late_row_costs_one_site_day_and_one_folder(spark, tmp_path, monkeypatch):
+    places = itertools.product("ABCDEFGH", range(0, 6 * DAY, 360))
+    history = [message(seq, minutes, site=site) for seq, (site, minutes) in enumerate(places)]
+    silver = SilverTable(spark, f"{tmp_path}/silver")
+    hourly = HourlyRiskTable(silver, f"{tmp_path}/hourly")
+    silver.rebuild("first", messages(spark, *history))
+    hourly.rebuild("first")
+
+    inputs = {}
+
+    def watch(owner, name):
+        function = getattr(owner, name)
 
-    restarted = SilverTable(spark, str(tmp_path))
-    restarted.merge("second", messages(spark, *second))
-    assert_equals_full_build(spark, restarted, first + second)
+        def watched(rows):
+            days = {day for path in rows.inputFiles() for day in re.findall("date=(.+?)/", path)}
+            inputs[name] = days, rows_of(rows.groupBy("site_id").count())
+            return function(rows)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(incremental.Timeline, "of")
+    watch(incremental, "hourly_risk")
+    late, old_files = message(999, 3 * DAY + 10, 2.5), set(silver.table.read().inputFiles())
+    hourly.apply_delivery("late", messages(spark, late))
+    monkeypatch.undo()
+
+    assert inputs["of"] == ({"2026-01-03", "2026-01-04"}, [("A", 9)])
+    assert inputs["hourly_risk"] == ({"2026-01-04"}, [("A", 3)])
+    [folder] = silver.table.folders_changed_by("late")
+    assert all(folder in path for path in old_files ^ set(silver.table.read().inputFiles()))
+    assert not list(tmp_path.glob("silver/_staging/**/*.parquet"))
+    assert_equals_full_build(spark, silver, [*history, late])
+    with pytest.raises(ValueError, match="4 site buckets"):
+        SilverTable(spark, f"{tmp_path}/silver", site_buckets=9).merge("next", messages(spark))
+
+
+def test_uploads_fill_gaps_and_yield_to_the_main_feed(spark, tmp_path, caplog):
+    def uploads(*rows):
+        records = messages(spark, *rows).withColumnRenamed("seq", "file_id")
+        return records.withColumn("record_no", F.lit(1))
+
+    def stored():
+        return rows_of(silver.table.read(), "site_id", "timestamp", "file_id", "level_change_m")
+
+    silver = SilverTable(spark, str(tmp_path))
+    silver.rebuild("main", messages(spark, message(1, 0, 1.0), message(2, 30, 2.5)))
+    records = [message(7, 30, 9), message(7, 15, -1), message(9, 15, 9), message(8, 15, 2.25)]
+    with caplog.at_level("INFO", "penstock"):
+        silver.backfill("uploads", uploads(*records, message(9, 0, site="B")))
+    assert "Inserted 2 records and left out 3" in caplog.text
+    first, other_site = ("A", at(0), None, None), ("B", at(0), 9, None)
+    expected = [first, ("A", at(15), 8, 1.25), ("A", at(30), None, 0.25), other_site]
+    assert stored() == expected
+    silver.backfill("again", uploads(*records, message(1, 15, 0)))
+    assert stored() == expected
+    silver.merge("late", messages(spark, message(3, 15, 1.5)))
+    assert stored() == [first, ("A", at(15), None, 0.5), ("A", at(30), None, 1.0), other_site]
+
+
+def test_the_backfill_equals_a_build_with_the_uploads_last(spark, data_dir):
+    records = accepted_records(load_table(spark, data_dir, "scada_files"))
+    arrivals = load_raw(spark, data_dir).unionByName(records, allowMissingColumns=True)
+    ranked = arrivals.withColumn("seq", F.struct("file_id", "record_no", "seq"))
+    found = upkeep.silver_backfill(spark, data_dir)
+    assert_rows(found, rows_of(silver_readings(ranked).rows, *found.columns))
 
 
 def test_a_late_reading_can_lower_the_score_of_a_later_hour(spark, tmp_path):

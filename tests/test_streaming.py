@@ -4,6 +4,7 @@ import pytest
 
 from penstock.models.forest import Forecaster
 from penstock.plans.bronze import MESSAGE_SCHEMA
+from penstock.schema import READING_FIELDS
 from penstock.sources.csv_files import write_csv
 from penstock.sources.station_json import RESPONSE_SCHEMA
 from penstock.sources.tables import small_table
@@ -39,6 +40,17 @@ def forget_last_commit(tmp_path):
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def test_bronze_numbers_and_splits_files_of_seven_columns(spark, tmp_path, small_splits):
+    for name, columns in (("z", READING_FIELDS), ("a", READING_FIELDS[::-1])):
+        rows = messages(spark, *(message(0, 0, site=f"{name}{n:02}") for n in range(99)))
+        write_csv(rows.select(*columns).coalesce(1), f"{tmp_path}/in/{name}")
+        job = LiveBronze(spark, f"{tmp_path}/job")
+        job.start(csv_stream(spark, f"{tmp_path}/in")).awaitTermination()
+    sites = [site for _, site in sorted(rows_of(job.read(), "seq", "site_id"))]
+    assert sites == [f"{name}{n:02}" for name in "za" for n in range(99)]
+    assert len(job.read().inputFiles()) > 4
+
+
 def test_bronze_picks_up_files_that_came_during_a_stop(spark, tmp_path):
     for seq in (1, 2):
         write_csv(messages(spark, message(seq, 0)).drop("received_at"), f"{tmp_path}/in/{seq}")
