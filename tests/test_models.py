@@ -1,12 +1,12 @@
 """The models, by held-out accuracy and against exact computation."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from penstock.models import clusters, maintenance
+from penstock.models import clusters, diagnosis, maintenance
 from penstock.models.forest import Forecaster
 from penstock.queries import models
 from penstock.queries.inputs import load_silver
@@ -133,3 +133,16 @@ def test_as_many_clusters_are_used_as_there_are_shapes(spark, shapes):
     found = clusters.cluster_profiles(profiles)
     assert found.count() == len(rows)
     assert found.select("cluster").distinct().count() == shapes
+
+
+def test_fault_types_are_told_apart(spark, large_dir):
+    found = models.fault_type_diagnosis(spark, large_dir).toPandas()
+    labelled = found[found.fault_type.isin(diagnosis.FAULT_TYPES)]
+    recalls = (labelled.fault_type == labelled.predicted_type).groupby(labelled.fault_type).mean()
+    assert len(recalls) == 4 and recalls.mean() >= 0.6
+    assert found.report_id.is_unique and found.score.between(0, 1).all()
+
+
+def test_no_diagnosis_is_made_without_training(spark, small_dir):
+    found = models.fault_type_diagnosis(spark, small_dir, datetime(1999, 1, 1))
+    assert rows_of(found.select("predicted_type", "score").distinct()) == [(None, None)]
