@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,3 +107,19 @@ def orphan_counts(children: Mapping[str, DataFrame], parent: DataFrame, key: str
         )
 
     return reduce(DataFrame.union, [check(*child) for child in children.items()]).fillna(0)
+
+
+def site_accounts(
+    passed: DataFrame, rejected: DataFrame, silver: DataFrame, hourly: DataFrame
+) -> DataFrame:
+    """Per site as the gate reads it: its rows at each step, and its events and worst score."""
+    one, site = F.lit(1), missing_to_null("site_id").alias("site_id")
+    steps = [
+        passed.select(site, one.alias("passed_rows")),
+        rejected.select(site, one.alias("rejected_rows")),
+        silver.select(site, one.alias("silver_rows")),
+        hourly.select(site, "rapid_rises", "possible_failures", "risk_score"),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:-1]]
+    return rows.groupBy("site_id").agg(*sums, F.max("risk_score").alias("risk_score"))
