@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from penstock.llm.license_templates import TEMPLATES, Template
 from penstock.llm.texts import document_key, whole_text
-from penstock.operators.layout import join_side
+from penstock.operators.layout import evaluate_once, join_side
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -61,7 +61,9 @@ def _diagonals(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     hit = F.struct("at", "template_at", F.concat_ws(" ", *_gram(size)).alias("found"), "expected")
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
     hits = _with_places(texts, size).join(grams, "gram_hash")
-    return hits.groupBy("key", "template", diagonal).agg(F.collect_set(hit).alias("hits"))
+    # Built inside the aggregation, each hit would drag all its text's words through the sort.
+    hits = evaluate_once(hits.select("key", "template", diagonal, hit.alias("hit")), "hit")
+    return hits.groupBy("key", "template", "diagonal").agg(F.collect_set("hit").alias("hits"))
 
 
 def _merge_neighbours(diagonals: DataFrame, size: int, max_drift: int) -> DataFrame:
