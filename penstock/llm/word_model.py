@@ -68,7 +68,8 @@ def score_words(docs: DataFrame, model: WordModel, frequent_words: int = 500_000
     """
     short = model.counts.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
     frequent = short.orderBy(F.desc("n")).limit(frequent_words).toArrow()
-    known_words, known_logs = frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 1)
+    known_words = frequent["word"].combine_chunks()
+    known_logs = np.log10(frequent["n"].to_numpy() + 1)
 
     def score_frequent(texts: pa.Array) -> dict:
         words, owners = lower_words(texts)

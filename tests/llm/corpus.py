@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ ODD_TEXTS = [
     "One",
     "two  words",
     "12 345 !!! ###",
-    "a\x00b\x1cc\x85d\xa0e f",
-    "ΟΔΟΣ İstanbul Straße É é K 日本語 🌊",
+    "a\x00b\x1cc\x85d\xa0e\u2028f",
+    "ΟΔΟΣ İstanbul Straße É e\u0301 \u212a 日本語 🌊",
     "it's <|endoftext|> THEY'RE<|startoftext|>x <|ENDOFTEXT|>",
     "same line\nsame line\n\n \nsame line \nsame line",
     "x" * 30_000,
@@ -46,7 +47,7 @@ ODD_TEXTS = [
 ]
 # After the odd texts: a repeated row, an id with two texts, and a row without an id.
 ODD_ROWS = [
-    *((n, text, "aa" if n % 3 else None, "s" if n % 2 else None) for n, text in enumerate(ODD_TEXTS)),
+    *zip(count(), ODD_TEXTS, cycle([None, "aa", "aa"]), cycle([None, "s"])),
     *[(50, prose(1), "aa", "s")] * 2,
     (51, prose(2), "aa", "s"),
     (51, prose(3, lang="bb"), "bb", "t"),

@@ -130,7 +130,7 @@ def test_without_training_all_tokens_are_equally_likely(odd_docs, no_docs, vocab
     assert rows_of(words.select("n_known", "log10_probability").distinct()) == [(0, 0.0)]
 
 
-def test_the_corpus_model_beats_subword_frequencies_on_held_out_texts(spark, medium_dir, vocabulary):
+def test_the_model_beats_subword_frequencies_on_held_out_texts(spark, medium_dir, vocabulary):
     found = queries.language_model_scores(spark, medium_dir).toPandas()
     texts = found.doc_id.map(dict(sql_rows("SELECT doc_id, text FROM documents", medium_dir)))
     expected = np.array(list(word_scores(texts, texts[~found.held_out])))

@@ -29,10 +29,11 @@ def extract(pages):
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<p> a \n\t<b>b</b>c<br>d&nbsp;e </p><P>&amp;lt; &#x1F30A; 1 < 2", "a bc d e\n\n&lt; 🌊 1 < 2"),
+        ("<p> a \n\t<b>b</b>c<br>d&nbsp;e </p><P>f", "a bc d e\n\nf"),
+        ("<p>&amp;lt; &#x1F30A; 1 < 2", "&lt; 🌊 1 < 2"),
         ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><p>a<!-- <p>b -->c", "ac"),
         ("<div title='a > b'>one<p>two</p>three<hr>four</div>", "one\n\ntwo\n\nthree\n\nfour"),
-        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "\n\n".join("abcde")),
+        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", "\n\n".join("abcde")),
         ("<article><p>See <a href=/x>this</a></p><p><a href=/y>Link</a></p>", "See this\n\nLink"),
         (f"<nav>{MENU}</nav><footer>{FILLER}</footer><div class='ad'>Buy</div>", ""),
         ("plain text", "plain text"),
@@ -47,7 +48,7 @@ def test_blocks(source, text):
     [
         "<header><h1>Site</h1></header><article>{}</article><aside>" + FILLER + "</aside>",
         "<div id=cookieBanner>Accept</div><main><div class='post post-17'>{}</div></main>",
-        "<article>{}<div class='share-bar'>Share</div><p class=advert>Buy<form>Mail</form></article>",
+        "<article>{}<div class='share-bar'>Share</div><p class=advert>Buy<form>Mail</form>",
         "<article>{}<section id=comments><article>" + FILLER + "</article></section></article>",
         "<article>{}<div hidden>x</div><svg><text>y</text></svg><button>Like</button>" + MENU,
         "<form><div class='page has-sidebar'><div class=content>{}</div><div class=sidebar>x</div>",
@@ -56,7 +57,8 @@ def test_blocks(source, text):
 )
 def test_furniture_is_left_out(layout):
     article = "<h1>Title</h1><p>The first paragraph.</p><section><p>And a second one.</p></section>"
-    assert on_its_own(layout.format(article)) == "Title\n\nThe first paragraph.\n\nAnd a second one."
+    text = on_its_own(layout.format(article))
+    assert text == "Title\n\nThe first paragraph.\n\nAnd a second one."
 
 
 def test_an_articles_own_header_gives_its_headline():
@@ -72,7 +74,7 @@ def test_broken_markup_is_read_in_linear_time():
 
 def test_the_host_outvotes_a_misleading_page(spark):
     def page(number, text, layout="c"):
-        return f"<div class='{layout}-{number}'><p>{text}</p></div><div class=x><p>{FILLER}</p></div>"
+        return f"<div class='{layout}-{number}'><p>{text}</p></div><div class=x>{FILLER}</div>"
 
     rows = [(n, f"https://A.example:8{n}/{n}", page(n, prose(n, 400))) for n in range(4)]
     rows += [(n, "http://a.example/more", page(n, prose(n, 400), "d")) for n in (4, 5)]

@@ -19,7 +19,7 @@ def unit(vectors):
 
 
 def recall(found, vectors, query_ids):
-    """The share of the true five nearest that were found. Ids are places, and scores are checked."""
+    """The share of the true five nearest that were found, whose scores must be exact."""
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -2)
     rows = rows_of(found, "query_id", "vec_id", "score")
