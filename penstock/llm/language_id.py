@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from penstock.llm.texts import byte_runs, whole_text, with_computed
+from penstock.llm.texts import byte_runs, in_small_batches, whole_text, with_computed
 
 UNDETERMINED = "und"
 
@@ -162,7 +162,7 @@ def _sample_passages(labelled: DataFrame, passages: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows)
 
     texts = labelled.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("text"))
-    usable = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    usable = in_small_batches(texts).where(F.col("lang").isNotNull() & (F.length("text") > 0))
     pooled = usable.mapInArrow(lowest_in_task, "lang string, order binary, passage binary")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "passage"))
     return pooled.distinct().withColumn("place", place).where(F.col("place") <= passages)

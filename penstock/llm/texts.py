@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Working memory is a multiple of this, or of the longest single value.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -71,6 +72,17 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send two slices at a time to Python, unless it has a limit of its own.
+
+    Spark's default batch is eight times that, and is held several times over outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+    return rows
+
+
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], dict], schema: str
 ) -> DataFrame:
@@ -91,4 +103,4 @@ def with_computed(
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
     result = computed(source)
-    return rows.withColumns({name: result[name] for name in fields.names})
+    return in_small_batches(rows).withColumns({name: result[name] for name in fields.names})

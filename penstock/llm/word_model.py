@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from penstock.llm.texts import (
     byte_runs,
     document_key,
+    in_small_batches,
     lower_words,
     offsets_of,
     whole_text,
@@ -52,7 +53,8 @@ def fit_word_model(docs: DataFrame) -> WordModel:
             yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "n"])
             yield pa.record_batch({"word": [END], "n": [len(batch)]})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n long")
+    texts = in_small_batches(docs).select(whole_text().alias("text"))
+    partial = texts.mapInArrow(count, "word string, n long")
     counts = materialise(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = F.sum(F.when(F.col("word") == END, F.col("n")))
     totals = counts.agg(F.sum("n"), F.count("*"), ends).first()
