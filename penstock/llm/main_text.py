@@ -12,9 +12,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from penstock.llm.page_layout import Page
-from penstock.llm.texts import byte_runs, with_computed
+from penstock.llm.texts import byte_runs, in_small_batches, with_computed
 from penstock.operators.layout import join_side
 from penstock.sources.tables import materialise
 
@@ -31,19 +32,27 @@ def _whole_html() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("html"), F.lit("")))
 
 
+def _ballot(html: str) -> tuple[int | None, bytes]:
+    """The path of a page's best container, and a digest of the text there."""
+    page = Page(html)
+    path = page.best_path()
+    return path, xxh64_digest(page.text_of(page.find(path)).encode())
+
+
 def elect_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
     """For each ``host_key``, the winning ``paths`` with the most votes first and ties by hash.
 
     A path wins with ``min_votes`` and ``min_share`` of its host's votes, so a host can have several
-    layouts. Copies of a page vote once. Pages without a host or without text do not vote.
+    layouts. Pages that find the same text share one vote, which stops both a mass of copies and a
+    long standing sidebar from winning. Pages without a host or without text do not vote.
     """
 
     def vote(sources: pa.Array) -> dict:
-        return {"path": [Page(html).best_path() for html in sources.to_pylist()]}
+        return dict(zip(("path", "finding"), zip(*map(_ballot, sources.to_pylist()))))
 
     voters = pages.select(_host_key().alias("host_key"), "html").where("host_key IS NOT NULL")
-    ballots = with_computed(voters, _whole_html(), vote, "path long")
-    votes = ballots.groupBy("host_key", "path").agg(F.count_distinct(F.xxhash64("html")).alias("n"))
+    ballots = with_computed(voters, _whole_html(), vote, "path long, finding binary")
+    votes = ballots.groupBy("host_key", "path").agg(F.count_distinct("finding").alias("n"))
     votes = materialise(votes, "path-votes").where("path IS NOT NULL")
     turnout = votes.groupBy("host_key").agg(F.sum("n").alias("turnout"))
     contenders = votes.where(F.col("n") >= min_votes).join(turnout, "host_key")
@@ -76,7 +85,8 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame) -> DataFrame:
             for run in byte_runs(sources):
                 yield pa.array(map(_extract, sources[run].to_pylist(), paths[run].to_pylist()))
 
-    rows = pages.drop("text", "by_consensus").select(
+    pages = in_small_batches(pages).drop("text", "by_consensus")
+    rows = pages.select(
         _host_key().alias("host_key"), _whole_html().alias("html"), F.struct("*").alias("row")
     )
     rows = rows.join(join_side(host_paths, host_paths.count()), "host_key", "left")

@@ -16,8 +16,8 @@ def _names(text: str) -> frozenset[str]:
 
 # Elements that hold blocks, elements that only end a block, and elements without an end tag.
 CONTAINER_TAGS = _names(
-    "article aside blockquote center details dialog div dl fieldset figure footer form header main"
-    " menu nav ol section table td th ul"
+    "article aside audio blockquote canvas center details dialog div dl fieldset figure footer form"
+    " header main menu nav object ol section table td template th ul video"
 )
 HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 BLOCK_TAGS = CONTAINER_TAGS | HEADING_TAGS | _names(
@@ -122,6 +122,8 @@ class Container:
     link_chars: int = 0
     links: int = 0
     has_headline: bool = False
+    has_prose: bool = False
+    has_clutter: bool = False
 
     def child(self, tag: str, traits: _Traits) -> Container:
         """A new container inside this one."""
@@ -131,9 +133,14 @@ class Container:
 
     @property
     def is_clutter(self) -> bool:
-        """Whether it is marked as furniture, or is a menu by being little but links."""
+        """Whether it is marked as furniture, is little but links, or only captions such things."""
+        if self.traits.is_furniture or self.traits.is_header:
+            return True
+        if self.has_headline and self.traits.bonus > 1:
+            return False
         is_menu = self.links >= 3 and self.link_chars >= 0.8 * self.chars
-        return self.traits.is_furniture or self.traits.is_suspect or is_menu
+        is_caption = self.has_clutter and not self.has_prose and not self.has_headline
+        return self.traits.is_suspect or is_menu or is_caption
 
     @property
     def score(self) -> float:
@@ -183,6 +190,7 @@ class Page:
             container.chars += size
             container.weight += size / 10 if self._in_link else size
             container.link_chars += size * self._in_link
+            container.has_prose |= size > 0 and not self._in_heading
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -236,7 +244,10 @@ class Page:
         self._open_tags[closed.tag] -= 1
         if closed.traits.is_header and parent.traits.bonus > 1:
             parent.has_headline |= closed.has_headline
-        if not closed.is_clutter:
+        if closed.is_clutter:
+            parent.has_clutter = True
+        else:
+            parent.has_prose |= closed.has_prose
             parent.weight += closed.weight * (1 if closed.tag in TEXT_TAGS else WRAPPER_SHARE)
             parent.chars += closed.chars
             parent.link_chars += closed.link_chars

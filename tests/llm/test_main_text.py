@@ -52,6 +52,8 @@ def test_blocks(source, text):
         "<article>{}<section id=comments><article>" + FILLER + "</article></section></article>",
         "<article>{}<div hidden>x</div><svg><text>y</text></svg><button>Like</button>" + MENU,
         "<form><div class='page has-sidebar'><div class=content>{}</div><div class=sidebar>x</div>",
+        "<div class='content sidebar-right'>{}<div><h3>See also</h3>" + MENU + "</div></div>",
+        "<main>{}<template><p>Row</p></template><video><p>Cannot play</p></video></main>",
         "<table><tr><td>" + MENU + "<td>{}<tr><td>Imprint</table>",
     ],
 )
@@ -90,6 +92,14 @@ def test_the_host_outvotes_a_misleading_page(spark):
     )
 
 
+def test_a_sidebar_that_outweighs_most_articles_gets_one_vote(spark):
+    texts = [prose(number, 600 if number < 2 else 10) for number in range(12)]
+    layout = "<div class=a>{}</div><div class=b>" + FILLER + "</div>"
+    rows = [(number, "http://a.example", layout.format(text)) for number, text in enumerate(texts)]
+    found = extract(small_table(spark, SCHEMA, rows))
+    assert_rows(found.select("page_id", "text"), enumerate(texts))
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "<p>no host"), (2, "::", None), (None, "http://a/", ""), (4, "//a", long)]
