@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penstock.llm.texts import byte_runs, lower_words, whole_text, with_computed
+from penstock.llm.texts import byte_runs, in_small_batches, lower_words, whole_text, with_computed
 from penstock.sources.tables import materialise
 
 SYMBOLS = b"#*$%&|<>"
@@ -30,6 +30,7 @@ CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symb
 SHARE_STEPS = 800
 # The words of each text share this much weight, so that a long text counts no more than a short.
 TEXT_WEIGHT = 1 << 20
+HEATS = 256
 
 VERDICT_SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -156,11 +157,24 @@ def _corpus_tallies(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     schema = "lang string, kind string, value string, texts long, weight long"
-    partial = texts.where(F.col("text") != "").mapInArrow(tally, schema)
+    partial = in_small_batches(texts).where(F.col("text") != "").mapInArrow(tally, schema)
     totals = [F.sum(name).alias(name) for name in ("texts", "weight")]
     return partial.groupBy("lang", "kind", "value").agg(*totals)
 
 
+def _leading(tallies: DataFrame, words: int) -> DataFrame:
+    """Drop the words that cannot be among a language's most widespread; keep all other tallies.
+
+    Each task passes on only its own leaders, and those meet in a fixed number of heats. So neither
+    a language's vocabulary nor a share from every task ever lands in one task.
+    """
+    heat = F.when(F.col("kind") == "word", (F.spark_partition_id() % HEATS).cast("string"))
+    rows = tallies.withColumn("heat", F.coalesce(heat, "value"))
+    by_spread = Window.partitionBy("lang", "kind", "heat").orderBy(F.desc("texts"), "value")
+    ranked = rows.withColumn("place", F.row_number().over(by_spread))
+    return ranked.where(F.col("place") <= words).select(tallies.columns)
+
+
 def _median_class_shares(tallies: DataFrame) -> DataFrame:
     classes = Window.partitionBy("lang", "kind")
     step = F.col("value").try_cast("int")
@@ -179,26 +193,20 @@ def fit_references(
     with at least ``min_texts`` texts get one, so that a stray label cannot vouch for itself; the
     largest group always does. The texts of the other groups are judged all the same.
     """
-    by_spread = Window.partitionBy("lang", "kind").orderBy(F.desc("texts"), "value")
-    ranked = _corpus_tallies(docs).withColumn("place", F.row_number().over(by_spread))
-    # Only words have more values than this. Up to 1,000, Spark applies it before the shuffle.
-    leading = ranked.where(F.col("place") <= max(common_words, SHARE_STEPS + 1))
-    tallies = materialise(leading, "quality-tallies")
-
+    tallies = materialise(_leading(_corpus_tallies(docs), common_words), "quality-tallies")
     groups = tallies.where(F.col("kind") == "total").orderBy(F.desc("texts"), "lang")
     largest = groups.take(max_languages)
     chosen = largest[:1] + [group for group in largest[1:] if group.texts >= min_texts]
     tallies = tallies.where(F.col("lang").isNull() | F.col("lang").isin([g.lang for g in chosen]))
     medians = {(lang, kind): share for lang, kind, share in _median_class_shares(tallies).collect()}
-    words = defaultdict(dict)
-    is_common = (F.col("kind") == "word") & (F.col("place") <= common_words)
-    for row in sorted(tallies.where(is_common).collect(), key=lambda row: row.place):
-        words[row.lang][row.value] = row.weight
+    by_spread = F.sort_array(F.array_agg(F.struct(-F.col("texts"), "value", "weight")))
+    leaders = tallies.where(F.col("kind") == "word").groupBy("lang")
+    words = dict(leaders.agg(F.slice(by_spread, 1, common_words)).collect())
 
     references = []
     for group in chosen:
         class_shares = np.array([medians[group.lang, name] for name in CHARACTER_CLASSES])
-        common = words[group.lang]
+        common = {word.value: word.weight for word in words.get(group.lang, ())}
         counts = np.array([*common.values(), group.weight - sum(common.values())])
         word_shares = counts / max(group.weight, 1)
         references.append(Reference(group.lang, class_shares, list(common), word_shares))
