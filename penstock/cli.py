@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from penstock.functions.parsing import quoted
 from penstock.plans.bronze import MESSAGE_SCHEMA, ingest_csv, with_audit_columns
+from penstock.plans.compaction import TARGET_FILE_BYTES, compact
 from penstock.plans.daily import DailyLake
 from penstock.plans.gates import run_quality_gates, summary_table
+from penstock.plans.incremental import SITE_BUCKETS
 from penstock.plans.refresh import full_refresh
 from penstock.plans.risk import build_hourly_risk
 from penstock.plans.silver import GENERAL_LIMITS, Limits, build_silver
@@ -99,14 +101,20 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take each finished day of Parquet messages through Bronze, Silver and hourly risk, once."""
-    lake = DailyLake(spark, args.lake)
+    lake = DailyLake(spark, args.lake, site_buckets=args.site_buckets)
     lake.catch_up(with_audit_columns(read_parquet(spark, args.messages)), args.today)
     return lake.bronze.summary()
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take one feed's load of one day out of a lake that the load command keeps."""
-    return DailyLake(spark, args.lake).withdraw(args.source_system, args.day)
+    lake = DailyLake(spark, args.lake, site_buckets=args.site_buckets)
+    return lake.withdraw(args.source_system, args.day)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small Bronze files of the closed days in a lake that the load command keeps."""
+    return compact(DailyLake(spark, args.lake).bronze, args.target_bytes)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -170,11 +178,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", default="csv", help="of the readings")
     command.add_argument("--output", help="folder for the passed and the rejected rows")
 
-    command = add("load", _load, "messages", "lake")
-    command.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    load = add("load", _load, "messages", "lake")
+    load.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+
+    withdraw = add("withdraw", _withdraw, "lake", "source_system")
+    withdraw.add_argument("day", type=date.fromisoformat, help="UTC date of receipt")
+    for command in (load, withdraw):
+        command.add_argument("--site-buckets", type=int, default=SITE_BUCKETS, help="per day")
 
-    command = add("withdraw", _withdraw, "lake", "source_system")
-    command.add_argument("day", type=date.fromisoformat, help="UTC date of receipt")
+    command = add("compact", _compact, "lake")
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
 
     command = add("live", _live)
     command.add_argument("job", choices=LIVE_JOBS)

@@ -58,6 +58,7 @@ def test_daily_loads_and_a_withdrawal_reach_every_layer(spark, tmp_path):
     scores = rows_of(hourly_risk.read(), "hour_start", "risk_score")
     assert dict(scores) == {at(0): 20, at(60): 0, at(DAY): 80}
 
+    main(["compact", path])
     main(["withdraw", path, "radio/1", "2026-01-01"])
     main(["load", raw, path, "--today=2026-01-03"])
     scores = rows_of(hourly_risk.read(), "hour_start", "risk_score")
