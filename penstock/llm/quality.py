@@ -186,17 +186,18 @@ def _median_class_shares(tallies: DataFrame) -> DataFrame:
 def fit_references(
     docs: DataFrame, common_words: int = 32, min_texts: int = 10, max_languages: int = 500
 ) -> list[Reference]:
-    """Learn one reference per ``lang`` from every ``text``; a null ``lang`` is a group too.
+    """Learn one reference per ``lang`` from every ``text``.
 
     Junk in the corpus barely shifts a reference: its class shares are medians over the texts, and
     its common words are those found in the most texts. Only the ``max_languages`` largest groups
-    with at least ``min_texts`` texts get one, so that a stray label cannot vouch for itself; the
-    largest group always does. The texts of the other groups are judged all the same.
+    with a label and at least ``min_texts`` texts get one, so that strays cannot vouch for
+    themselves; the largest group always does. The texts of other groups are judged all the same.
     """
     tallies = materialise(_leading(_corpus_tallies(docs), common_words), "quality-tallies")
     groups = tallies.where(F.col("kind") == "total").orderBy(F.desc("texts"), "lang")
     largest = groups.take(max_languages)
-    chosen = largest[:1] + [group for group in largest[1:] if group.texts >= min_texts]
+    labelled = (group for group in largest[1:] if group.lang is not None)
+    chosen = largest[:1] + [group for group in labelled if group.texts >= min_texts]
     tallies = tallies.where(F.col("lang").isNull() | F.col("lang").isin([g.lang for g in chosen]))
     medians = {(lang, kind): share for lang, kind, share in _median_class_shares(tallies).collect()}
     by_spread = F.sort_array(F.array_agg(F.struct(-F.col("texts"), "value", "weight")))

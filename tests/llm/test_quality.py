@@ -46,7 +46,8 @@ def base_by_definition(text):
 def references(spark):
     clean = [(n, prose(n, lang=lang), lang, "s") for n in range(30) for lang in LANGUAGES]
     # Junk and a stray label, made up for the test.
-    junk = [(n, "BUY$$$ " * 5000, "aa", "s") for n in range(8)] + [(0, "| " * 99, "zz", "s")]
+    junk = [(n, "BUY$$$ " * 5000, "aa", "s") for n in range(8)]
+    junk += [(0, "| " * 99, lang, "s") for lang in ["zz", *[None] * 12]]
     return fit_references(table(spark, clean + junk))
 
 
