@@ -24,11 +24,11 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread(documents: DataFrame, unique_id: str) -> DataFrame:
-    """Give every core some documents when they are so few that Spark would read them in less.
+    """Give every core some documents when their scan would leave most cores idle.
 
     A small file of compressed documents can hold minutes of parsing, and Parquet cannot be split
-    within a row group. A table that fills a scan partition per core is returned unshuffled,
-    however few its files are.
+    within a row group. A table that fills scan partitions for a quarter of the cores is returned
+    unshuffled, however few its files are.
     """
     if documents.isStreaming:
         return documents
@@ -36,7 +36,7 @@ def spread(documents: DataFrame, unique_id: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     full_partitions = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return documents.repartition(cores, unique_id) if full_partitions < cores else documents
+    return documents.repartition(cores, unique_id) if 4 * full_partitions < cores else documents
 
 
 def join_side(rows: DataFrame, row_count: int) -> DataFrame:
