@@ -48,15 +48,21 @@ class Shape:
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The named arrays inside a flat vector, sharing its memory."""
-        layout = self.layout()
-        parts = np.split(flat, np.cumsum([math.prod(size) for size in layout.values()])[:-1])
-        return {name: part.reshape(layout[name]) for name, part in zip(layout, parts)}
+        views = {}
+        for name, size in self.layout().items():
+            views[name], flat = flat[: math.prod(size)].reshape(size), flat[math.prod(size) :]
+        return views
 
 
 class _Activations(NamedTuple):
-    """What a forward pass leaves for the backward pass. Both softmaxes are not yet divided."""
+    """What a forward pass leaves for the backward pass.
+
+    To save passes over the two largest arrays, neither softmax is divided by its total yet, and
+    ``odds`` lack each class's factor ``exp(bias)``.
+    """
 
     x: np.ndarray
+    x_swapped: np.ndarray
     probes: np.ndarray
     attention: np.ndarray
     attention_scale: np.ndarray
@@ -101,7 +107,8 @@ class Network:
         x += w["position"]
         current = x[:, skip:].reshape(-1, width)
         probes = (current @ (w["query"] @ w["key"].T)).reshape(len(x), -1, width)
-        attention = probes @ np.ascontiguousarray(_swapped(x))
+        x_swapped = np.ascontiguousarray(_swapped(x))
+        attention = probes @ x_swapped
         np.exp(attention.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=attention), out=attention)
         attention *= self._causal[skip:]
         scale = 1 / _row_sums(attention.reshape(-1, window))[:, None]
@@ -111,16 +118,19 @@ class Network:
         mixed += current
         features = np.tanh(mixed @ w["hidden"])
         odds = features @ w["output"]
-        odds += w["bias"]
-        np.exp(odds.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=odds), out=odds)
-        total = _row_sums(odds)
-        return _Activations(x, probes, attention, scale, context, mixed, features, odds, total)
+        if np.abs(w["output"]).sum(axis=0).max() > LOGIT_LIMIT:
+            odds.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=odds)
+        total = np.exp(odds, out=odds) @ np.exp(w["bias"])
+        return _Activations(
+            x, x_swapped, probes, attention, scale, context, mixed, features, odds, total
+        )
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of ``targets``, the classes at each window's last places."""
         state = self._forward(inputs, self.shape.window - targets.shape[1])
         chosen = state.odds.take(np.arange(targets.size) * self.shape.classes + targets.ravel())
-        return np.log(chosen / state.odds_total).reshape(targets.shape)
+        unbiased = np.log(chosen / state.odds_total).reshape(targets.shape)
+        return unbiased + self._weights["bias"].take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The flat gradient of the mean negative log probability over the ``counted`` positions."""
@@ -128,14 +138,14 @@ class Network:
         flat = np.empty_like(self.flat)
         grad, x = self.shape.views(flat), state.x.reshape(-1, width)
 
-        # The loss changes with a position's logits by ``weight * errors``.
-        errors = state.odds
+        # The loss changes with a position's logits by ``weight * errors * prior``.
+        errors, prior = state.odds, np.exp(w["bias"])
         places = np.arange(targets.size) * self.shape.classes + targets.ravel()
-        errors.ravel()[places] -= state.odds_total
+        errors.ravel()[places] -= state.odds_total / prior.take(targets.ravel())
         weight = counted.ravel() / (state.odds_total * int(counted.sum()))
-        grad["bias"][:] = weight @ errors
-        grad["output"][:] = (state.features * weight[:, None]).T @ errors
-        d_hidden = errors @ w["output"].T
+        grad["bias"][:] = weight @ errors * prior
+        grad["output"][:] = (errors.T @ (state.features * weight[:, None])).T * prior
+        d_hidden = errors @ (w["output"] * prior).T
         d_hidden *= weight[:, None]
         d_hidden *= 1 - state.features * state.features
         grad["hidden"][:] = state.mixed.T @ d_hidden
@@ -146,7 +156,7 @@ class Network:
         d_context *= state.attention_scale
         centre = _row_sums(d_context * state.context).reshape(*inputs.shape, 1)
         d_context = d_context.reshape(state.x.shape)
-        d_scores = d_context @ np.ascontiguousarray(_swapped(state.x))
+        d_scores = d_context @ state.x_swapped
         d_scores -= centre
         d_scores *= state.attention
         d_probes = (d_scores @ state.x).reshape(-1, width)
