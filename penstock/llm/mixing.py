@@ -81,8 +81,8 @@ def _bisect_exponent(sources: DataFrame, budget: int, target: MixTarget) -> floa
     is_within &= epochs <= target.max_epochs
     for _ in range(BISECTION_JOBS):
         step = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step")
-        trials = sources.where("tokens > 0").select("tokens", step)
-        trials = trials.withColumn("exponent", low + (high - low) / steps * F.col("step"))
+        exponent = low + (high - low) / steps * F.col("step")
+        trials = sources.select("tokens", step).withColumn("exponent", exponent)
         verdicts = sorted(trials.groupBy("exponent").agg(is_within.alias("is_within")).collect())
         first = bisect_left(verdicts, True, hi=steps, key=lambda verdict: verdict.is_within)
         if first == 0:
