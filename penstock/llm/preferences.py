@@ -56,7 +56,8 @@ def _gather(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Da
         F.coalesce(F.col("role"), F.lit(template.missing_role)).alias("role"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
     )
-    part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / turns_per_part).alias("part")
+    # As Spark can see that this is never null, both later uses of the parts share one shuffle.
+    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES]
     usable = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
     return usable.groupBy("pair_id", part).agg(*sides)
