@@ -99,3 +99,7 @@ def test_the_entry_point_gates_files_in_their_own_order(spark, tmp_path):
     reports = run_quality_gates(spark, csv_path, stations_path)
     assert_rows(summary_table(spark, reports), [("readings", 14, 5, 9), ("stations", 5, 2, 3)])
     assert reports[1].failures["duplicate_station"] == 1
+
+    assert run_quality_gates(spark, csv_path, stations_path, f"{tmp_path}/out") == reports
+    passed = spark.read.parquet(f"{tmp_path}/out/stations/passed")
+    assert rows_of(passed, "station_id", "latitude") == [("", 0.0), ("a", 90.0)]
