@@ -101,6 +101,8 @@ def with_computed(
                 found = compute(batch[run])
                 columns = [pa.array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        # The worker may now sit idle beside others, and should not hold on to its buffers.
+        pa.default_memory_pool().release_unused()
 
     result = computed(source)
     return in_small_batches(rows).withColumns({name: result[name] for name in fields.names})
