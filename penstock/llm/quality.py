@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penstock.llm.texts import byte_runs, in_small_batches, lower_words, whole_text, with_computed
+from penstock.llm.texts import (
+    byte_runs,
+    gathered,
+    in_small_batches,
+    lower_words,
+    whole_text,
+    with_computed,
+)
 from penstock.sources.tables import materialise
 
 SYMBOLS = b"#*$%&|<>"
@@ -146,7 +153,7 @@ def _corpus_tallies(docs: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "kind", "value", "texts", "weight"]
-        for batch in batches:
+        for batch in map(pa.concat_batches, gathered(batches)):
             langs = batch["lang"].dictionary_encode("encode")
             for number, lang in enumerate(langs.dictionary):
                 texts = batch["text"].filter(pc.equal(langs.indices, number))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` gives.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Working memory is a multiple of this, or of the longest single value.
+# Working memory is a multiple of a slice, or of the longest single value.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 10_000
+# What travels between the JVM and Python at a time.
+BATCH_BYTES = 1 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -53,6 +56,19 @@ def byte_runs(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return runs(pc.binary_length(values).to_numpy(), limit)
 
 
+def gathered(batches: Iterable, limit: int = SLICE_BYTES) -> Iterator[list]:
+    """Consecutive arrays or record batches in groups, each closed once it fills a slice."""
+    group, size, rows = [], 0, 0
+    for batch in batches:
+        group.append(batch)
+        size, rows = size + batch.nbytes, rows + len(batch)
+        if size >= limit or rows >= SLICE_ROWS:
+            yield group
+            group, size, rows = [], 0, 0
+    if group:
+        yield group
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive items starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -73,13 +89,14 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session send two slices at a time to Python, unless it has a limit of its own.
+    """Have the session send ``BATCH_BYTES`` at a time to Python, unless it has a limit of its own.
 
-    Spark's default batch is eight times that, and is held several times over outside the heap.
+    The JVM holds a batch several times over outside its heap, and the process keeps much of that
+    memory afterwards. Code that gains from more rows at once has them ``gathered`` in Python.
     """
     settings = rows.sparkSession.conf
     if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return rows
 
 
@@ -96,11 +113,13 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for run in byte_runs(batch):
-                found = compute(batch[run])
-                columns = [pa.array(found[field.name], field.type) for field in arrow_fields]
-                yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        pieces = (batch[run] for batch in batches for run in byte_runs(batch, BATCH_BYTES))
+        for group in gathered(pieces):
+            found = compute(pa.concat_arrays(group))
+            columns = [pa.array(found[field.name], field.type) for field in arrow_fields]
+            results = pa.StructArray.from_arrays(columns, fields=arrow_fields)
+            for start, end in pairwise(offsets_of([len(piece) for piece in group])):
+                yield results[start:end]
         # The worker may now sit idle beside others, and should not hold on to its buffers.
         pa.default_memory_pool().release_unused()
 

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penstock.llm.texts import (
+    SLICE_BYTES,
     byte_runs,
     document_key,
+    gathered,
     in_small_batches,
     lower_words,
     offsets_of,
@@ -48,7 +50,7 @@ def fit_word_model(docs: DataFrame) -> WordModel:
     """Count the words of every ``text``, A-Z in lower case, and one end per row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, gathered(batches, 2 * SLICE_BYTES)):
             words = [lower_words(batch["text"][run])[0] for run in byte_runs(batch["text"])]
             yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "n"])
             yield pa.record_batch({"word": [END], "n": [len(batch)]})
