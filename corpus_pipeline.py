@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive, or unlike ordinary text in every language."""
-    verdicts = assess_quality(_beside_row(docs, "text"), fit_references(docs))
+    verdicts = assess_quality(_beside_row(docs, "text", "lang"), fit_references(docs))
     return verdicts.where("kept").select("row.*")
 
 

@@ -38,6 +38,8 @@ SHARE_STEPS = 800
 # The words of each text share this much weight, so that a long text counts no more than a short.
 TEXT_WEIGHT = 1 << 20
 HEATS = 256
+# Texts meet this many references at a time, so their distances take bounded memory.
+REFERENCES_AT_ONCE = 32
 
 VERDICT_SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -190,22 +192,21 @@ def _median_class_shares(tallies: DataFrame) -> DataFrame:
     return shares.where("is_upper").groupBy("lang", "kind").agg(F.min(step) / SHARE_STEPS)
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 32, min_texts: int = 10, max_languages: int = 500
-) -> list[Reference]:
-    """Learn one reference per ``lang`` from every ``text``.
+def fit_references(docs: DataFrame, common_words: int = 32, min_texts: int = 10) -> list[Reference]:
+    """Learn one reference per ``lang`` from every ``text``, the largest language first.
 
     Junk in the corpus barely shifts a reference: its class shares are medians over the texts, and
-    its common words are those found in the most texts. Only the ``max_languages`` largest groups
-    with a label and at least ``min_texts`` texts get one, so that strays cannot vouch for
-    themselves; the largest group always does. The texts of other groups are judged all the same.
+    its common words are those found in the most texts. Every group with a label and at least
+    ``min_texts`` texts gets one, so that strays cannot vouch for themselves; the largest group
+    always does. See ``assess_quality`` for how the texts of other groups are judged.
     """
     tallies = materialise(_leading(_corpus_tallies(docs), common_words), "quality-tallies")
-    groups = tallies.where(F.col("kind") == "total").orderBy(F.desc("texts"), "lang")
-    largest = groups.take(max_languages)
-    labelled = (group for group in largest[1:] if group.lang is not None)
-    chosen = largest[:1] + [group for group in labelled if group.texts >= min_texts]
-    tallies = tallies.where(F.col("lang").isNull() | F.col("lang").isin([g.lang for g in chosen]))
+    groups, by_size = tallies.where(F.col("kind") == "total"), [F.desc("texts"), "lang"]
+    established = groups.where(F.col("lang").isNotNull() & (F.col("texts") >= min_texts))
+    groups = established.union(groups.orderBy(*by_size).limit(1)).distinct()
+    chosen = groups.orderBy(*by_size).collect()
+    langs = groups.select(F.col("lang").alias("chosen"))
+    tallies = tallies.join(langs, F.col("lang").eqNullSafe(F.col("chosen")), "semi")
     medians = {(lang, kind): share for lang, kind, share in _median_class_shares(tallies).collect()}
     by_spread = F.sort_array(F.array_agg(F.struct(-F.col("texts"), "value", "weight")))
     leaders = tallies.where(F.col("kind") == "word").groupBy("lang")
@@ -221,10 +222,10 @@ def fit_references(
     return references
 
 
-def _word_distances(texts: pa.Array, references: list[Reference]) -> np.ndarray:
+def _word_distances(
+    words: pa.Array, owners: np.ndarray, totals: np.ndarray, references: list[Reference]
+) -> np.ndarray:
     """The distance of each text (rows) from each reference's common-word histogram (columns)."""
-    words, owners = lower_words(texts)
-    totals = np.bincount(owners, minlength=len(texts))
     all_common = pa.array([word for r in references for word in r.words], pa.string())
     is_common = pc.is_in(words, all_common)
     words, owners = words.filter(is_common), owners[is_common.to_numpy(zero_copy_only=False)]
@@ -232,7 +233,7 @@ def _word_distances(texts: pa.Array, references: list[Reference]) -> np.ndarray:
     for reference in references:
         bins = len(reference.word_shares)
         found = pc.index_in(words, pa.array(reference.words, pa.string())).fill_null(bins - 1)
-        cells = np.bincount(owners * bins + found.to_numpy(), minlength=len(texts) * bins)
+        cells = np.bincount(owners * bins + found.to_numpy(), minlength=len(totals) * bins)
         counts = cells.reshape(-1, bins)
         counts[:, -1] = totals - counts[:, :-1].sum(axis=1)
         distances.append(js_distance(counts, reference.word_shares))
@@ -240,28 +241,37 @@ def _word_distances(texts: pa.Array, references: list[Reference]) -> np.ndarray:
 
 
 def _divergence(
-    texts: pa.Array, n_words: np.ndarray, references: list[Reference], rules: QualityRules
+    texts: pa.Array, by_words: np.ndarray, references: list[Reference], rules: QualityRules
 ) -> dict:
-    """Compare with every reference, and report the nearest, preferring those that a text fits."""
+    """Compare with every reference, and report the nearest, preferring those that a text fits.
+
+    Common words count only for the texts that ``by_words`` marks.
+    """
     if not references:
         unknown = dict.fromkeys(("reference_lang", "char_distance", "word_distance"))
         return {"kept": True} | {name: [None] * len(texts) for name in unknown}
-    classes = character_histograms(texts)
-    n_chars, n_words = classes.sum(axis=1, keepdims=True), n_words[:, None]
-    chars = np.column_stack([js_distance(classes, r.class_shares) for r in references])
-    words = _word_distances(texts, references)
-    word_bins = np.array([len(reference.word_shares) for reference in references])
-    char_excess = _excess(chars, n_chars, len(CHARACTER_CLASSES), rules.min_chars_to_compare)
-    word_excess = _excess(words, n_words, word_bins, rules.min_words_to_compare)
-    is_odd = char_excess + word_excess > rules.max_distance**2
-    nearest = np.lexsort((chars + words, is_odd))[:, 0]
-    cell, is_blank = (np.arange(len(texts)), nearest), n_words[:, 0] == 0
-    langs = np.array([reference.lang for reference in references], object)
+    classes, (all_words, owners) = character_histograms(texts), lower_words(texts)
+    n_chars, n_words = classes.sum(axis=1, keepdims=True), np.bincount(owners, minlength=len(texts))
+    best = None
+    for start in range(0, len(references), REFERENCES_AT_ONCE):
+        some = references[start : start + REFERENCES_AT_ONCE]
+        chars = np.column_stack([js_distance(classes, r.class_shares) for r in some])
+        words = _word_distances(all_words, owners, n_words, some) * by_words[:, None]
+        word_bins = np.array([len(reference.word_shares) for reference in some])
+        char_excess = _excess(chars, n_chars, len(CHARACTER_CLASSES), rules.min_chars_to_compare)
+        word_excess = _excess(words, n_words[:, None], word_bins, rules.min_words_to_compare)
+        is_odd = char_excess + word_excess > rules.max_distance**2
+        langs = np.broadcast_to(np.array([r.lang for r in some], object), chars.shape)
+        if best:
+            is_odd, langs, chars, words = map(np.hstack, zip(best, (is_odd, langs, chars, words)))
+        nearest = np.lexsort((chars + words, is_odd))[:, :1]
+        best = [np.take_along_axis(cells, nearest, 1) for cells in (is_odd, langs, chars, words)]
+    (is_odd, langs, chars, words), is_blank = map(np.ravel, best), n_words == 0
     return {
-        "kept": ~is_odd[cell],
-        "reference_lang": np.where(is_blank, None, langs[nearest]),
-        "char_distance": np.ma.array(chars[cell], mask=is_blank),
-        "word_distance": np.ma.array(words[cell], mask=is_blank),
+        "kept": ~is_odd,
+        "reference_lang": np.where(is_blank, None, langs),
+        "char_distance": np.ma.array(chars, mask=is_blank),
+        "word_distance": np.ma.array(words, mask=is_blank | ~by_words),
     }
 
 
@@ -271,19 +281,26 @@ def assess_quality(
     """Add the columns of ``VERDICT_SCHEMA`` for each whole ``text``, replacing any so named.
 
     ``base_failed`` marks texts that are too short or too repetitive. Any other text is ``kept`` if
-    its histograms fit one reference, whatever its own label, or if there is no reference. A
+    its histograms fit one reference, whatever its own label, or if there is no reference. If its
+    ``lang`` has no reference, that language's common words are unknown: only its character classes
+    must fit, and it has no ``word_distance``. A text without a ``lang`` must fit in both ways. A
     null or blank text has zero counts and no distances, and fails as too short. Repeated rows each
     get their result.
     """
+    known = {None, *(reference.lang for reference in references)}
 
-    def assess(texts: pa.Array) -> dict:
+    def assess(rows: pa.StructArray) -> dict:
+        texts = rows.field("text")
+        by_words = np.array([lang in known for lang in rows.field("lang").to_pylist()])
         counts = np.array([base_counts(text) for text in texts.cast(pa.binary()).to_pylist()])
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         found = dict(zip(names, counts.T))
         n_words = found["n_words"]
         is_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * n_words
         failed = (n_words < rules.min_words) | is_repetitive
-        found |= _divergence(texts, n_words, references, rules)
+        found |= _divergence(texts, by_words, references, rules)
         return found | {"base_failed": failed, "kept": found["kept"] & ~failed}
 
-    return with_computed(docs, whole_text(), assess, VERDICT_SCHEMA)
+    label = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    source = F.struct(whole_text().alias("text"), label.cast("string").alias("lang"))
+    return with_computed(docs, source, assess, VERDICT_SCHEMA)

@@ -52,7 +52,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distance from ordinary text, and the verdict."""
     docs = load_table(spark, data_dir, "documents")
-    return assess_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+    verdicts = assess_quality(docs.select("doc_id", "text", "lang"), fit_references(docs))
+    return verdicts.drop("text", "lang")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,15 +105,19 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names. Nothing is shuffled.
 
-    ``compute`` gets bounded slices of ``source``, a non-null string or binary column, and returns
-    a sequence of values for each new column. No other column leaves the JVM.
+    ``compute`` gets bounded slices of ``source``, a non-null string or binary column or a struct
+    that starts with one, and returns a sequence of values for each new column. No other column
+    leaves the JVM.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
+    def bulk(batch: pa.Array) -> pa.Array:
+        return batch.field(0) if pa.types.is_struct(batch.type) else batch
+
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = (batch[run] for batch in batches for run in byte_runs(batch, BATCH_BYTES))
+        pieces = (batch[run] for batch in batches for run in byte_runs(bulk(batch), BATCH_BYTES))
         for group in gathered(pieces):
             found = compute(pa.concat_arrays(group))
             columns = [pa.array(found[field.name], field.type) for field in arrow_fields]

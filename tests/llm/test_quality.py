@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_good_texts
 from penstock.llm import queries
 from penstock.llm.quality import (
     QualityRules,
@@ -80,6 +81,32 @@ def test_prose_is_kept_whatever_its_label_and_junk_is_not(spark, references):
     assert [row.reference_lang for row in verdicts[:3]] == ["aa", "aa", "bb"]
 
 
+def test_prose_in_a_language_of_nine_texts_is_kept(spark, tmp_path):
+    rows = [(n, prose(n, 400), "aa", "s") for n in range(30)]
+    rows += [(n, prose(n, 400, "bb"), "bb", "s") for n in range(30, 39)]
+    # Junk, made up for the test: shouting under a stray label, and keywords without a label.
+    text, common = prose(99, 400), LANGUAGES["aa"][0]
+    keywords = " ".join(word for word in text.split() if word.lower().strip(".") not in common)
+    docs = table(spark, [*rows, (39, text.upper(), "zz", "s"), (40, keywords, None, "s")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = sorted(queries.quality_verdicts(spark, str(tmp_path)).collect())
+    assert sum(row.kept for row in verdicts[30:39]) == 9
+    assert [row.doc_id for row in verdicts if not row.kept] == [39, 40]
+    assert [row.doc_id for row in verdicts if row.word_distance is None] == list(range(30, 40))
+    assert_rows(keep_good_texts(spark, docs, str(tmp_path)), rows)
+
+
+def test_each_of_many_languages_has_its_reference(spark):
+    def text(language, seed):
+        ending = "".join(chr(ord("a") + int(digit)) for digit in f"{language:03}")
+        return re.sub(r"\w+", rf"\g<0>{ending}", prose(seed))
+
+    docs = table(spark, [(n, text(n // 10, n % 10), f"l{n // 10}", "s") for n in range(5200)])
+    references = fit_references(docs)
+    assert len(references) == 520
+    assert assess_quality(docs, references).where("kept AND reference_lang = lang").count() == 5200
+
+
 def test_short_texts_are_not_judged_by_their_histograms(spark, references):
     docs = documents(spark, ["ALL CAPITALS HERE", prose(1, 60).upper()])
     verdicts = assess_quality(docs, references, QualityRules(min_words=1))
