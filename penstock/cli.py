@@ -59,6 +59,7 @@ QUERIES = {
 
 # Each live job with the reader for its landing folder.
 _message_stream = partial(parquet_stream, schema=MESSAGE_SCHEMA)
+_answer_stream = partial(parquet_stream, schema=RESPONSE_SCHEMA, may_cut=True)
 LIVE_JOBS = {
     "bronze": (LiveBronze, csv_stream),
     "gate": (LiveGate, _message_stream),
@@ -67,7 +68,7 @@ LIVE_JOBS = {
     "alerts": (LivePumpAlerts, _message_stream),
     "incidents": (LiveIncidents, _message_stream),
     "silences": (LiveSilences, _message_stream),
-    "station-levels": (LiveStationLevels, partial(parquet_stream, schema=RESPONSE_SCHEMA)),
+    "station-levels": (LiveStationLevels, _answer_stream),
 }
 
 

@@ -33,6 +33,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def stamp_parts(spark: SparkSession, folder: str, after: int) -> int:
+    """Give a write's files ascending modification times, by partition, and return the last.
+
+    Times are whole seconds of the epoch, as not every file system keeps finer ones.
+    """
+    filesystem, location = _resolve(spark, folder)
+    paths = [status.getPath() for status in filesystem.listStatus(location)]
+    parts = [path for path in paths if path.getName().startswith("part-")]
+    parts.sort(key=lambda path: int(path.getName().split("-")[1]))
+    for second, path in enumerate(parts, after + 1):
+        filesystem.setTimes(path, second * 1000, -1)
+        if filesystem.getFileStatus(path).getModificationTime() != second * 1000:
+            raise OSError(f"Cannot set modification times in {folder}")
+    return after + len(parts)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

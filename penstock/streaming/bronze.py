@@ -19,7 +19,7 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 def csv_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The address of each non-empty ``file`` that appears in a folder or below it."""
-    listing = file_stream(spark, folder, "binaryFile", _LISTING_SCHEMA)
+    listing = file_stream(spark, folder, "binaryFile", _LISTING_SCHEMA, may_cut=True)
     return listing.where("length > 0").select(F.col("_metadata.file_path").alias("file"))
 
 

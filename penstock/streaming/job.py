@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from penstock.session import configure
+from penstock.sources.files import move, read_note, stamp_parts, write_note
 
 BATCH_BYTES_SETTING = "spark.penstock.maxBatchBytes"
 DEFAULT_BATCH_BYTES = 64 << 30
@@ -51,18 +54,43 @@ class LiveJob(ABC):
         return self.spark.read.parquet(f"{self.path}/{table}").drop("batch_id")
 
 
+def publish_in_order(rows: DataFrame, folder: str, order: str) -> None:
+    """Add a delivery to a landing folder as Parquet files between which a batch may end.
+
+    Each file holds one range of the ``order`` column, with equal values together. Spark takes files
+    by modification time, so those times ascend with the ranges and from one delivery to the next.
+    All files appear at once. Deliveries must be published one at a time, and in order themselves.
+    """
+    spark, name = configure(rows.sparkSession), uuid.uuid4().hex
+    # Streams do not see names that start with an underscore.
+    staged, note_path = f"{folder}/_staged/{name}", f"{folder}/_published.json"
+    rows.repartitionByRange(order).write.option("maxRecordsPerFile", 0).parquet(staged)
+    note = read_note(spark, note_path) or {"second": 0}
+    last = stamp_parts(spark, staged, after=max(note["second"], int(time.time())))
+    write_note(spark, note_path, {"second": last})
+    move(spark, staged, f"{folder}/{name}")
+
+
 def file_stream(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType | str
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, *, may_cut: bool
 ) -> DataFrame:
-    """The files that appear in a folder or below it. A backlog is taken in bounded batches."""
-    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    """The files that appear in a folder or below it, in bounded batches if ``may_cut``."""
+    reader = configure(spark).readStream.option("recursiveFileLookup", True)
+    if may_cut:
+        limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", limit)
     return reader.load(folder, file_format, schema)
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it."""
-    return file_stream(spark, folder, "parquet", schema)
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, *, may_cut: bool = False
+) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder or below it.
+
+    A backlog is one batch, since files written in parallel are in no order. ``may_cut`` bounds the
+    batches; it is for folders filled by ``publish_in_order``, and for jobs that need no order.
+    """
+    return file_stream(spark, folder, "parquet", schema, may_cut=may_cut)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """The live jobs, fed by hand. Every batch is run by a newly started job."""
 
+import os
+
 import pytest
 
 from penstock.models.forest import Forecaster
@@ -11,7 +13,7 @@ from penstock.sources.tables import small_table
 from penstock.streaming.alerts import LivePumpAlerts
 from penstock.streaming.bronze import LiveBronze, csv_stream
 from penstock.streaming.gate import LiveGate
-from penstock.streaming.job import parquet_stream
+from penstock.streaming.job import BATCH_BYTES_SETTING, parquet_stream, publish_in_order
 from penstock.streaming.sessions import LiveIncidents, LiveSilences
 from penstock.streaming.silver import LiveFailureScores, LiveHourlyRisk, LiveSilver
 from penstock.streaming.stations import LiveStationLevels
@@ -32,6 +34,13 @@ def feed(spark, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def forget_last_commit(tmp_path):
     """Leave the checkpoint as if the job had stopped right after writing its last batch."""
     commits = tmp_path / "job" / "checkpoint" / "commits"
@@ -75,6 +84,47 @@ def test_a_job_can_keep_running_and_be_stopped(spark, tmp_path):
         query.stop()
 
 
+def test_files_in_no_order_are_not_cut_into_batches(spark, feed, tmp_path, tiny_batches):
+    for seq in range(3):
+        folder = tmp_path / "landing" / str(seq)
+        messages(spark, message(seq, seq * 300)).write.parquet(str(folder))
+        for file in folder.glob("part-*"):
+            os.utime(file, (1000 - seq, 1000 - seq))
+    job = feed(LiveSilver)
+    assert rows_of(job.read(), "seq") == [(0,), (1,), (2,)]
+    assert job.off_time().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job_class", "order"),
+    [
+        (LiveGate, "seq"),
+        (LivePumpAlerts, "seq"),
+        (LiveSilver, "received_at"),
+        (LiveHourlyRisk, "received_at"),
+        (LiveIncidents, "received_at"),
+        (LiveSilences, "received_at"),
+    ],
+)
+def test_cutting_a_published_delivery_changes_no_row(
+    spark, tmp_path, tiny_batches, job_class, order
+):
+    # Each reading is sent twice, and the newest come first.
+    rows = [message(seq, seq // 4 * 200 + seq % 2 * 15, 1.0 + seq % 2 * 1.5) for seq in range(16)]
+    landing, results = f"{tmp_path}/landing", {}
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.shuffle.partitions", "3")
+    writer.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    publish_in_order(messages(writer, *rows[::-1]), landing, order)
+    for may_cut, batches in ((False, 1), (True, 3)):
+        job = job_class(spark, f"{tmp_path}/job-{batches}")
+        query = job.start(parquet_stream(spark, landing, MESSAGE_SCHEMA, may_cut=may_cut))
+        query.awaitTermination()
+        assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == batches
+        results[may_cut] = rows_of(job.read())
+    assert results[True] == results[False] != []
+
+
 def test_the_gate_remembers_rejected_rows(feed, tmp_path):
     feed(LiveGate, message(2, 0), message(1, 0, -1))
     feed(LiveGate, message(3, 0), message(4, 15), message(5, 15))
