@@ -131,6 +131,18 @@ class Container:
         share = 0.0 if traits.is_furniture else SUSPECT_SHARE if traits.is_suspect else 1.0
         return Container(tag, traits, self, path, self.standing * share)
 
+    def whole(self) -> Container:
+        """What it is a part of: the nearest marked content, or else what a section stands in.
+
+        Outside marked content, the neighbours of a layout container are other areas of the page.
+        """
+        around = self
+        while around is not None and not around.is_clutter:
+            if around.traits.bonus > 1:
+                return around
+            around = around.parent
+        return self.parent if self.tag in TEXT_TAGS else self
+
     @property
     def is_clutter(self) -> bool:
         """Whether it is marked as furniture, is little but links, or only captions such things."""
@@ -260,11 +272,15 @@ class Page:
         return best.path if best.score > 0 else None
 
     def find(self, path: int | None) -> list[Container]:
-        """The containers at a path. Of several without a class or id, only the best is meant."""
+        """The containers at a path. Those without a class or id must be parts of one article."""
         found = [c for c in self.containers if c.path == path and not c.is_clutter]
-        if len(found) > 1 and found[0].traits.step == found[0].tag:
-            return [max(found, key=lambda container: container.score)]
-        return found
+        if len(found) < 2 or found[0].traits.step != found[0].tag:
+            return found
+        inside = {max(found, key=lambda container: container.score).whole()}
+        for container in self.containers:
+            if container.parent in inside and not container.is_clutter:
+                inside.add(container)
+        return [container for container in found if container in inside]
 
     def text_of(self, chosen: list[Container]) -> str:
         """The blocks inside some containers, without clutter but with their headers' headings."""

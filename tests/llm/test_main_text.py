@@ -68,6 +68,25 @@ def test_an_articles_own_header_gives_its_headline():
     assert on_its_own(source) == "Title\n\nText."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{}</section><section>" + MENU + "</section><section>{}</section></main>",
+        "<div><section>{}</section><section>{}</section></div><div><section>Imprint</section>",
+        "<main><div>{}</div><div hidden>x</div><div>{}</div></main>",
+        "<main><div><section>{}</div><div hidden><section>x</div><div><section>{}</div></main>",
+    ],
+)
+def test_an_article_of_several_sections_is_whole(spark, layout):
+    parts = [(prose(number, 100), prose(number + 10, 60)) for number in range(3)]
+    sources = [layout.format(f"<h1>Title</h1>{first}", second) for first, second in parts]
+    texts = [f"Title\n\n{first}\n\n{second}" for first, second in parts]
+    assert list(map(on_its_own, sources)) == texts
+    rows = [(number, "http://a.example", source) for number, source in enumerate(sources)]
+    found = extract(small_table(spark, SCHEMA, rows))
+    assert_rows(found.select("text", "by_consensus"), [(text, True) for text in texts])
+
+
 def test_broken_markup_is_read_in_linear_time():
     pieces = ("<a ", "<!--", "<a b='", "<div>", "<script ", "</", "</div>", "<", "&#1", "9")
     for piece in pieces:
