@@ -22,6 +22,8 @@ from penstock.operators.layout import evaluate_once, join_side
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The words that one edit may insert into even the shortest template.
+MIN_DRIFT = 4
 
 
 def _words(text: Column) -> Column:
@@ -66,7 +68,7 @@ def _diagonals(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
     return hits.groupBy("key", "template", "diagonal").agg(F.collect_set("hit").alias("hits"))
 
 
-def _merge_neighbours(diagonals: DataFrame, size: int, max_drift: int) -> DataFrame:
+def _merge_neighbours(diagonals: DataFrame, size: int, max_drift: Column) -> DataFrame:
     """Pool the hits of diagonals that lie close together. A complete one stays on its own."""
     is_complete = F.size("hits") == F.col("template.length") - size + 1
     rows = diagonals.withColumn("is_complete", is_complete)
@@ -79,28 +81,63 @@ def _merge_neighbours(diagonals: DataFrame, size: int, max_drift: int) -> DataFr
     return bands.groupBy(*group, "band").agg(F.flatten(F.collect_list("hits")).alias("hits"))
 
 
-def _verified_span(hits: Column, size: int) -> Column:
-    """Chain the hits whose words equal the template's and advance in both; count words covered."""
+def _verified_spans(hits: Column, size: int, max_drift: Column, min_coverage: float) -> Column:
+    """Chain the hits whose words equal the template's and advance in both; count words covered.
 
-    def span(first: Column, at: Column, template_at: Column, matched: Column) -> Column:
-        values = {"first": first, "at": at, "template_at": template_at, "matched": matched}
-        return F.struct(*(value.cast("int").alias(name) for name, value in values.items()))
+    Each hit continues the best chain within its reach, so that a stray hit misleads no other. A
+    band can hold several copies; of chains that overlap, the fullest is kept.
+    """
+    length = F.col("template.length")
 
-    def extend(so_far: Column, hit: Column) -> Column:
-        gain = F.least(hit.at - so_far.at, hit.template_at - so_far.template_at, F.lit(size))
-        first = F.coalesce(so_far["first"], hit.at)
-        longer = span(first, hit.at, hit.template_at, so_far.matched + gain)
-        return F.when((hit.found == hit.expected) & (gain > 0), longer).otherwise(so_far)
+    def chain(matched: Column, first: Column, hit: Column) -> Column:
+        values = {"matched": matched, "first": first, "at": hit.at, "template_at": hit.template_at}
+        return F.struct(*(value.cast("int").alias(name) for name, value in values.items()))
 
-    nothing = span(F.lit(None), F.lit(None), F.lit(None), F.lit(0))
-    return F.aggregate(F.sort_array(hits), nothing, extend)
+    def best_chain(chains: Column, hit: Column) -> Column:
+        def extend(so_far: Column) -> Column:
+            in_text, in_template = hit.at - so_far.at, hit.template_at - so_far.template_at
+            gain = F.least(in_text, in_template, F.lit(size))
+            follows = (gain > 0) & (F.abs(in_text - in_template) <= max_drift)
+            return F.when(follows, chain(so_far.matched + gain, so_far["first"], hit))
+
+        return F.greatest(F.array_max(F.transform(chains, extend)), chain(F.lit(size), hit.at, hit))
+
+    def record(state: Column, best: Column) -> Column:
+        spans = state.spans
+        last = F.get(spans, F.size(spans) - 1)
+
+        def stays_open(other: Column) -> Column:
+            # A span lends no words to the next, and half of another copy is no insertion into it.
+            is_spent = other.at < F.coalesce(last.at, F.lit(0))
+            is_overtaken = (2 * best.matched > length) & (other.at < best["first"])
+            return (best.at - other.at <= length + max_drift) & ~is_spent & ~is_overtaken
+
+        but_last = F.slice(spans, 1, F.size(spans) - 1)
+        spans = (
+            F.when(best.matched / length < min_coverage, spans)
+            .when(last.isNull() | (best["first"] >= last.at + size), F.array_append(spans, best))
+            .when(best.matched > last.matched, F.array_append(but_last, best))
+            .otherwise(spans)
+        )
+        chains = F.array_append(F.filter(state.chains, stays_open), best)
+        return F.struct(chains.alias("chains"), spans.alias("spans"))
+
+    def step(state: Column, hit: Column) -> Column:
+        # As a lambda's argument, the best chain is computed once for all its uses.
+        best = F.array(best_chain(state.chains, hit))
+        return F.transform(best, lambda found: record(state, found))[0]
+
+    none = F.array().cast("array<struct<matched: int, first: int, at: int, template_at: int>>")
+    start = F.struct(none.alias("chains"), none.alias("spans"))
+    verified = F.sort_array(F.filter(hits, lambda hit: hit.found == hit.expected))
+    return F.aggregate(verified, start, step, lambda state: state.spans)
 
 
 def find_license_spans(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = 2,
-    max_drift: int = 4,
+    max_drift: int | None = None,
     min_coverage: float = 0.85,
 ) -> DataFrame:
     """One row per place in a whole ``text`` where a template stands.
@@ -108,15 +145,19 @@ def find_license_spans(
     It has the document's ``key`` and ``doc_id``, the template's ``label`` and ``is_key_phrase``,
     ``start_word`` and ``end_word`` (from 0, the end excluded), and ``coverage``: the share of the
     template's words that stand there in order. ``max_drift`` is the most words that one edit may
-    insert or remove. Null and empty texts have no spans, and repeated rows have theirs once.
+    insert or remove: by default as many as the template has, and at least ``MIN_DRIFT``. Null and
+    empty texts have no spans, and repeated rows have theirs once.
     """
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if min(lengths, default=0) < gram_words:
         raise ValueError(f"Templates are needed, each of at least {gram_words} words")
     grams = join_side(_template_grams(docs.sparkSession, templates, gram_words), sum(lengths))
-    bands = _merge_neighbours(_diagonals(docs, grams, gram_words), gram_words, max_drift)
+    by_length = F.greatest("template.length", F.lit(MIN_DRIFT))
+    drift = by_length if max_drift is None else F.lit(max_drift)
+    bands = _merge_neighbours(_diagonals(docs, grams, gram_words), gram_words, drift)
     has_votes = F.size("hits") * gram_words >= min_coverage * F.col("template.length")
-    spans = bands.where(has_votes).withColumn("span", _verified_span(F.col("hits"), gram_words))
+    verified = _verified_spans(F.col("hits"), gram_words, drift, min_coverage)
+    spans = bands.where(has_votes).withColumn("span", F.explode(verified))
     return spans.select(
         "key",
         "key.doc_id",
@@ -125,7 +166,7 @@ def find_license_spans(
         F.col("span.first").cast("long").alias("start_word"),
         (F.col("span.at") + gram_words).cast("long").alias("end_word"),
         (F.col("span.matched") / F.col("template.length")).alias("coverage"),
-    ).where(F.col("coverage") >= min_coverage)
+    )
 
 
 def summarise_licenses(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -62,7 +62,34 @@ def test_neighbouring_diagonals_make_one_span(spark):
     spans = find_license_spans(docs, [Template("own", " ".join(NOTICE))])
     assert_rows(
         spans.select("doc_id", "start_word", "end_word", "coverage"),
-        [(0, 1, 21, 1.0), (0, 21, 41, 1.0), (1, 0, 23, 1.0), (2, 0, 18, 0.85)],
+        [(0, 1, 21, 1.0), (0, 21, 41, 1.0), (1, 0, 23, 1.0), (2, 0, 18, 0.85), (3, 0, 25, 1.0)],
+    )
+
+
+def test_a_long_insertion_does_not_lose_a_notice(spark):
+    text = (
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted (subject to the limitations in the disclaimer below) provided that the"
+        " following conditions are met:"
+    )
+    assert_rows(scan(documents(spark, [text])).select("labels", "score"), [("bsd", 1.0)])
+
+
+def test_strays_and_other_copies_do_not_mislead_a_span(spark):
+    changed = [*NOTICE[:8], "two", "others", *NOTICE[10:]]
+    edits = [
+        [*NOTICE[15:17], *changed],
+        [*NOTICE[:8], "x", *NOTICE[16:18], "y", "z", *NOTICE[8:]],
+        [*NOTICE[:17], *changed],
+        [*NOTICE[:10], *["far"] * 20, *NOTICE[10:]],
+        [*NOTICE[:10], *["far"] * 21, *NOTICE[10:]],
+        [*NOTICE[10:], *NOTICE[:10]],
+    ]
+    docs = documents(spark, [" ".join(words) for words in edits])
+    spans = find_license_spans(docs, [Template("own", " ".join(NOTICE))])
+    assert_rows(
+        spans.select("doc_id", "start_word", "end_word", "coverage"),
+        [(0, 2, 22, 0.9), (1, 0, 25, 1.0), (2, 0, 17, 0.85), (2, 17, 37, 0.9), (3, 0, 40, 1.0)],
     )
 
 
