@@ -14,6 +14,8 @@ from pyspark.sql.types import NumericType, StructType
 from penstock.functions.parsing import quoted
 from penstock.session import configure
 from penstock.sources.arrival import number_places, with_place
+from penstock.sources.csv_pieces import with_origin, write_pieces
+from penstock.sources.files import line_ending
 from penstock.sources.tables import existing_input
 
 # RFC 4180 quoting, with white space kept and times in UTC to the microsecond.
@@ -50,6 +52,7 @@ def _scans(
 
     Spark binds all files of a scan to one header, and cannot split a file in which records may
     span lines. A pass over the bare lines, which does split, therefore sorts the files first.
+    Such a file that fills several splits is then cut into pieces between its records.
     """
     with existing_input(str(paths)):
         lines = configure(spark).read.text(paths)
@@ -57,28 +60,49 @@ def _scans(
     opens_file = (F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")
     facts = lines.select(
         F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") > 0).alias("is_split"),
         F.xxhash64(line).alias("digest"),
         F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
         (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_partial"),
     )
     files = facts.groupBy("file").agg(
-        F.min_by("digest", "place").alias("header"), F.bool_or("is_partial").alias("spans_lines")
+        F.min_by("digest", "place").alias("header"),
+        F.bool_or("is_partial").alias("spans_lines"),
+        (F.bool_or("is_partial") & F.bool_or("is_split")).alias("needs_cuts"),
     )
     # This fetches the names of the files, which the application has listed already.
-    kinds = files.dropna().groupBy("header", "spans_lines").agg(F.array_agg("file").alias("files"))
-    found = sorted((sorted(kind.files), kind.spans_lines) for kind in kinds.collect())
+    kinds = files.dropna().groupBy("header", "spans_lines", "needs_cuts")
+    kinds = kinds.agg(F.array_agg("file").alias("files")).collect()
+    found = sorted((sorted(kind.files), kind.spans_lines, kind.needs_cuts) for kind in kinds)
 
-    def scan(names: list[str], spans_lines: bool) -> DataFrame:
+    def parse(source: Paths, spans_lines: bool, **options) -> DataFrame:
         reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=spans_lines)
-        own_paths = list(map(literal_path, names)) if len(found) > 1 else paths
-        return reader.csv(own_paths, schema, inferSchema=infer_types)
+        return reader.csv(source, schema, inferSchema=infer_types, **options)
 
-    return [scan(*kind) for kind in found or [([], False)]]
+    def in_pieces(names: list[str], ending: str) -> DataFrame:
+        scanned = spark.read.text(list(map(literal_path, names)), lineSep=ending[-1])
+        folder = write_pieces(scanned, names, ending[-1])
+        return with_origin(parse(folder, True, recursiveFileLookup=True), names)
+
+    def scans(names: list[str], spans_lines: bool, needs_cuts: bool) -> list[DataFrame]:
+        if not needs_cuts:
+            return [parse(list(map(literal_path, names)) if len(found) > 1 else paths, spans_lines)]
+        by_ending = defaultdict(list)
+        for name in names:
+            by_ending[line_ending(spark, unquote(name))].append(name)
+        return [in_pieces(alike, ending) for ending, alike in by_ending.items()]
+
+    return [scan for kind in found or [([], False, False)] for scan in scans(*kind)]
+
+
+def _without_origin(scan: DataFrame) -> DataFrame:
+    has_origin = dict(scan.dtypes).get("_metadata", "").startswith("struct")
+    return scan.drop("_metadata") if has_origin else scan
 
 
 def _united(scans: list[DataFrame]) -> DataFrame:
     """All rows by column name. A column whose inferred types do not go together becomes text."""
-    types = defaultdict(set)
+    scans, types = list(map(_without_origin, scans)), defaultdict(set)
     for field in (field for scan in scans for field in scan.schema):
         types[field.name].add(isinstance(field.dataType, NumericType) or field.dataType)
     mixed = [name for name, found in types.items() if len(found) > 1]
@@ -99,7 +123,8 @@ def read_csv(
     """Read CSV files by their headers: as text, with a given schema, or with inferred types.
 
     Without a schema, files may order their columns differently or lack some. Large files are split
-    among tasks, except those with line breaks inside quotes. Inference costs an extra pass.
+    among tasks; those with line breaks inside quotes are copied to the scratch folder for that.
+    Inference costs an extra pass.
     """
     return _united(_scans(spark, paths, schema, infer_types))
 

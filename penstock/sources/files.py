@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -54,6 +55,31 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def line_ending(spark: SparkSession, path: str) -> str:
+    """What ends the first line of an uncompressed text file."""
+    filesystem, location = _resolve(spark, path)
+    stream, seen = filesystem.open(location), b""
+    try:
+        while more := stream.readNBytes(4096):
+            seen = seen[-1:] + more
+            if found := re.search(rb"\r?\n|\r(?=.)", seen):
+                return found[0].decode()
+        return "\r" if seen.endswith(b"\r") else "\n"
+    finally:
+        stream.close()
+
+
+def last_byte(spark: SparkSession, path: str) -> int:
+    """The last byte of a file that is not empty."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        stream.seek(filesystem.getFileStatus(location).getLen() - 1)
+        return stream.read()
+    finally:
+        stream.close()
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Save a few facts about a job's progress as a JSON file."""
     filesystem, location = _resolve(spark, path)

@@ -1,6 +1,7 @@
 """Landing and exporting readings. The odd text is made up for the tests."""
 
 import csv
+import random
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from penstock.plans import bronze, compaction, feeds
 from penstock.plans.silver import type_readings
 from penstock.queries.inputs import load_feed
 from penstock.schema import READING_FIELDS
-from penstock.sources.csv_files import read_feed, write_csv
+from penstock.sources.csv_files import CSV_OPTIONS, read_csv, read_feed, write_csv
 from penstock.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.samples import DAY_MINUTES, message, messages
@@ -68,17 +69,43 @@ def test_files_with_different_headers_load_by_name(spark, tmp_path):
     assert_rows(typed, [(1, "A", 1.5), (2, "7", 2.0), (3, "C\nD", None)])
 
 
-def test_a_large_file_is_split_unless_it_quotes_line_breaks(spark, tmp_path, small_splits):
+def test_a_large_file_is_split_even_if_it_quotes_line_breaks(spark, tmp_path, small_splits):
     lines = "".join(f'{line:04},"a,""b""",5" pipe\r\n' for line in range(400))
     write_files(tmp_path, a=f"site_id,x,y\r\n{lines}", b=f'site_id,x,y\r\n{lines}9",,"c\nd"')
     rows = read_feed(spark, f"{tmp_path}/csv").withColumn("task", F.spark_partition_id()).toPandas()
     plain, broken = (part for _, part in rows.sort_values("seq").groupby("source_file"))
-    assert plain.task.nunique() > 5 and broken.task.nunique() == 1
+    assert plain.task.nunique() > 5 and broken.task.nunique() > 5
     assert list(plain.site_id) == [f"{line:04}" for line in range(400)]
     assert set(zip(plain.x, plain.y)) == {('a,"b"', '5" pipe')}
     assert plain.seq.max() < broken.seq.min() and broken.y.iloc[-1] == "c\nd"
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_a_file_in_pieces_reads_as_it_does_whole(spark, tmp_path, small_splits, ending):
+    dice, long = random.Random(0), '"' + "line,\n" * 900 + '"'
+    fields = ['"' + text.replace('"', '""') + '"' for text in [*ODD_TEXTS, "\n\n", ',\n",\n,']]
+    fields += ["", "plain", '5" pipe', '"mal"formed', '"a"b"c', '"padded" ']
+    records = [f"{n},{dice.choice(fields)},{dice.choice(fields)}" for n in range(900)]
+    records[400:400] = f"-1,{long},", ""
+    text = ending.join(["\ufeffn,x,y", *records, '-2,"open'])
+    write_files(tmp_path, **{"a": text, "b [1] {%20}": text})
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=True)
+    whole = reader.csv(f"{tmp_path}/csv/a.csv").collect()
+    rows = read_feed(spark, f"{tmp_path}/csv", infer_types=True)
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    found.sort(key=lambda row: row.seq)
+    assert len(whole) == 902 and [row[:3] for row in found] == whole * 2
+    assert [row.source_file.endswith("/csv/a.csv") for row in found] == [True] * 902 + [False] * 902
+    assert rows.columns == ["n", "x", "y", "source_file", "seq"]
+    assert len({row.task for row in found[:902]}) > 5
+
+
+def test_a_file_in_pieces_takes_a_schema(spark, tmp_path, small_splits):
+    write_files(tmp_path, **{"a [1]": "n,x\n" + "".join(f'{n},"a\nb"\n' for n in range(300))})
+    rows = read_csv(spark, f"{tmp_path}/csv", schema=small_table(spark, "n long, x string").schema)
+    assert_rows(rows, [(n, "a\nb") for n in range(300)])
+
+
 def test_compaction_keeps_every_row_and_leaves_finished_dates_alone(spark, tmp_path, monkeypatch):
     raw = messages(spark, *(message(seq, seq * 180) for seq in range(24))).repartition(4)
     loads = bronze.BronzeLoads(spark, str(tmp_path))
