@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penstock.functions.times import instant
-from penstock.operators.layout import join_side
+from penstock.operators.layout import distinct_side
 from penstock.operators.timeline import Timeline, highest
 from penstock.plans.bronze import BronzeLoads
 from penstock.plans.incremental import SilverTable
@@ -71,7 +71,7 @@ def withdraw_load(
     if not silver.table.has_finished(change):
         withdrawn = read_parquet(spark, withdrawn_path)
         staged = silver.stage_withdrawal(change, withdrawn, remaining=bronze.table.read())
-        sites = join_side(withdrawn.select("site_id").distinct(), withdrawn.count())
+        sites = distinct_side(withdrawn, "site_id")
         states = silver.table.read_folders(staged.folders), staged.rows
         before, after = (rows.join(sites, "site_id", "left_semi") for rows in states)
         overwrite(_withdrawal_effects(before, after), effects_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from penstock.functions.times import HOUR, floor_to
 from penstock.operators.dedupe import first_per_key
-from penstock.operators.layout import join_side
+from penstock.operators.layout import distinct_side, join_side
 from penstock.operators.timeline import Timeline
 from penstock.plans.risk import HOURLY_COUNTS, HOURLY_KEY, HOURLY_SCHEMA, hourly_risk
 from penstock.plans.silver import (
@@ -108,9 +108,11 @@ class SilverTable:
         """Stage the folders that change if raw rows are withdrawn and remaining copies step in."""
         gone = materialise(valid_readings(withdrawn).select("seq", *READING_KEY), "withdrawn")
         few = join_side(gone, gone.count())
-        candidates = valid_readings(remaining.join(few, "site_id", "left_semi"))
-        substitutes = candidates.join(few, list(READING_KEY), "left_semi").select(*CLEAN_COLUMNS)
         reach = self._reach(gone)
+        # Sites and site days are far fewer than readings, so they narrow the search unshuffled.
+        at_sites = remaining.join(distinct_side(gone, "site_id"), "site_id", "left_semi")
+        on_days = self._placed(valid_readings(at_sites)).join(reach.altered, _SITE_DAY, "left_semi")
+        substitutes = on_days.join(few, list(READING_KEY), "left_semi").select(*CLEAN_COLUMNS)
         kept = self._needed_rows(reach).join(few, "seq", "left_anti")
         return self._stage(change, reach, kept, materialise(substitutes, "substitutes"))
 

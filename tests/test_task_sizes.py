@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from penstock.models import next_reading
 from penstock.operators import layout
-from penstock.plans import silver
+from penstock.plans import bronze, incremental, silver
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.samples import message, messages
+from tests.samples import DAY_MINUTES, message, messages
 
 TASK_ROWS = 100
 
@@ -43,3 +43,45 @@ def test_features_take_one_shuffle_into_small_tasks(raw, request):
     assert_same_rows_from_small_tasks(
         request, lambda: next_reading.feature_table(silver.silver_readings(raw))
     )
+
+
+@pytest.fixture
+def executed_writes(spark):
+    """Gives the plans that Spark lately ran to write under a folder."""
+
+    def plans(folder):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        found = (runs.apply(n).physicalPlanDescription() for n in range(runs.size()))
+        return [plan for plan in found if "WriteFiles" in plan and str(folder) in plan]
+
+    return plans
+
+
+def test_daily_folders_are_written_without_a_sort(spark, tmp_path, executed_writes):
+    loads = messages(spark, *(message(n, n % 3 * DAY_MINUTES) for n in range(30)))
+    stored = bronze.BronzeLoads(spark, str(tmp_path))
+    stored.backfill(bronze.with_audit_columns(loads, F.lit("test")))
+    [plan] = executed_writes(tmp_path)
+    assert "Sort" not in plan
+    assert rows_of(stored.summary(), "row_count") == [(10,)] * 3
+
+
+def test_a_large_withdrawal_shuffles_only_its_own_site_days(spark, tmp_path, monkeypatch):
+    bad = [message(n, n) for n in range(5)]
+    good = [message(5, 0, 2.0), message(6, 9 * DAY_MINUTES), message(7, 0, site="B")]
+    table = incremental.SilverTable(spark, str(tmp_path))
+    table.rebuild("first", messages(spark, *bad, *good))
+    plans, materialise = {}, incremental.materialise
+
+    def watched(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(incremental, "materialise", watched)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 4)
+    staged = table.stage_withdrawal("undo", messages(spark, *bad), messages(spark, *good))
+    table.table.commit("undo", staged)
+    assert plans["substitutes"].count("BroadcastHashJoin LeftSemi") == 2
+    assert plans["substitutes"].count("SortMergeJoin LeftSemi") == 1
+    assert rows_of(table.read(), "seq") == [(5,), (6,), (7,)]
