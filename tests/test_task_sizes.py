@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from penstock.models import next_reading
+from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, incremental, silver
 from tests.compare import assert_rows, plan_of, rows_of
@@ -85,3 +85,27 @@ def test_a_large_withdrawal_shuffles_only_its_own_site_days(spark, tmp_path, mon
     assert plans["substitutes"].count("BroadcastHashJoin LeftSemi") == 2
     assert plans["substitutes"].count("SortMergeJoin LeftSemi") == 1
     assert rows_of(table.read(), "seq") == [(5,), (6,), (7,)]
+
+
+@pytest.fixture
+def training_tasks(monkeypatch):
+    """The number of examples in each task of the forests that are fitted during a test."""
+    sizes, fit = [], forest.RandomForestRegressor.fit
+
+    def watched(learner, rows):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", watched)
+    return sizes
+
+
+def test_a_forest_learns_from_every_example_in_small_tasks(
+    raw, small_tasks, training_tasks, tmp_path
+):
+    level = F.col("level_m").cast("double")
+    examples = raw.select(level, (level > 2).alias("label")).coalesce(1)
+    model = forest.Forecaster.train(examples, ["level_m"], str(tmp_path), numTrees=2)
+    assert sum(training_tasks) == raw.count() and max(training_tasks) < 2 * TASK_ROWS
+    outcomes = model.score(examples).select("label", F.round("score", 6)).distinct()
+    assert_rows(outcomes, [(False, 0.0), (True, 1.0)])
