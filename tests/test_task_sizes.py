@@ -7,7 +7,7 @@ from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, incremental, silver
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.samples import DAY_MINUTES, message, messages
+from tests.samples import DAY_MINUTES, at, message, messages
 
 TASK_ROWS = 100
 
@@ -109,3 +109,12 @@ def test_a_forest_learns_from_every_example_in_small_tasks(
     assert sum(training_tasks) == raw.count() and max(training_tasks) < 2 * TASK_ROWS
     outcomes = model.score(examples).select("label", F.round("score", 6)).distinct()
     assert_rows(outcomes, [(False, 0.0), (True, 1.0)])
+
+
+def test_the_model_for_live_scores_is_trained_in_small_tasks(
+    raw, request, training_tasks, tmp_path
+):
+    examples = next_reading.labelled_examples(silver.silver_readings(raw))
+    request.getfixturevalue("small_tasks")
+    next_reading.train(examples, at(35), str(tmp_path))
+    assert sum(training_tasks) == raw.count() * 3 // 5 and max(training_tasks) < 2 * TASK_ROWS
