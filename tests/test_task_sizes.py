@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from penstock.analytics import events
 from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, incremental, silver
@@ -118,3 +119,9 @@ def test_the_model_for_live_scores_is_trained_in_small_tasks(
     request.getfixturevalue("small_tasks")
     next_reading.train(examples, at(35), str(tmp_path))
     assert sum(training_tasks) == raw.count() * 3 // 5 and max(training_tasks) < 2 * TASK_ROWS
+
+
+def test_rises_within_a_span_take_one_shuffle_into_small_tasks(raw, request):
+    assert_same_rows_from_small_tasks(
+        request, lambda: events.rises_within(silver.silver_readings(raw))
+    )
