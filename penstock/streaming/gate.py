@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from penstock.operators.guards import require_columns
 from penstock.plans.gates import READINGS_GATE, Gate, passed_rows, rejected_rows
 from penstock.streaming.job import LiveJob, cached
 
+# Days this far apart share a folder name, so that wild clocks cannot make endless folders.
+_DAY_FOLDERS = 1000
+
 
 class LiveGate(LiveJob):
     """Sends each row to the ``passed`` table or the ``quarantine``. Batches come in row order.
 
-    A streaming aggregation remembers the first row of every key in Spark's state store. It has
-    no watermark, because a duplicate must be recognised however late it comes. A batch looks up
-    only its own keys, so its cost does not grow with the history.
+    The first row of every key is noted in a table for good, because a duplicate must be
+    recognised however late it comes. Keys with a time are filed by day, and a batch reads only the
+    days that it has rows for. Comparing them in bulk costs far less than a state lookup per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, gate: Gate = READINGS_GATE) -> None:
@@ -23,17 +27,38 @@ class LiveGate(LiveJob):
         self.gate = gate
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        order = self.gate.order
-        firsts = self.gate.convert(stream).groupBy(*self.gate.key).agg(F.min(order).alias(order))
-        # Each batch gets its rows, and a marker for the first row ever of each of its keys.
-        markers = firsts.select(order, F.lit(True).alias("_marker"))
-        rows = stream.select(order, F.struct("*").alias("_row"))
-        both = rows.unionByName(markers, allowMissingColumns=True)
-        return both.writeStream.outputMode("update").foreachBatch(self._route)
+        require_columns(stream, (*self.gate.required, self.gate.order), self.gate.dataset)
+        return stream.writeStream.foreachBatch(self._route)
+
+    def _filed(self, keys: DataFrame) -> DataFrame:
+        times = [name for name in self.gate.key if (name, "timestamp") in keys.dtypes]
+        day = F.coalesce(*(F.unix_date(F.to_date(name)) for name in times), F.lit(0))
+        return keys.withColumn("key_day", F.pmod(day, F.lit(_DAY_FOLDERS)))
+
+    def _note_firsts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the keys and order of the batch's rows that are the first ever."""
+        key, order, path = self.gate.key, self.gate.order, f"{self.path}/first_rows"
+        keys = self._filed(self.gate.convert(batch).select(*key, order))
+        reader = self.spark.read.schema(keys.withColumn("batch_id", F.lit(0).cast("bigint")).schema)
+        claims = keys.withColumn("_earlier", F.lit(None))
+        if batch_id:
+            days = keys.agg(F.collect_set("key_day")).first()[0]
+            is_relevant = (F.col("batch_id") < batch_id) & F.col("key_day").isin(days)
+            earlier = reader.parquet(path).where(is_relevant).withColumnRenamed(order, "_earlier")
+            claims = claims.unionByName(earlier, allowMissingColumns=True)
+        lowest = claims.groupBy(*key).agg(*(F.min(n).alias(n) for n in (order, "_earlier")))
+        firsts = lowest.where(F.col(order) <= F.coalesce("_earlier", order)).drop("_earlier")
+        own_path = f"{path}/batch_id={batch_id}"
+        self._filed(firsts).write.parquet(own_path, "overwrite", "key_day")
+        return reader.parquet(own_path)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        is_repeat = F.count("_marker").over(Window.partitionBy(self.gate.order)) == 0
-        marked = batch.withColumn("_repeat", is_repeat).where(F.col("_marker").isNull())
+        order = self.gate.order
+        markers = self._note_firsts(batch, batch_id).select(order, F.lit(True).alias("_marker"))
+        rows = batch.select(order, F.struct("*").alias("_row"))
+        both = rows.unionByName(markers, allowMissingColumns=True)
+        is_repeat = F.count("_marker").over(Window.partitionBy(order)) == 0
+        marked = both.withColumn("_repeat", is_repeat).where(F.col("_marker").isNull())
         judged = self.gate.judge_marked(marked.select("_row.*", "_repeat"), "_repeat")
         with cached(judged):
             self._append("passed", passed_rows(judged), batch_id)

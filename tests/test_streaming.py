@@ -18,7 +18,7 @@ from penstock.streaming.sessions import LiveIncidents, LiveSilences
 from penstock.streaming.silver import LiveFailureScores, LiveHourlyRisk, LiveSilver
 from penstock.streaming.stations import LiveStationLevels
 from tests.compare import assert_rows, rows_of
-from tests.samples import at, message, messages
+from tests.samples import DAY_MINUTES, at, message, messages
 
 
 @pytest.fixture
@@ -136,6 +136,21 @@ def test_the_gate_remembers_rejected_rows(feed, tmp_path):
     assert rows_of(job.passed(), "seq", "level_m") == [(4, 1.0)]
 
 
+def test_the_gate_compares_a_batch_with_the_keys_of_its_own_days_alone(spark, feed, tmp_path):
+    feed(LiveGate, message(1, 0), message(2, "bad"), message(3, 5 * DAY_MINUTES))
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+    noted = spark.read.parquet(f"{tmp_path}/job/first_rows")
+    [(other_day,)] = rows_of(noted.where("seq = 3"), "key_day")
+    # Damage that is made up for the test: reading this day's keys would fail.
+    [file] = tmp_path.glob(f"job/first_rows/*/key_day={other_day}/part-*")
+    file.write_bytes(b"unreadable")
+    job = feed(LiveGate, message(4, 0), message(5, "worse"), message(6, 15))
+    assert_rows(
+        job.read().where("seq > 3").drop("passed"),
+        [(4, ["duplicate_reading"]), (5, ["invalid_timestamp", "duplicate_reading"]), (6, [])],
+    )
+
+
 def test_silver_waits_for_late_readings(feed, tmp_path):
     job = feed(LiveSilver, message(1, 0, 1.0), message(9, 30, 2.5), message(3, 140, 2.5))
     assert rows_of(job.finished(), "seq") == [(1,)]
