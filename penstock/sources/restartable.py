@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from penstock.sources.files import exists, move, read_note, write_note
+from penstock.sources.files import exists, move, partition_folders, read_note, write_note
 from penstock.sources.tables import overwrite, small_table
 
 BUCKET = "site_bucket"
@@ -142,9 +142,9 @@ class DailyTable:
     def _write(self, rows: DataFrame, root: str) -> set[str]:
         fields = StructType.fromDDL(self._full_schema)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        folders = {"folders": F.collect_set(self.folder())}
-        stored = overwrite(typed, root, folders, partition_by=list(self._partition_columns))
-        return set(stored.metrics["folders"])
+        columns = list(self._partition_columns)
+        overwrite(typed, root, partition_by=columns)
+        return partition_folders(self.spark, root, columns)
 
     def _publish(self, pending: dict) -> None:
         change, emptied = pending["change"], set(pending["emptied_folders"])

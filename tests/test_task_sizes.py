@@ -7,6 +7,7 @@ from penstock.analytics import events
 from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, incremental, silver
+from penstock.sources.restartable import DailyTable
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import DAY_MINUTES, at, message, messages
 
@@ -125,3 +126,16 @@ def test_rises_within_a_span_take_one_shuffle_into_small_tasks(raw, request):
     assert_same_rows_from_small_tasks(
         request, lambda: events.rises_within(silver.silver_readings(raw))
     )
+
+
+def test_written_folders_are_found_without_naming_one_for_each_row(
+    spark, tmp_path, executed_writes
+):
+    table = DailyTable(spark, str(tmp_path), "seq bigint, site_id string", "day", site_buckets=2)
+    loads = messages(spark, *(message(n, n % 2 * DAY_MINUTES, site=f"S{n}") for n in range(20)))
+    placed = table.placed(loads, F.to_date("received_at"))
+    table.rebuild("first", placed)
+    [plan] = executed_writes(tmp_path)
+    assert "collect_set" not in plan
+    expected = rows_of(placed.select(table.folder().alias("folder")).distinct())
+    assert [(folder,) for folder in table.folders_changed_by("first")] == expected
