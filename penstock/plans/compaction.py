@@ -52,7 +52,8 @@ def compact(bronze: BronzeLoads, target_bytes: int = TARGET_FILE_BYTES) -> DataF
         wanted = math.ceil(size / target_bytes)
         if files > wanted:
             change, rows = f"compact-{day}-{files}-{size}", table.read([day])
-            merged = rows.repartitionByRange(wanted, "seq").sortWithinPartitions("load_date", "seq")
+            # Each file gets a range of seq. Sorting within it would hold all its rows unpacked.
+            merged = rows.repartitionByRange(wanted, "seq")
             staged = table.stage(change, merged, [table.day_folder(day)])
             if _checksum(staged.rows) != _checksum(rows):
                 raise RuntimeError(f"The compacted files of {day} do not hold the stored rows")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from penstock.analytics import events
 from penstock.models import forest, next_reading
 from penstock.operators import layout
-from penstock.plans import bronze, incremental, silver
+from penstock.plans import bronze, compaction, incremental, silver
 from penstock.sources.restartable import DailyTable
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import DAY_MINUTES, at, message, messages
@@ -139,3 +139,20 @@ def test_written_folders_are_found_without_naming_one_for_each_row(
     assert "collect_set" not in plan
     expected = rows_of(placed.select(table.folder().alias("folder")).distinct())
     assert [(folder,) for folder in table.folders_changed_by("first")] == expected
+
+
+def test_compaction_streams_the_rows_of_a_file(spark, tmp_path, monkeypatch, executed_writes):
+    loads = messages(spark, *(message(n, n % 2 * DAY_MINUTES) for n in range(40))).repartition(3)
+    stored = bronze.BronzeLoads(spark, str(tmp_path))
+    stored.backfill(bronze.with_audit_columns(loads, F.lit("test")))
+    plans, stage = [], DailyTable.stage
+
+    def watched(*arguments):
+        staged = stage(*arguments)
+        plans.extend(executed_writes(tmp_path / "_staging"))
+        return staged
+
+    monkeypatch.setattr(DailyTable, "stage", watched)
+    closed = compaction.compact(stored).where("closed")
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert rows_of(closed, "row_count", "files_after") == [(20, 1)]
