@@ -1,9 +1,11 @@
 """More rows make more tasks, not larger ones. The readings are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from penstock.analytics import events
+from penstock.analytics import backtests, events
 from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, compaction, incremental, silver
@@ -156,3 +158,18 @@ def test_compaction_streams_the_rows_of_a_file(spark, tmp_path, monkeypatch, exe
     closed = compaction.compact(stored).where("closed")
     assert len(plans) == 1 and "Sort" not in plans[0]
     assert rows_of(closed, "row_count", "files_after") == [(20, 1)]
+
+
+def test_faults_are_reviewed_in_small_tasks(raw, small_tasks):
+    reports = raw.where("seq % 50 = 0").select(
+        F.col("seq").alias("report_id"),
+        "site_id",
+        F.lit("pump_failure").alias("fault_type"),
+        F.col("received_at").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("ended_at"),
+    )
+    review = backtests.fault_detection_review(silver.silver_readings(raw), reports)
+    by_site = re.findall(r"hashpartitioning\(site_id#\d+, (\d+)\)", plan_of(review))
+    assert set(by_site) == {str(raw.count() // TASK_ROWS)}
+    found = review.select("readings", "possible_failures", "first_detected_at")
+    assert_rows(found, [(5, 2, at(30))] * reports.count())
