@@ -9,6 +9,7 @@ from penstock.analytics import backtests, events
 from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, compaction, incremental, silver
+from penstock.session import configure
 from penstock.sources.restartable import DailyTable
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import DAY_MINUTES, at, message, messages
@@ -173,3 +174,14 @@ def test_faults_are_reviewed_in_small_tasks(raw, small_tasks):
     assert set(by_site) == {str(raw.count() // TASK_ROWS)}
     found = review.select("readings", "possible_failures", "first_detected_at")
     assert_rows(found, [(5, 2, at(30))] * reports.count())
+
+
+@pytest.mark.parametrize(
+    "setting",
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"],
+)
+def test_aggregations_get_few_bytes_per_task_unless_the_cluster_chooses(spark, setting):
+    session = spark.newSession()
+    assert configure(session).conf.get(setting) == str(16 << 20)
+    session.conf.set(setting, "1g")
+    assert configure(session).conf.get(setting) == "1g"
