@@ -185,3 +185,11 @@ def test_aggregations_get_few_bytes_per_task_unless_the_cluster_chooses(spark, s
     assert configure(session).conf.get(setting) == str(16 << 20)
     session.conf.set(setting, "1g")
     assert configure(session).conf.get(setting) == "1g"
+
+
+def test_cleaning_sorts_once_and_in_small_tasks(raw, request):
+    twice = raw.union(raw.withColumn("seq", -1 - F.col("seq")))
+    assert_same_rows_from_small_tasks(request, lambda: silver.clean_readings(twice))
+    clean = silver.clean_readings(twice)
+    assert len(re.findall(r"- Sort ", plan_of(clean))) == 1
+    assert_rows(clean.select("seq"), [(-1 - n,) for n in range(raw.count())])
