@@ -71,13 +71,13 @@ class LiveSilver(LiveJob):
         settled = latest_arrival - micros(self.lateness)
         return max(so_far, settled - settled % micros(self.release_step))
 
-    def _process(self, valid: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         carried = self._carried.latest(before=batch_id)
         released = carried.facts.get("horizon", _DAWN_OF_TIME)
         stamped = F.unix_micros("timestamp")
         # The second test only matters if the source breaks its order; Silver then stays sound.
         counts = is_on_time(self.lateness) & (stamped >= released)
-        with cached(valid):
+        with self._stored(batch) as valid:
             horizon = self._horizon(valid, released)
             self._append("off_time", valid.where(~counts), batch_id)
             rows = carried.rows.select(*CLEAN_COLUMNS).union(

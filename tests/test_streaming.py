@@ -17,7 +17,7 @@ from penstock.streaming.job import BATCH_BYTES_SETTING, parquet_stream, publish_
 from penstock.streaming.sessions import LiveIncidents, LiveSilences
 from penstock.streaming.silver import LiveFailureScores, LiveHourlyRisk, LiveSilver
 from penstock.streaming.stations import LiveStationLevels
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import DAY_MINUTES, at, message, messages
 
 
@@ -218,3 +218,18 @@ def test_a_revision_replaces_a_station_reading_but_an_older_one_does_not(feed):
     feed(LiveStationLevels, answer(2, 60, 1.5), (9, at(9), 200, "<html>"), schema=RESPONSE_SCHEMA)
     job = feed(LiveStationLevels, answer(1, 60, 1.0), answer(3, 0, 9.0), schema=RESPONSE_SCHEMA)
     assert_rows(job.read(), [("G", at(60), 1.5)])
+
+
+def test_a_batch_is_read_by_column_from_files_that_go_with_it(feed, tmp_path, monkeypatch):
+    plans, horizon = [], LiveSilver._horizon
+
+    def watched(job, valid, so_far):
+        plans.append(plan_of(valid.select("received_at")))
+        return horizon(job, valid, so_far)
+
+    monkeypatch.setattr(LiveSilver, "_horizon", watched)
+    job = feed(LiveSilver, message(1, 0), message(2, 200))
+    [plan] = plans
+    assert "ReadSchema: struct<received_at:timestamp>" in plan and "InMemoryRelation" not in plan
+    assert not list(tmp_path.glob("job/work-*"))
+    assert rows_of(job.read(), "seq") == [(1,), (2,)]
