@@ -16,12 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from penstock.functions.times import HOUR, instant, micros
 from penstock.models.forest import Forecaster
 from penstock.models.next_reading import model_inputs
+from penstock.operators.layout import join_side
 from penstock.operators.timeline import Timeline
 from penstock.plans.risk import hourly_risk
 from penstock.plans.silver import (
     CLEAN_COLUMNS,
+    CLEAN_SCHEMA,
     FLAGGED_COLUMNS,
-    FLAGGED_SCHEMA,
     GENERAL_LIMITS,
     LATENESS,
     Limits,
@@ -31,7 +32,7 @@ from penstock.plans.silver import (
 )
 from penstock.schema import READING_KEY
 from penstock.sources.restartable import SnapshotTable
-from penstock.streaming.job import LiveJob, cached
+from penstock.streaming.job import LiveJob
 
 _DAWN_OF_TIME = -(2**63)
 
@@ -54,7 +55,7 @@ class LiveSilver(LiveJob):
         self.limits = limits
         self.lateness = lateness
         # The waiting readings, and the last released one of each site as their predecessor.
-        self._carried = SnapshotTable(spark, f"{path}/carried", FLAGGED_SCHEMA)
+        self._carried = SnapshotTable(spark, f"{path}/carried", CLEAN_SCHEMA)
 
     def _derive(self, silver: DataFrame) -> DataFrame:
         """What is written for some Silver readings."""
@@ -83,15 +84,20 @@ class LiveSilver(LiveJob):
             rows = carried.rows.select(*CLEAN_COLUMNS).union(
                 valid.where(counts).select(*CLEAN_COLUMNS)
             )
-            linked = Timeline.of(rows, uses_scratch=False).link(
-                ["timestamp", "level_m"], ["timestamp"], keep_lowest="seq"
-            )
-            with cached(compare_with_previous(linked, self.limits).rows) as silver:
-                finished = silver.where((stamped >= released) & (stamped < horizon))
-                self._append(self.output, self._derive(finished), batch_id)
-                is_needed = F.coalesce(F.unix_micros("next_timestamp") >= horizon, F.lit(True))
-                needed = silver.where(is_needed).select(*FLAGGED_COLUMNS)
-                self._carried.write(needed, batch_id, horizon=horizon)
+            settled = rows.where(stamped < horizon)
+            self._append(self.output, self._output_from(settled, released), batch_id)
+            last = settled.groupBy("site_id").agg(F.max("timestamp").alias("timestamp"))
+            with self._stored(last.withColumn("is_last", F.lit(True))) as ends:
+                marked = rows.join(join_side(ends, ends.count()), list(READING_KEY), "left")
+                needed = marked.where(F.col("is_last") | (stamped >= horizon))
+                self._carried.write(needed.select(*CLEAN_COLUMNS), batch_id, horizon=horizon)
+
+    def _output_from(self, readings: DataFrame, start: int) -> DataFrame:
+        """The output from a time on. Only the columns that it needs go through the windows."""
+        timeline = Timeline.of(readings, uses_scratch=False)
+        linked = timeline.link(["timestamp", "level_m"], keep_lowest="seq")
+        silver = compare_with_previous(linked, self.limits).rows
+        return self._derive(silver.where(F.unix_micros("timestamp") >= start))
 
     def finished(self) -> DataFrame:
         """The output that is final and has been written."""
@@ -104,8 +110,8 @@ class LiveSilver(LiveJob):
     def read(self) -> DataFrame:
         """The finished output, and the output of the waiting readings as they stand."""
         carried = self._carried.latest()
-        waiting = carried.rows.where(F.unix_micros("timestamp") >= carried.facts["horizon"])
-        return self.finished().unionByName(self._derive(waiting))
+        waiting = self._output_from(carried.rows, carried.facts["horizon"])
+        return self.finished().unionByName(waiting)
 
 
 class LiveHourlyRisk(LiveSilver):

@@ -1,6 +1,7 @@
 """The live jobs, fed by hand. Every batch is run by a newly started job."""
 
 import os
+import re
 
 import pytest
 
@@ -233,3 +234,23 @@ def test_a_batch_is_read_by_column_from_files_that_go_with_it(feed, tmp_path, mo
     assert "ReadSchema: struct<received_at:timestamp>" in plan and "InMemoryRelation" not in plan
     assert not list(tmp_path.glob("job/work-*"))
     assert rows_of(job.read(), "seq") == [(1,), (2,)]
+
+
+def test_live_risk_shuffles_only_the_columns_that_it_scores(feed, monkeypatch):
+    plans, append = {}, LiveHourlyRisk._append
+
+    def watched(job, table, rows, batch_id):
+        plans[table] = plan_of(rows)
+        append(job, table, rows, batch_id)
+
+    monkeypatch.setattr(LiveHourlyRisk, "_append", watched)
+    feed(LiveHourlyRisk, message(2, 0, 2.4), message(1, 0, 1.0), message(3, 200, site="B"))
+    feed(LiveHourlyRisk, message(4, 400, site="B"))
+    job = feed(LiveHourlyRisk, message(5, 600, 2.5))
+    shuffled = re.findall(r"\) Exchange\nInput [^\n]*", plans["hourly_risk"])
+    assert shuffled and not any("flow_lps" in columns for columns in shuffled)
+    scores = job.read().where("site_id = 'A'")
+    assert rows_of(scores, "hour_start", "readings", "risk_score") == [
+        (at(0), 1, 0),
+        (at(600), 1, 80),
+    ]
