@@ -1,7 +1,9 @@
 """More rows make more tasks, not larger ones. The readings are made up for the tests."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from penstock.operators import layout
 from penstock.plans import bronze, compaction, incremental, silver
 from penstock.session import configure
 from penstock.sources.restartable import DailyTable
+from penstock.streaming.job import publish_in_order
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import DAY_MINUTES, at, message, messages
 
@@ -193,3 +196,15 @@ def test_cleaning_sorts_once_and_in_small_tasks(raw, request):
     clean = silver.clean_readings(twice)
     assert len(re.findall(r"- Sort ", plan_of(clean))) == 1
     assert_rows(clean.select("seq"), [(-1 - n,) for n in range(raw.count())])
+
+
+def test_a_large_delivery_is_published_as_small_files_in_order(spark, raw, small_tasks, tmp_path):
+    arrival = F.when(F.col("seq") > 2, F.timestamp_seconds(F.col("seq") * 7 % 1000))
+    delivery = raw.withColumn("received_at", arrival)
+    publish_in_order(delivery, str(tmp_path), "received_at")
+    paths = sorted(tmp_path.glob("*/part-*"), key=lambda path: path.stat().st_mtime)
+    files = [pq.read_table(path)["received_at"].cast("int64").fill_null(-1) for path in paths]
+    times = [file.to_pylist() for file in files]
+    assert max(map(len, times)) < 2 * TASK_ROWS
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(times))
+    assert_rows(spark.read.parquet(*map(str, paths)), rows_of(delivery))
