@@ -102,10 +102,12 @@ class Gate:
     def split(self, rows: DataFrame, path: str) -> QualityReport:
         """Store the rows under ``passed``, converted, and under ``rejected``, as received."""
         scratch = scratch_path(rows.sparkSession, "judged")
-        judged = overwrite(self.judge(rows), scratch, quality_metrics(self.rule_names))
-        overwrite(passed_rows(judged.rows), f"{path}/passed")
-        overwrite(rejected_rows(judged.rows), f"{path}/rejected")
-        return QualityReport.from_metrics(self.dataset, self.rule_names, judged.metrics)
+        judged = overwrite(self.judge(rows), scratch)
+        passed = overwrite(passed_rows(judged.rows), f"{path}/passed")
+        metrics = quality_metrics(self.rule_names)
+        rejected = overwrite(rejected_rows(judged.rows), f"{path}/rejected", metrics)
+        counts = {"input_rows": judged.row_count, "output_rows": passed.row_count}
+        return QualityReport.from_metrics(self.dataset, self.rule_names, rejected.metrics | counts)
 
     def report(self, rows: DataFrame) -> QualityReport:
         """Count the failures without keeping any row, so that only counts are shuffled."""

@@ -208,3 +208,20 @@ def test_a_large_delivery_is_published_as_small_files_in_order(spark, raw, small
     assert max(map(len, times)) < 2 * TASK_ROWS
     assert all(max(earlier) < min(later) for earlier, later in pairwise(times))
     assert_rows(spark.read.parquet(*map(str, paths)), rows_of(delivery))
+
+
+def test_typed_columns_are_not_printed_and_parsed_again(spark):
+    numbers = F.lit([0.1, -0.0, -1.5, 1e-320, 1e300, float("nan"), float("inf"), None])
+    first, end = -62_135_596_800_000_000, 253_402_300_800_000_000
+    micros = F.lit([first - 1, first, -1, 0, 1_500_000, end - 1, end, None])
+    place = F.col("id").cast("int")
+    fields = {"timestamp": F.timestamp_micros(micros[place])}
+    fields |= dict.fromkeys(("level_m", "flow_lps", "pressure_bar"), numbers[place])
+    typed = spark.range(8).withColumns({"site_id": F.lit("A"), "pump_status": F.lit("ON")} | fields)
+    texts = typed.withColumns({name: F.col(name).cast("string") for name in fields})
+    found, expected = (
+        silver.type_readings(rows).withColumn("timestamp", F.unix_micros("timestamp"))
+        for rows in (typed, texts)
+    )
+    assert "RLIKE" not in plan_of(found)
+    assert_rows(found, rows_of(expected))
