@@ -174,3 +174,11 @@ def test_exported_files_are_sorted_across_their_names(spark, small_dir, tmp_path
         assert header == list(READING_FIELDS)
         keys += [record[:2] for record in records]
     assert len(files) > 1 and len(keys) == readings.count() and keys == sorted(keys)
+
+
+def test_a_site_costs_one_file(spark, tmp_path):
+    rows = messages(spark, *(message(n, n, site=f"S{n % 3}") for n in range(30)))
+    bronze.store_by_site(rows, str(tmp_path))
+    assert [len(list(folder.iterdir())) for folder in tmp_path.glob("site_id=*")] == [1, 1, 1]
+    found = bronze.read_site(spark, str(tmp_path), "S1")
+    assert sorted(rows_of(found, "seq")) == [(n,) for n in range(1, 30, 3)]
