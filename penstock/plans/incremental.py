@@ -98,6 +98,11 @@ class SilverTable:
 
         An upload never replaces a stored reading, but a later message of the main feed replaces it.
         """
+        if self.table.has_finished(change):
+            log.info("%s is already in Silver", change)
+            return
+        # The records are counted as well as merged, and parsing their files once is enough.
+        records = materialise(records, "uploaded")
         valid = valid_readings(records).select(*READING_FIELDS, *UPLOAD_COLUMNS)
         if self._add(change, first_per_key(valid, READING_KEY, F.struct(*UPLOAD_COLUMNS))):
             rows = self.table.read_folders(self.table.folders_changed_by(change)).count()
@@ -123,20 +128,27 @@ class SilverTable:
         arrivals = materialise(readings, "arrivals")
         reach = self._reach(arrivals)
         self.table.commit(change, self._stage(change, reach, self._needed_rows(reach), arrivals))
-        self._update_index()
+        self._update_index(arrivals)
         log.info("Merged %s into Silver, writing %d folders", change, len(reach.altered_folders))
         return True
 
     def _placed(self, readings: DataFrame) -> DataFrame:
         return self.table.placed(readings, F.to_date("timestamp"))
 
-    def _update_index(self) -> None:
-        """Follow the table's last change. Every change starts with this, so none is skipped."""
+    def _update_index(self, arrivals: DataFrame | None = None) -> None:
+        """Follow the table's last change. Every change starts with this, so none is skipped.
+
+        If that change only added ``arrivals``, the stored readings need not be read again.
+        """
         change = self.table.last_change()
         if change is not None and not self._index.has_finished(change):
             folders = self.table.folders_changed_by(change)
-            site_days = self.table.read_folders(folders).groupBy(*_SITE_DAY, BUCKET)
-            entries = site_days.agg(F.max("timestamp").alias("last_at"))
+            if arrivals is None:
+                readings = self.table.read_folders(folders)
+            else:
+                known = self._index.read_folders(folders).withColumnRenamed("last_at", "timestamp")
+                readings = known.unionByName(self._placed(arrivals.select(*READING_KEY)))
+            entries = readings.groupBy(*_SITE_DAY, BUCKET).agg(F.max("timestamp").alias("last_at"))
             self._index.commit(change, self._index.stage(change, entries, folders))
 
     def _reach(self, touched: DataFrame) -> _Reach:

@@ -225,3 +225,24 @@ def test_typed_columns_are_not_printed_and_parsed_again(spark):
     )
     assert "RLIKE" not in plan_of(found)
     assert_rows(found, rows_of(expected))
+
+
+def test_a_backfill_reads_its_records_once(spark, tmp_path):
+    table = incremental.SilverTable(spark, str(tmp_path))
+    table.rebuild("first", messages(spark, message(1, 0), message(2, 30)))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    uploaded = messages(spark, message(1, 0), message(2, 15), message(3, 45))
+    origin = {"file_id": F.col("seq"), "record_no": F.lit(1)}
+    records = uploaded.mapInArrow(counted, uploaded.schema).withColumns(origin).drop("seq")
+    table.backfill("uploads", records)
+    assert reads.value == 3
+    table.merge("next", messages(spark, message(3, DAY_MINUTES)))
+    links = [(0, None), (15, at(0)), (30, at(15)), (45, at(30)), (DAY_MINUTES, at(45))]
+    found = table.read().select("timestamp", "previous_timestamp")
+    assert_rows(found, [(at(minutes), before) for minutes, before in links])
