@@ -45,6 +45,20 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
+def _telling_lines(lines: DataFrame) -> DataFrame:
+    """Facts about the lines that may be a header, or that hold only a part of a record."""
+    line = F.col("value")
+    opens_file = (F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")
+    facts = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_split"),
+        F.when(opens_file, F.xxhash64(line)).alias("digest"),
+        F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
+        (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_partial"),
+    )
+    return facts.where("place IS NOT NULL OR is_partial")
+
+
 def _scans(
     spark: SparkSession, paths: Paths, schema: StructType | None, infer_types: bool
 ) -> list[DataFrame]:
@@ -56,16 +70,7 @@ def _scans(
     """
     with existing_input(str(paths)):
         lines = configure(spark).read.text(paths)
-    line = F.col("value")
-    opens_file = (F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")
-    facts = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") > 0).alias("is_split"),
-        F.xxhash64(line).alias("digest"),
-        F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
-        (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("is_partial"),
-    )
-    files = facts.groupBy("file").agg(
+    files = _telling_lines(lines).groupBy("file").agg(
         F.min_by("digest", "place").alias("header"),
         F.bool_or("is_partial").alias("spans_lines"),
         (F.bool_or("is_partial") & F.bool_or("is_split")).alias("needs_cuts"),

@@ -12,6 +12,7 @@ from penstock.models import forest, next_reading
 from penstock.operators import layout
 from penstock.plans import bronze, compaction, incremental, silver
 from penstock.session import configure
+from penstock.sources import csv_files
 from penstock.sources.restartable import DailyTable
 from penstock.streaming.job import publish_in_order
 from tests.compare import assert_rows, plan_of, rows_of
@@ -246,3 +247,12 @@ def test_a_backfill_reads_its_records_once(spark, tmp_path):
     links = [(0, None), (15, at(0)), (30, at(15)), (45, at(30)), (DAY_MINUTES, at(45))]
     found = table.read().select("timestamp", "previous_timestamp")
     assert_rows(found, [(at(minutes), before) for minutes, before in links])
+
+
+def test_whole_records_beyond_the_first_split_are_not_aggregated(spark, tmp_path, small_splits):
+    path = tmp_path / "long.csv"
+    path.write_text("n,note\n" + "".join(f"{n:04},plain\n" for n in range(2000)) + '2000,"a\nb"\n')
+    facts = csv_files._telling_lines(spark.read.text(str(path)))
+    assert facts.count() < 100 and facts.where("is_partial AND is_split").count() == 1
+    expected = [(f"{n:04}", "plain") for n in range(2000)] + [("2000", "a\nb")]
+    assert_rows(csv_files.read_csv(spark, str(path)), expected)
