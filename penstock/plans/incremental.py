@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from penstock.functions.times import HOUR, floor_to
+from penstock.functions.times import DAY, HOUR, micros
 from penstock.operators.dedupe import first_per_key
 from penstock.operators.layout import distinct_side, join_side
+from penstock.operators.site_days import SiteDays
 from penstock.operators.timeline import Timeline
 from penstock.plans.risk import HOURLY_COUNTS, HOURLY_KEY, HOURLY_SCHEMA, hourly_risk
 from penstock.plans.silver import (
@@ -26,7 +27,7 @@ from penstock.plans.silver import (
 from penstock.schema import LINK_COLUMNS, READING_FIELDS, READING_KEY
 from penstock.sources.files import scratch_path
 from penstock.sources.restartable import BUCKET, DailyTable, Staged
-from penstock.sources.tables import materialise, overwrite
+from penstock.sources.tables import Stored, materialise, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +42,19 @@ _SITE_DAY = ["site_id", "reading_date"]
 _SCORES = (*HOURLY_COUNTS, "risk_score")
 
 
+def _hour_bit(timestamp: str) -> Column:
+    """One of 24 bits, for the hour of the UTC day that holds the timestamp."""
+    since_midnight = F.pmod(F.unix_micros(timestamp), F.lit(micros(DAY)))
+    return F.call_function("shiftleft", F.lit(1), (since_midnight / micros(HOUR)).cast("int"))
+
+
 class _Reach(NamedTuple):
     """The site days that a change needs, of which it can alter some, and the folders of both."""
 
-    needed: DataFrame
-    altered: DataFrame
+    # The site days of the change's own readings, with the last ``timestamp`` of each.
+    touched: Stored
+    # The stored site days among those needed, with ``is_altered`` and ``last_at`` as their fact.
+    needed: SiteDays
     needed_folders: set[str]
     altered_folders: set[str]
 
@@ -116,7 +125,8 @@ class SilverTable:
         reach = self._reach(gone)
         # Sites and site days are far fewer than readings, so they narrow the search unshuffled.
         at_sites = remaining.join(distinct_side(gone, "site_id"), "site_id", "left_semi")
-        on_days = self._placed(valid_readings(at_sites)).join(reach.altered, _SITE_DAY, "left_semi")
+        days = join_side(reach.touched.rows.select(_SITE_DAY), reach.touched.row_count)
+        on_days = self._placed(valid_readings(at_sites)).join(days, _SITE_DAY, "left_semi")
         substitutes = on_days.join(few, list(READING_KEY), "left_semi").select(*CLEAN_COLUMNS)
         kept = self._needed_rows(reach).join(few, "seq", "left_anti")
         return self._stage(change, reach, kept, materialise(substitutes, "substitutes"))
@@ -128,7 +138,7 @@ class SilverTable:
         arrivals = materialise(readings, "arrivals")
         reach = self._reach(arrivals)
         self.table.commit(change, self._stage(change, reach, self._needed_rows(reach), arrivals))
-        self._update_index(arrivals)
+        self._update_index(reach.touched.rows)
         log.info("Merged %s into Silver, writing %d folders", change, len(reach.altered_folders))
         return True
 
@@ -138,7 +148,8 @@ class SilverTable:
     def _update_index(self, arrivals: DataFrame | None = None) -> None:
         """Follow the table's last change. Every change starts with this, so none is skipped.
 
-        If that change only added ``arrivals``, the stored readings need not be read again.
+        If that change only added readings, the last ``arrivals`` of each site day are enough, and
+        the stored readings need not be read again.
         """
         change = self.table.last_change()
         if change is not None and not self._index.has_finished(change):
@@ -151,15 +162,18 @@ class SilverTable:
             entries = readings.groupBy(*_SITE_DAY, BUCKET).agg(F.max("timestamp").alias("last_at"))
             self._index.commit(change, self._index.stage(change, entries, folders))
 
-    def _reach(self, touched: DataFrame) -> _Reach:
+    def _reach(self, readings: DataFrame) -> _Reach:
         """A reading affects its site's next reading and needs the previous, however far away."""
         self._update_index()
-        touched = self._placed(touched.select(*READING_KEY))
-        buckets = touched.agg(F.collect_set(BUCKET)).first()[0]
-        known = self._index.read().where(F.col(BUCKET).isin(buckets))
+        spark, buckets = self.table.spark, {"buckets": F.collect_set(BUCKET)}
+        by_day = readings.groupBy("site_id", F.to_date("timestamp").alias("reading_date"))
+        latest = self._placed(by_day.agg(F.max("timestamp").alias("timestamp")))
+        touched = overwrite(latest, scratch_path(spark, "touched"), buckets)
+        known = self._index.read().where(F.col(BUCKET).isin(touched.metrics["buckets"]))
+        sites = join_side(touched.rows.select("site_id"), touched.row_count)
         site_days = (
-            known.join(touched.select("site_id").distinct(), "site_id", "left_semi")
-            .unionByName(touched, allowMissingColumns=True)
+            known.join(sites, "site_id", "left_semi")
+            .unionByName(touched.rows, allowMissingColumns=True)
             .groupBy(*_SITE_DAY, BUCKET)
             .agg(F.max("last_at").alias("last_at"), F.max("timestamp").alias("touched_at"))
         )
@@ -167,42 +181,49 @@ class SilverTable:
         touches_end = F.col("touched_at") >= F.coalesce("last_at", "touched_at")
         is_altered = F.col("touched_at").isNotNull() | F.lag(touches_end).over(calendar)
         needed = (
-            site_days.withColumn("is_altered", is_altered)
+            site_days.withColumn("is_altered", F.coalesce(is_altered, F.lit(False)))
             .withColumn("precedes_altered", F.lead("is_altered").over(calendar))
             .where("is_altered OR precedes_altered")
         )
         folder = self.table.folder()
-        folders = {
+        metrics = {
             "needed": F.collect_set(folder),
             "altered": F.collect_set(F.when(F.col("is_altered"), folder)),
+            "stored": F.count("last_at"),
         }
-        rows, count, found = overwrite(needed, scratch_path(self.table.spark, "reach"), folders)
+        rows, _, found = overwrite(needed, scratch_path(spark, "reach"), metrics)
+        stored, fact = rows.where(F.col("last_at").isNotNull()), F.struct("is_altered", "last_at")
         return _Reach(
-            needed=join_side(rows.select(_SITE_DAY), count),
-            altered=join_side(rows.where("is_altered").select(_SITE_DAY), count),
+            touched=touched,
+            needed=SiteDays.of(stored, found["stored"], F.col("reading_date"), fact),
             needed_folders=set(found["needed"]),
             altered_folders=set(found["altered"]),
         )
 
     def _needed_rows(self, reach: _Reach) -> DataFrame:
-        stored = self.table.read_folders(reach.needed_folders)
-        return stored.join(reach.needed, _SITE_DAY, "left_semi")
+        stored, day = self.table.read_folders(reach.needed_folders), F.col("reading_date")
+        facts = {name: reach.needed.fact(day)[name] for name in ("is_altered", "last_at")}
+        return reach.needed.join(stored, day, "inner").withColumns(facts)
 
     def _stage(self, change: str, reach: _Reach, stored: DataFrame, arrivals: DataFrame) -> Staged:
         link, old_link = F.struct(*LINK_COLUMNS), F.col("old_link")
-        carried = (*CLEAN_COLUMNS, *UPLOAD_COLUMNS, "changed_by")
+        carried = (*CLEAN_COLUMNS, *UPLOAD_COLUMNS, "changed_by", "is_altered", "last_at")
         stored = stored.select(*carried, link.alias("old_link"))
+        arrivals = arrivals.withColumn("is_altered", F.lit(True))
         # The lowest seq wins, and among uploads the one that is stored already.
         claim = F.struct(F.col("seq").isNull(), "seq", old_link.isNull())
         rows = stored.unionByName(arrivals, allowMissingColumns=True).withColumn("claim", claim)
         changed_by = F.when(old_link == link, F.col("changed_by")).otherwise(change)
-        linked = Timeline.of(rows).link(["timestamp", "level_m"], keep_lowest="claim")
+        # Of a day that only precedes an altered one, the last reading is all that a link can need.
+        is_linked = F.col("is_altered") | (F.col("timestamp") == F.col("last_at"))
+        timeline = Timeline.of(rows).transform(lambda rows: rows.where(is_linked).drop("last_at"))
+        linked = timeline.link(["timestamp", "level_m"], keep_lowest="claim")
         silver = compare_with_previous(linked.with_columns(changed_by=changed_by), self.limits)
-        relinked = self._placed(silver.rows).join(reach.altered, _SITE_DAY, "left_semi")
+        relinked = self._placed(silver.rows.where("is_altered"))
         # The other sites in these folders are copied as they are, with no shuffle and no window.
-        others = self.table.read_folders(reach.altered_folders)
-        others = others.join(reach.altered, _SITE_DAY, "left_anti")
-        rows = others.unionByName(relinked.drop("old_link", "claim"))
+        others, day = self.table.read_folders(reach.altered_folders), F.col("reading_date")
+        others = reach.needed.join(others, day, "left_anti", reach.needed.fact(day)["is_altered"])
+        rows = others.unionByName(relinked.drop("old_link", "claim", "is_altered"))
         return self.table.stage(change, rows, reach.altered_folders)
 
 
@@ -234,25 +255,32 @@ class HourlyRiskTable:
         if self.table.has_finished(change):
             return
         key, silver = list(HOURLY_KEY), self.silver.table
-        hour_start, day = floor_to("timestamp", HOUR).alias("hour_start"), F.to_date("hour_start")
-        hours = silver.placed(self._placed(readings.select("site_id", hour_start).distinct()), day)
+        # With the hours of a site day as the bits of one number, stored rows need no shuffle.
+        by_day = readings.groupBy("site_id", F.to_date("timestamp").alias("risk_date"))
+        days, day = by_day.agg(F.bit_or(_hour_bit("timestamp")).alias("hours")), F.col("risk_date")
+        days = silver.placed(self.table.placed(days, day), day)
         found = {
             "own": F.collect_set(self.table.folder()),
             "silver": F.collect_set(silver.folder()),
         }
-        hours, count, folders = overwrite(hours, scratch_path(silver.spark, "hours"), found)
-        hours = join_side(hours.select(key), count)
+        days, count, folders = overwrite(days, scratch_path(silver.spark, "hours"), found)
+        hours = SiteDays.of(days, count, day, F.col("hours"))
+
+        def in_hours(rows: DataFrame, day: Column, timestamp: str, how: str) -> DataFrame:
+            return hours.join(rows, day, how, hours.fact(day).bitwiseAND(_hour_bit(timestamp)) != 0)
 
-        in_folders = silver.read_folders(folders["silver"]).select("*", hour_start)
+        in_folders = silver.read_folders(folders["silver"])
+        touched = in_hours(in_folders, F.col("reading_date"), "timestamp", "left_semi")
         stored, scores = self.table.read_folders(folders["own"]), F.struct(*_SCORES)
-        old = stored.join(hours, key, "left_semi").withColumn("old", scores).drop(*_SCORES)
+        old = in_hours(stored, day, "hour_start", "left_semi")
+        old = old.withColumn("old", scores).drop(*_SCORES)
         lineage = {
             "inserted_by": F.coalesce("inserted_by", F.lit(change)),
             "updated_by": F.when(scores == F.col("old"), F.col("updated_by")).otherwise(change),
         }
-        rescored = hourly_risk(in_folders.join(hours, key, "left_semi")).join(old, key, "left")
+        rescored = hourly_risk(touched).join(old, key, "left")
         rescored = self._placed(rescored.withColumns(lineage).drop("old"))
-        rows = stored.join(hours, key, "left_anti").unionByName(rescored)
+        rows = in_hours(stored, day, "hour_start", "left_anti").unionByName(rescored)
         self.table.commit(change, self.table.stage(change, rows, folders["own"]))
 
     def read(self) -> DataFrame:
